@@ -9,6 +9,8 @@ records, stream state) write under the shared folder from
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.plans import advice as A
@@ -16,10 +18,12 @@ from stormlens.plans import audit as Q
 from stormlens.plans import damage as D
 from stormlens.plans import geo as G
 from stormlens.plans import places as P
+from stormlens.plans import sub_events as E
 from stormlens.plans import timeline as L
-from stormlens.sinks import write_table
-from stormlens.sources import read_reports, read_table, table_path, typed_damage
-from stormlens.workspace import new_version
+from stormlens.sinks import write_records, write_table
+from stormlens.sources import read_reports, read_sub_events, read_table, table_path, typed_damage
+from stormlens.streaming import views as S
+from stormlens.workspace import job_dir, new_version
 
 
 def _advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,3 +266,87 @@ def load_advice_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_version(spark, "advice_typed")
     write_table(read_reports(spark, table_path(data_dir, "advice_reports"), "advice", fmt="parquet"), out)
     return spark.read.parquet(out)
+
+
+# Sub-events.
+
+def cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct tweet location with its location group."""
+    return E.cluster_points(E.fit_sub_events(_tweets(spark, data_dir)))
+
+
+def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location group's name."""
+    tweets = _tweets(spark, data_dir)
+    return E.label_clusters(spark, tweets, E.fit_sub_events(tweets).groups)
+
+
+def color_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location group's display colour."""
+    return E.color_clusters(spark, E.fit_sub_events(_tweets(spark, data_dir)).groups)
+
+
+def sub_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named, coloured sub-event points; also written as JSON records for the map."""
+    tweets = _tweets(spark, data_dir)
+    out = new_version(spark, "sub_events")
+    write_records(E.sub_events(spark, tweets, E.fit_sub_events(tweets)), out)
+    return read_sub_events(spark, out, fmt="jsonl")
+
+
+def sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legend entry per sub-event group."""
+    tweets = _tweets(spark, data_dir)
+    return E.sub_event_legend(E.sub_event_points(spark, tweets, E.fit_sub_events(tweets)))
+
+
+def sub_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweets per sub-event colour per day."""
+    tweets = _tweets(spark, data_dir)
+    return E.sub_event_timeline(tweets, E.fit_sub_events(tweets).groups)
+
+
+def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-group spread for k from 2 to 10."""
+    return E.cluster_count_sweep(spark, _tweets(spark, data_dir))
+
+
+def read_stored_sub_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sub-event points, read with a fixed schema."""
+    return read_sub_events(spark, table_path(data_dir, "stored_sub_events"), fmt="parquet")
+
+
+def stored_sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legend of the stored sub-event points."""
+    return E.stored_sub_event_legend(read_table(spark, data_dir, "stored_sub_events"))
+
+
+# Streams over the table files of a data folder.
+
+def _stream_state(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    key = hashlib.sha1(f"{data_dir.rstrip('/')}/{table}".encode()).hexdigest()[:16]
+    return f"{job_dir(spark, name)}/{key}"
+
+
+def _stream(view, name: str, table: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        pattern = f"{table}.parquet"
+        return view(spark, data_dir, _stream_state(spark, name, data_dir, table), file_pattern=pattern)
+
+    run.__name__ = name
+    run.__doc__ = view.__doc__
+    return run
+
+
+stream_advice_counts = _stream(S.stream_advice_counts, "stream_advice_counts", "advice_reports")
+stream_casualty_totals = _stream(S.stream_casualty_totals, "stream_casualty_totals", "damage_reports")
+stream_sighting_places = _stream(S.stream_sighting_places, "stream_sighting_places", "advice_reports")
+stream_top_category_by_state = _stream(
+    S.stream_top_category_by_state, "stream_top_category_by_state", "damage_reports"
+)
+stream_hourly_tweet_counts = _stream(S.stream_hourly_tweet_counts, "stream_hourly_tweet_counts", "geo_tweets")
+stream_hourly_tweet_counts_watermarked = _stream(
+    S.stream_hourly_tweet_counts_watermarked, "stream_hourly_tweet_counts_watermarked", "geo_tweets"
+)
+stream_late_tweets = _stream(S.stream_late_tweets, "stream_late_tweets", "geo_tweets")
+stream_dedupe_geo_tweets = _stream(S.stream_dedupe_geo_tweets, "stream_dedupe_geo_tweets", "geo_tweets")
