@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.plans import advice as A
 from stormlens.plans import audit as Q
+from stormlens.plans import classify as C
 from stormlens.plans import damage as D
 from stormlens.plans import geo as G
 from stormlens.plans import places as P
@@ -350,3 +351,19 @@ stream_hourly_tweet_counts_watermarked = _stream(
 )
 stream_late_tweets = _stream(S.stream_late_tweets, "stream_late_tweets", "geo_tweets")
 stream_dedupe_geo_tweets = _stream(S.stream_dedupe_geo_tweets, "stream_dedupe_geo_tweets", "geo_tweets")
+
+
+# Classifiers.
+
+def damage_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage labels learnt from tweet text; the fitted model is saved."""
+    return C.damage_type_classifier(
+        _damage(spark, data_dir), f"{new_version(spark, 'damage_type_classifier')}/model"
+    )
+
+
+def advice_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice labels learnt from tweet text; the fitted model is saved."""
+    return C.advice_type_classifier(
+        _advice(spark, data_dir), f"{new_version(spark, 'advice_type_classifier')}/model"
+    )
