@@ -14,14 +14,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.plans import advice as A
+from stormlens.plans import approx as X
 from stormlens.plans import audit as Q
 from stormlens.plans import classify as C
 from stormlens.plans import damage as D
 from stormlens.plans import geo as G
 from stormlens.plans import places as P
+from stormlens.plans import publish as U
 from stormlens.plans import sub_events as E
 from stormlens.plans import timeline as L
-from stormlens.sinks import write_records, write_table
+from stormlens.sinks import publish_records, read_published, write_records, write_table
 from stormlens.sources import read_reports, read_sub_events, read_table, table_path, typed_damage
 from stormlens.streaming import views as S
 from stormlens.workspace import job_dir, new_version
@@ -367,3 +369,47 @@ def advice_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.advice_type_classifier(
         _advice(spark, data_dir), f"{new_version(spark, 'advice_type_classifier')}/model"
     )
+
+
+# Approximate analyses.
+
+def approx_asset_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct units per asset keyword."""
+    return X.approx_asset_mentions(_damage(spark, data_dir))
+
+
+def approx_casualty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate casualty median and 90th percentile per label."""
+    return X.approx_casualty_quantiles(_damage(spark, data_dir))
+
+
+def approx_place_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places with at least one percent of damage reports, in one pass."""
+    return X.approx_place_heavy_hitters(_damage(spark, data_dir))
+
+
+def approx_grid_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per one-degree cell."""
+    return X.approx_grid_distinct_users(_tweets(spark, data_dir))
+
+
+# Publishing.
+
+def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both report tables once, publish the fifteen analyses as JSON records.
+
+    The delivered tables are conformed and written as typed tables in the
+    shared folder (one read of each delivery; the written tables also cut
+    the lineage), then all analyses are written by one partitioned job into
+    a new version folder, which becomes current once committed.
+    """
+    version = new_version(spark, "dashboard")
+    damage = typed_damage(read_reports(spark, table_path(data_dir, "damage_reports"), "damage", fmt="parquet"))
+    advice = read_reports(spark, table_path(data_dir, "advice_reports"), "advice", fmt="parquet")
+    write_table(damage, f"{version}/typed/damage_reports")
+    write_table(advice, f"{version}/typed/advice_reports")
+    frames = U.dashboard_frames(
+        spark.read.parquet(f"{version}/typed/advice_reports"), spark.read.parquet(f"{version}/typed/damage_reports")
+    )
+    publish_records(frames, f"{version}/results")
+    return read_published(spark, f"{version}/results")
