@@ -26,6 +26,23 @@ def write_records(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write rows as CSV with a header, keeping text byte for byte.
+
+    Spark's CSV writer trims leading and trailing spaces unless told not
+    to; NULL is written as an empty field and an empty string as ``""``,
+    which the report reader reads back apart.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a typed Parquet table to a new folder."""
     writer = df.write.mode("errorifexists")

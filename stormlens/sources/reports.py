@@ -24,6 +24,10 @@ from stormlens.schema import (
     TYPED_DAMAGE_SCHEMA,
 )
 
+# Whole-field text read as NULL besides empty fields; a control character
+# that never occurs in delivered text.
+CSV_NULL_MARKER = "\u0001"
+
 SCHEMAS = {"damage": (DAMAGE_SCHEMA, DAMAGE_SOURCE_NAMES), "advice": (ADVICE_SCHEMA, ADVICE_SOURCE_NAMES)}
 
 
@@ -33,10 +37,13 @@ def _read_raw(spark: SparkSession, path: str, fmt: str, multiline: bool) -> Data
     if fmt == "csv":
         # Every CSV column is read as text and typed by name below: type
         # inference would turn a count column holding 'Nan' into a string
-        # anyway, and costs an extra pass over the data.
+        # anyway, and costs an extra pass over the data. An empty field
+        # reads as NULL and a quoted "" as the empty string; the default
+        # null marker (the empty string) would turn both into NULL.
         return (
             spark.read.option("header", True)
             .option("inferSchema", False)
+            .option("nullValue", CSV_NULL_MARKER)
             .option("multiLine", multiline)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
