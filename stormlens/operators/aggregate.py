@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -64,8 +64,8 @@ def stack_metrics(
 def with_share(df: DataFrame, measure: str, name: str = "share") -> DataFrame:
     """Each row's ``measure`` divided by the column total; NULL when it is 0.
 
-    Meant for aggregated results (one row per category), where the total
-    is taken over a handful of rows.
+    The total is a scalar subquery, computed once and broadcast as a
+    literal, so no step gathers the rows into one partition.
     """
-    total = F.sum(F.col(measure)).over(Window.partitionBy())
-    return df.withColumn(name, F.try_divide(F.col(measure).cast("double"), total.cast("double")))
+    total = df.agg(F.sum(F.col(measure)).cast("double")).scalar()
+    return df.withColumn(name, F.try_divide(F.col(measure).cast("double"), total))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.functions import count_problem, parse_count, trim_space
@@ -125,13 +125,13 @@ def unit_label_conflicts(damage: DataFrame) -> DataFrame:
 
 
 def latest_unit_labels(damage: DataFrame) -> DataFrame:
-    """The latest judgment(s) of each unit, with exact repeats collapsed."""
+    """The latest judgment(s) of each unit, with exact repeats collapsed.
+
+    The latest time per unit is an aggregation combined map-side, so a unit
+    judged millions of times costs one row per mapper; rows are then kept by
+    a semi-join on (unit, time), which adaptive execution splits if one unit
+    is hot, and exact repeats collapse in a final distinct.
+    """
     cols = [f.name for f in DAMAGE_SCHEMA.fields]
-    latest = F.max("judged_at").over(Window.partitionBy("unit_id"))
-    return (
-        damage.select(*cols)
-        .withColumn("_latest", latest)
-        .where(F.col("judged_at") == F.col("_latest"))
-        .drop("_latest")
-        .distinct()
-    )
+    latest = damage.groupBy("unit_id").agg(F.max("judged_at").alias("judged_at"))
+    return damage.select(*cols).join(latest, ["unit_id", "judged_at"], "left_semi").select(*cols).distinct()

@@ -88,15 +88,12 @@ def fill_missing_coordinates(damage: DataFrame, tweets: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("longitude"),
         F.lit(None).cast("string").alias("source"),
     )
+    # Copies of a tweet are identical, so per-column minima come from one
+    # row; plain minima keep the aggregation hash-based.
     points = (
-        tweets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        tweets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("tweet_id").isNotNull())
         .groupBy("tweet_id")
-        .agg(F.min(F.struct("latitude", "longitude")).alias("_p"))
-        .select(
-            "tweet_id",
-            F.col("_p.latitude").alias("_lat"),
-            F.col("_p.longitude").alias("_lon"),
-        )
+        .agg(F.min("latitude").alias("_lat"), F.min("longitude").alias("_lon"))
     )
     looked_up = (
         damage.where(~has_point & F.col("tweet_id").isNotNull())
