@@ -13,6 +13,7 @@ from stormlens.operators.aggregate import (
     stack_metrics,
     with_share,
 )
+from stormlens.operators.partitioning import spread_narrow
 from stormlens.operators.select import (
     co_occurring,
     exclude_pairs,
@@ -27,5 +28,5 @@ from stormlens.operators.select import (
 __all__ = [
     "bucket_totals", "keyword_counts", "keyword_counts_by", "stack_metrics", "with_share",
     "co_occurring", "exclude_pairs", "first_point_per_key", "locate", "rank_within",
-    "recode", "top_key", "top_per_group",
+    "recode", "spread_narrow", "top_key", "top_per_group",
 ]

@@ -1,9 +1,11 @@
 """Approximate analyses with stated error bounds, for fast dashboards at scale.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's Greenwald-Khanna summaries (``percentile_approx``), and heavy
-hitters use mergeable Misra-Gries summaries built per partition, so no
-step holds more than a bounded summary per task.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches), quantiles use Spark's Greenwald-Khanna summaries
+(``percentile_approx``), and heavy hitters use mergeable Misra-Gries
+summaries built per partition, so no step holds more than a bounded summary
+per task. The HLL sketches are one binary buffer each, which keeps the
+aggregation compact, and they stay close to exact at small cardinalities.
 """
 
 from __future__ import annotations
@@ -15,24 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.functions import grid_cell, in_labels, known
-from stormlens.operators import stack_metrics
+from stormlens.operators import spread_narrow, stack_metrics
 from stormlens.plans.damage import people_count
 from stormlens.schema import ASSET_WORDS, DAMAGE_LABELS, STRUCTURAL
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch size: 2^14 buckets, relative standard error about 0.8%.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(c: F.Column | str, lg_k: int = HLL_LG_K) -> F.Column:
+    """HLL estimate of the distinct non-NULL values of ``c`` (0 when there are none)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_asset_mentions(
-    damage: DataFrame, words: Sequence[str] = ASSET_WORDS, rsd: float = DISTINCT_RSD
+    damage: DataFrame, words: Sequence[str] = ASSET_WORDS, lg_k: int = HLL_LG_K
 ) -> DataFrame:
     """Estimated distinct units per asset keyword among infrastructure reports."""
     rows = damage.where(in_labels("damage_type", STRUCTURAL) & known("asset"))
     wide = rows.agg(*[
-        F.approx_count_distinct(F.when(F.col("asset").contains(w), F.col("unit_id")), rsd).alias(w)
-        for w in words
+        approx_distinct(F.when(F.col("asset").contains(w), F.col("unit_id")), lg_k).alias(w) for w in words
     ])
     return stack_metrics(wide, list(words))
 
@@ -50,11 +56,11 @@ def approx_casualty_quantiles(
     )
 
 
-def approx_grid_distinct_users(tweets: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_grid_distinct_users(tweets: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct posting users per one-degree cell."""
     rows = tweets.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return rows.groupBy(grid_cell("latitude").alias("cell_lat"), grid_cell("longitude").alias("cell_lon")).agg(
-        F.approx_count_distinct("user_handle", rsd).alias("users")
+        approx_distinct("user_handle", lg_k).alias("users")
     )
 
 
@@ -99,7 +105,7 @@ def approx_place_heavy_hitters(
     ``support - 2 * error``.
     """
     capacity = int(1 / error)
-    keys = damage.select(F.when(known("place"), F.col("place")).alias("key"))
+    keys = spread_narrow(damage.select(F.when(known("place"), F.col("place")).alias("key")))
     summaries = keys.mapInPandas(_misra_gries(capacity), "key string, count long, rows long")
     total = summaries.agg(F.sum("rows")).scalar()
     estimates = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("est"))

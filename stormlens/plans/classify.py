@@ -18,11 +18,13 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormlens.operators import spread_narrow
 from stormlens.schema import ADVICE_LABELS, DAMAGE_LABELS
 
 TEXT, LABEL_INDEX = "_text", "_y"
 HOLDOUT_MODULUS = 5
-HASH_BUCKETS = 1 << 16
+# Hash buckets per token kind (words, word pairs); raise for large vocabularies.
+HASH_BUCKETS = 1 << 14
 
 
 def is_holdout(unit_id: str = "unit_id", modulus: int = HOLDOUT_MODULUS) -> Column:
@@ -59,13 +61,14 @@ def train_classifier(
     train = reports.where(
         F.col(label_col).isin(list(labels)) & F.col(text_col).isNotNull() & ~is_holdout()
     ).select(F.col(text_col).alias(TEXT), label_index(label_col, labels).alias(LABEL_INDEX))
-    return text_pipeline(labels).fit(train)
+    return text_pipeline(labels).fit(spread_narrow(train))
 
 
 def predict_labels(model: PipelineModel, reports: DataFrame, label_col: str, text_col: str = "tweet") -> DataFrame:
     """(unit_id, label, predicted_type, holdout) for every row of ``reports``."""
     rows = reports.select("unit_id", F.col(label_col), F.coalesce(F.col(text_col), F.lit("")).alias(TEXT))
-    return model.transform(rows).select("unit_id", label_col, "predicted_type", is_holdout().alias("holdout"))
+    scored = model.transform(spread_narrow(rows))
+    return scored.select("unit_id", label_col, "predicted_type", is_holdout().alias("holdout"))
 
 
 def damage_type_classifier(damage: DataFrame, model_path: str | None = None) -> DataFrame:
