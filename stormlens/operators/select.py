@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,12 +102,25 @@ def exclude_pairs(df: DataFrame, cols: Sequence[str], pairs: Iterable[Sequence[o
     return out
 
 
-def recode(df: DataFrame, col: str, mapping: DataFrame, key: str, value: str) -> DataFrame:
-    """Replace whole values of ``col`` found in ``mapping[key]`` by ``mapping[value]``.
+def recode(
+    df: DataFrame,
+    col: str,
+    mapping: DataFrame | Mapping[str, str],
+    key: str = "category",
+    value: str = "icon_url",
+) -> DataFrame:
+    """Replace whole values of ``col`` that have a mapping; leave the rest alone.
 
-    Unmapped values are left alone. ``mapping`` is a lookup table with
-    unique keys; Spark broadcasts it when its measured size allows.
+    ``mapping`` is either a small dict (applied as a map literal, no join)
+    or a lookup table with unique ``key`` values, joined on ``col``; Spark
+    broadcasts the table when its measured size allows.
     """
-    lookup = mapping.select(F.col(key).alias("_from"), F.col(value).alias("_to"))
-    joined = df.join(lookup, df[col] == lookup["_from"], "left")
+    if isinstance(mapping, Mapping):
+        pairs = []
+        for k, v in mapping.items():
+            pairs += [F.lit(k), F.lit(v)]
+        lookup = F.try_element_at(F.create_map(*pairs), F.col(col)) if pairs else F.lit(None)
+        return df.withColumn(col, F.coalesce(F.when(F.col(col).isNotNull(), lookup), F.col(col)))
+    table = mapping.select(F.col(key).alias("_from"), F.col(value).alias("_to"))
+    joined = df.join(table, df[col] == table["_from"], "left")
     return joined.withColumn(col, F.coalesce(F.col("_to"), F.col(col))).drop("_from", "_to")

@@ -5,6 +5,12 @@ micro-batch's changed rows are written under their batch id, and the
 current result is the latest row per key. Writing a batch replaces only
 that batch's own folder, so a batch replayed after a failure leaves the
 same files as the first attempt: the output is exactly-once.
+
+So that reading the current result does not slow down as batches pile up,
+the log is compacted: once enough batches follow the newest snapshot, the
+current result is written as a new snapshot, and later reads take that
+snapshot plus the batches after it (partition pruning skips the rest).
+Nothing is deleted; old batch folders can be expired by retention policy.
 """
 
 from __future__ import annotations
@@ -16,42 +22,82 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
+SNAPSHOT_PREFIX = "upto="
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _child_numbers(spark: SparkSession, path: str, prefix: str, complete_only: bool) -> list[int]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    numbers = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if complete_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+                continue
+            numbers.append(int(name[len(prefix):]))
+    return numbers
 
 
 class UpdateLog:
     """Per-batch changed rows of an aggregation, keyed by ``keys``."""
 
-    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 50):
         self.root = root.rstrip("/")
+        self.snapshots = f"{self.root}.snapshots"
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function: store this batch's changed rows."""
         batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={int(batch_id)}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row per key over all batches written so far."""
-        if not _exists(spark, self.root):
-            return spark.createDataFrame([], self.schema)
-        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        log = spark.read.schema(with_batch).parquet(self.root)
+    def _latest(self, log: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-        if self.keys:
-            grouped = log.groupBy(*self.keys).agg(latest)
-        else:
-            grouped = log.agg(latest)
+        grouped = log.groupBy(*self.keys).agg(latest) if self.keys else log.agg(latest)
         return grouped.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
             *[f.name for f in self.schema.fields]
         )
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest row per key, from the newest snapshot and the batches after it."""
+        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        snapshot = max(_child_numbers(spark, self.snapshots, SNAPSHOT_PREFIX, True), default=-1)
+        parts = []
+        if snapshot >= 0:
+            parts.append(
+                spark.read.schema(self.schema).parquet(f"{self.snapshots}/{SNAPSHOT_PREFIX}{snapshot}")
+                .withColumn(BATCH, F.lit(snapshot).cast("long"))
+            )
+        batches = [b for b in _child_numbers(spark, self.root, f"{BATCH}=", False) if b > snapshot]
+        if batches:
+            parts.append(
+                spark.read.schema(with_batch).parquet(self.root).where(F.col(BATCH) > F.lit(snapshot))
+            )
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        current = self._latest(log)
+        if len(batches) >= self.compact_every:
+            path = f"{self.snapshots}/{SNAPSHOT_PREFIX}{max(batches)}"
+            if not _exists(spark, path):
+                current.write.mode("errorifexists").parquet(path)
+            return spark.read.schema(self.schema).parquet(path)
+        return current
+
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows committed so far by an append-mode file sink at ``path``."""

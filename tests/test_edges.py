@@ -221,3 +221,11 @@ def test_place_advice_profile_combines_tables(spark):
     assert got["Alder"] == (2, 2, 1, 2, 5)
     assert got["Birch"] == (0, 0, 1, 0, 4)
     assert got["Elm"] == (0, 0, 0, 0, None)
+
+
+def test_recode_with_a_dict(spark):
+    from stormlens.operators import recode
+
+    df = spark.createDataFrame([("x",), ("y",), (None,)], "c string")
+    got = sorted((r[0] for r in recode(df, "c", {"x": "X"}).collect()), key=repr)
+    assert got == sorted(["X", "y", None], key=repr)

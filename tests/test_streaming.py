@@ -97,3 +97,20 @@ def test_watermarked_counts_close_hours(spark, sf0001, dirs):
     got = S.stream_hourly_tweet_counts_watermarked(spark, landing, state).collect()
     total = read_table(spark, sf0001, "geo_tweets").count()
     assert 0 < sum(r["rows"] for r in got) <= total
+
+
+def test_update_log_compacts_without_changing_results(spark, dirs):
+    from pyspark.sql import types as T
+
+    from stormlens.streaming.sinks import UpdateLog
+
+    _, state = dirs
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = UpdateLog(f"{state}/log", ["k"], schema, compact_every=3)
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [("a", 5)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+    first = sorted(map(tuple, log.current(spark).collect()), key=repr)
+    assert first == sorted([("a", 5), ("b", 1), (None, 1)], key=repr)
+    log.write_batch(spark.createDataFrame([("b", 7)], schema), 4)
+    again = sorted(map(tuple, log.current(spark).collect()), key=repr)
+    assert again == sorted([("a", 5), ("b", 7), (None, 1)], key=repr)
