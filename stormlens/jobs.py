@@ -206,6 +206,11 @@ def hourly_advice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.hourly_advice_counts(_advice(spark, data_dir))
 
 
+def hourly_damage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage reports per label per hour."""
+    return L.hourly_damage_counts(_damage(spark, data_dir))
+
+
 def daily_casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualty totals per day."""
     return L.daily_casualty_totals(_damage(spark, data_dir))
@@ -228,6 +233,11 @@ def label_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.label_vocabulary_audit(_advice(spark, data_dir), _damage(spark, data_dir))
 
 
+def label_confidence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeller agreement per raw label of both tables."""
+    return Q.label_confidence_by_type(_advice(spark, data_dir), _damage(spark, data_dir))
+
+
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL and 'Nan' counts per text column."""
     return Q.missing_value_audit(

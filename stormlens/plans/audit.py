@@ -70,6 +70,31 @@ def label_vocabulary_audit(
     return counts.select("source", "label", "rows", exact.alias("exact"), matched.alias("matched"))
 
 
+def label_confidence_by_type(advice: DataFrame, damage: DataFrame, low: float = 0.5) -> DataFrame:
+    """Labeller agreement per raw label of both tables.
+
+    For each (source, label): rows, rows with a confidence, the mean and
+    minimum confidence, and how many fall below ``low`` (labels the crowd
+    barely agreed on, worth a second look before they feed the dashboard).
+    """
+    def rows(df: DataFrame, source: str, label: str, confidence: str) -> DataFrame:
+        return df.select(
+            F.lit(source).alias("source"), F.col(label).alias("label"), F.col(confidence).alias("confidence")
+        )
+
+    both = rows(advice, "advice", "advice_type", "advice_type_confidence").unionByName(
+        rows(damage, "damage", "damage_type", "damage_type_confidence")
+    )
+    c = F.col("confidence")
+    return both.groupBy("source", "label").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(c).alias("judged_rows"),
+        F.avg(c).alias("mean_confidence"),
+        F.min(c).alias("min_confidence"),
+        F.count(F.when(c < low, 1)).alias("low_rows"),
+    )
+
+
 def missing_value_audit(
     tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] = AUDITED_COLUMNS
 ) -> DataFrame:

@@ -24,6 +24,15 @@ def hourly_advice_counts(advice: DataFrame) -> DataFrame:
     )
 
 
+def hourly_damage_counts(damage: DataFrame) -> DataFrame:
+    """Damage reports per raw label per UTC hour of posting."""
+    return (
+        damage.where(F.col("posted_at").isNotNull())
+        .groupBy(F.col("damage_type").alias("category"), hour_of("posted_at").alias("hour"))
+        .count()
+    )
+
+
 def daily_casualty_totals(
     damage: DataFrame, buckets: Mapping[str, Sequence[str]] = CASUALTY_BUCKETS
 ) -> DataFrame:
