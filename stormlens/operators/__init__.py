@@ -7,6 +7,7 @@ before anything is shuffled.
 """
 
 from stormlens.operators.aggregate import (
+    attach_group_total,
     bucket_totals,
     keyword_counts,
     keyword_counts_by,
@@ -26,7 +27,7 @@ from stormlens.operators.select import (
 )
 
 __all__ = [
-    "bucket_totals", "keyword_counts", "keyword_counts_by", "stack_metrics", "with_share",
+    "attach_group_total", "bucket_totals", "keyword_counts", "keyword_counts_by", "stack_metrics", "with_share",
     "co_occurring", "exclude_pairs", "first_point_per_key", "locate", "rank_within",
     "recode", "spread_narrow", "top_key", "top_per_group",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,17 @@ def stack_metrics(
     return df.unpivot(list(ids), list(metrics), name, value)
 
 
+def attach_group_total(detail: DataFrame, key: str, measure: str, name: str) -> DataFrame:
+    """Add to each detail row the sum of ``measure`` over its ``key`` group.
+
+    Meant for pre-aggregated detail (such as one row per place and
+    coordinate): the group total is a window sum, so it repeats on every
+    row of the group and must not be summed again. NULL when the group has
+    no non-NULL value.
+    """
+    return detail.withColumn(name, F.sum(F.col(measure)).over(Window.partitionBy(key)).cast("long"))
+
+
 def with_share(df: DataFrame, measure: str, name: str = "share") -> DataFrame:
     """Each row's ``measure`` divided by the column total; NULL when it is 0.
 

@@ -98,7 +98,8 @@ def approx_place_heavy_hitters(
     """Known places holding at least ``support`` of all damage rows, in one pass.
 
     Each partition keeps a Misra-Gries summary of at most 1 / ``error``
-    counters; summaries are merged by key. Every estimated share is at most
+    counters; summaries are checkpointed to the shared checkpoint folder and
+    merged by key. Every estimated share is at most
     the true share and at least the true share minus ``error``. Places
     whose estimate reaches ``support - error`` are returned, which includes
     every place at or above ``support`` and none below
@@ -106,7 +107,10 @@ def approx_place_heavy_hitters(
     """
     capacity = int(1 / error)
     keys = spread_narrow(damage.select(F.when(known("place"), F.col("place")).alias("key")))
-    summaries = keys.mapInPandas(_misra_gries(capacity), "key string, count long, rows long")
+    # The summaries are the only pass over the reports; checkpointing them
+    # (at most capacity + 1 rows per partition) lets the total and the
+    # per-place estimates both read them without scanning the data again.
+    summaries = keys.mapInPandas(_misra_gries(capacity), "key string, count long, rows long").checkpoint(eager=True)
     total = summaries.agg(F.sum("rows")).scalar()
     estimates = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("est"))
     share = F.col("est") / total

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.functions import in_labels, known, mentions_any, parse_count
 from stormlens.operators import (
+    attach_group_total,
     bucket_totals,
     exclude_pairs,
     keyword_counts,
@@ -96,8 +97,8 @@ def casualties_by_place(damage: DataFrame) -> DataFrame:
         .groupBy("place", "latitude", "longitude")
         .agg(F.sum(people_count(damage)).alias("_sub"))
     )
-    total = F.sum("_sub").over(Window.partitionBy("place")).cast("long")
-    return with_marker_size(detail.select("place", "latitude", "longitude", total.alias("value")))
+    located = attach_group_total(detail, "place", "_sub", "value").drop("_sub")
+    return with_marker_size(located)
 
 
 def top_casualty_place(damage: DataFrame) -> DataFrame:
