@@ -336,8 +336,14 @@ def stored_sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams over the table files of a data folder.
 
+# Version of the streaming plans. A checkpoint only resumes the plan that
+# wrote it, so a change to a stream's plan bumps this and starts new state.
+STREAM_PLAN_VERSION = 1
+
+
 def _stream_state(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}/{table}".encode()).hexdigest()[:16]
+    source = f"{data_dir.rstrip('/')}/{table}"
+    key = hashlib.sha1(f"{source}|v{STREAM_PLAN_VERSION}".encode()).hexdigest()[:16]
     return f"{job_dir(spark, name)}/{key}"
 
 
