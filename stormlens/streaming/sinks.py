@@ -1,10 +1,12 @@
 """Durable outputs of streaming queries.
 
 :class:`UpdateLog` materialises an update-mode aggregation: each
-micro-batch's changed rows are written under their batch id, and the
-current result is the latest row per key. Writing a batch replaces only
-that batch's own folder, so a batch replayed after a failure leaves the
-same files as the first attempt: the output is exactly-once.
+micro-batch's changed rows are written, tagged with their batch id, to a
+new folder of their own, and the current result is the latest row per key.
+A batch replayed after a failure carries exactly the same rows as its first
+attempt, so a second copy changes no result: the output is exactly-once,
+and no earlier file is ever overwritten. An attempt that failed mid-write
+leaves only Spark's uncommitted temporary files, which readers skip.
 
 So that reading the current result does not slow down as batches pile up,
 the log is compacted: once enough batches follow the newest snapshot, the
@@ -15,6 +17,7 @@ Nothing is deleted; old batch folders can be expired by retention policy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 
 BATCH = "batch"
 SNAPSHOT_PREFIX = "upto="
+BATCH_DIGITS = 12
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,16 +41,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _child_numbers(spark: SparkSession, path: str, prefix: str, complete_only: bool) -> list[int]:
+    """Numbers encoded in the names of ``path``'s child folders: ``<prefix><digits>[-suffix]``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     numbers = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if complete_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
-                continue
-            numbers.append(int(name[len(prefix):]))
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        digits = name[len(prefix):].split("-", 1)[0]
+        if not digits.isdigit():
+            continue
+        if complete_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        numbers.append(int(digits))
     return numbers
 
 
@@ -61,8 +70,9 @@ class UpdateLog:
         self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` function: store this batch's changed rows."""
-        batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={int(batch_id)}")
+        """The ``foreachBatch`` function: store this batch's changed rows in a new folder."""
+        folder = f"{self.root}/{int(batch_id):0{BATCH_DIGITS}d}-{uuid.uuid4().hex}"
+        batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
@@ -82,10 +92,10 @@ class UpdateLog:
                 spark.read.schema(self.schema).parquet(f"{self.snapshots}/{SNAPSHOT_PREFIX}{snapshot}")
                 .withColumn(BATCH, F.lit(snapshot).cast("long"))
             )
-        batches = [b for b in _child_numbers(spark, self.root, f"{BATCH}=", False) if b > snapshot]
+        batches = [b for b in _child_numbers(spark, self.root, "", True) if b > snapshot]
         if batches:
             parts.append(
-                spark.read.schema(with_batch).parquet(self.root).where(F.col(BATCH) > F.lit(snapshot))
+                spark.read.schema(with_batch).parquet(f"{self.root}/*").where(F.col(BATCH) > F.lit(snapshot))
             )
         if not parts:
             return spark.createDataFrame([], self.schema)
