@@ -300,11 +300,17 @@ def color_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sub_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named, coloured sub-event points; also written as JSON records for the map."""
+    """Named, coloured sub-event points, written as JSON records for the map.
+
+    The fitted group centres are saved beside the points, so other views can
+    reuse the same groups and colours.
+    """
     tweets = _tweets(spark, data_dir)
     out = new_version(spark, "sub_events")
-    write_records(E.sub_events(spark, tweets, E.fit_sub_events(tweets)), out)
-    return read_sub_events(spark, out, fmt="jsonl")
+    model = E.fit_sub_events(tweets)
+    model.groups.save(spark, f"{out}/groups")
+    write_records(E.sub_events(spark, tweets, model), f"{out}/points")
+    return read_sub_events(spark, f"{out}/points", fmt="jsonl")
 
 
 def sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
