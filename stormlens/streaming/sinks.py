@@ -82,6 +82,13 @@ class UpdateLog:
             *[f.name for f in self.schema.fields]
         )
 
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Every row each micro-batch emitted, with its ``batch`` id (repeats of replayed batches removed)."""
+        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        if not _child_numbers(spark, self.root, "", True):
+            return spark.createDataFrame([], with_batch)
+        return spark.read.schema(with_batch).parquet(f"{self.root}/*").distinct()
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row per key, from the newest snapshot and the batches after it."""
         with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])

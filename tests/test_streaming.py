@@ -112,5 +112,8 @@ def test_update_log_compacts_without_changing_results(spark, dirs):
     first = sorted(map(tuple, log.current(spark).collect()), key=repr)
     assert first == sorted([("a", 5), ("b", 1), (None, 1)], key=repr)
     log.write_batch(spark.createDataFrame([("b", 7)], schema), 4)
+    log.write_batch(spark.createDataFrame([("b", 7)], schema), 4)  # a replayed batch writes the same rows again
     again = sorted(map(tuple, log.current(spark).collect()), key=repr)
     assert again == sorted([("a", 5), ("b", 7), (None, 1)], key=repr)
+    emitted = sorted(map(tuple, log.changes(spark).collect()), key=repr)
+    assert emitted == sorted([("a", 1, 0), (None, 1, 0), ("a", 2, 1), ("b", 1, 2), ("a", 5, 3), ("b", 7, 4)], key=repr)
