@@ -172,14 +172,16 @@ def test_parse_and_quarantine(spark):
 
 
 def test_label_vocabulary_audit(spark):
-    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in Q.label_vocabulary_audit(advice_df(spark), damage_df(spark)).collect()}
+    audit = Q.label_vocabulary_audit(advice_df(spark), damage_df(spark)).collect()
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in audit}
     assert got[("damage", "people dead")] == (1, False, DEAD)
     assert got[("damage", DEAD)] == (3, True, DEAD)
     assert got[("advice", None)] == (1, False, None)
 
 
 def test_missing_value_audit_partitions_rows(spark):
-    got = {(r[0], r[1]): r for r in Q.missing_value_audit({"damage_reports": damage_df(spark)}, {"damage_reports": ("asset",)}).collect()}
+    audit = Q.missing_value_audit({"damage_reports": damage_df(spark)}, {"damage_reports": ("asset",)}).collect()
+    got = {(r[0], r[1]): r for r in audit}
     r = got[("damage_reports", "asset")]
     assert (r["rows"], r["null_rows"], r["nan_rows"], r["nan_inside_rows"], r["known_rows"]) == (13, 1, 4, 1, 7)
 
@@ -199,7 +201,8 @@ def test_latest_unit_labels_collapses_repeats_and_keeps_ties(spark):
     base = damage_df(spark, [(1, DEAD, "1", None, "A", None, None, None)])
     row = base.first()
     later = row["judged_at"] + dt.timedelta(days=1)
-    data = [tuple(row), tuple(row), tuple(row[:-1]) + (later,), tuple(row[:2]) + ("other",) + tuple(row[3:-1]) + (later,)]
+    relabelled = tuple(row[:2]) + ("other",) + tuple(row[3:-1]) + (later,)
+    data = [tuple(row), tuple(row), tuple(row[:-1]) + (later,), relabelled]
     got = Q.latest_unit_labels(spark.createDataFrame(data, base.schema)).collect()
     assert len(got) == 2 and {r["damage_type"] for r in got} == {DEAD, "other"}
 
@@ -210,10 +213,13 @@ def test_fill_missing_coordinates(spark):
         (2, DEAD, "1", None, "A", None, None, None),
         (3, DEAD, "1", None, "A", None, None, None),
     ])
-    damage = damage.withColumn("tweet_id", F.when(F.col("unit_id") == 2, F.lit(77)).when(F.col("unit_id") == 3, F.lit(None)).otherwise(F.lit(5)))
-    tweets = tweets_df(spark, [(77, 0, 0, "u", "t", 9.0, 8.0), (77, 0, 0, "u", "t", 9.0, 8.0), (5, 0, 0, "u", "t", 3.0, 3.0)])
+    tweet_id = F.when(F.col("unit_id") == 2, F.lit(77)).when(F.col("unit_id") == 3, F.lit(None)).otherwise(F.lit(5))
+    damage = damage.withColumn("tweet_id", tweet_id)
+    copy = (77, 0, 0, "u", "t", 9.0, 8.0)
+    tweets = tweets_df(spark, [copy, copy, (5, 0, 0, "u", "t", 3.0, 3.0)])
     got = rows(P.fill_missing_coordinates(damage, tweets))
-    assert got == sorted([(1, 5, 1.0, 2.0, "report"), (2, 77, 9.0, 8.0, "tweet"), (3, None, None, None, None)], key=repr)
+    want = [(1, 5, 1.0, 2.0, "report"), (2, 77, 9.0, 8.0, "tweet"), (3, None, None, None, None)]
+    assert got == sorted(want, key=repr)
 
 
 def test_place_advice_profile_combines_tables(spark):

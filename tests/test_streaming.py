@@ -35,12 +35,15 @@ def dirs():
     return landing, state
 
 
+def batch_of(analysis, table):
+    return lambda spark, d: analysis(read_table(spark, d, table))
+
+
 CASES = [
-    ("stream_advice_counts", "advice_reports", lambda spark, d: A.advice_counts(read_table(spark, d, "advice_reports"))),
-    ("stream_casualty_totals", "damage_reports", lambda spark, d: D.casualty_totals(read_table(spark, d, "damage_reports"))),
-    ("stream_sighting_places", "advice_reports", lambda spark, d: A.sighting_places(read_table(spark, d, "advice_reports"))),
-    ("stream_top_category_by_state", "damage_reports",
-     lambda spark, d: D.top_category_by_state(read_table(spark, d, "damage_reports"))),
+    ("stream_advice_counts", "advice_reports", batch_of(A.advice_counts, "advice_reports")),
+    ("stream_casualty_totals", "damage_reports", batch_of(D.casualty_totals, "damage_reports")),
+    ("stream_sighting_places", "advice_reports", batch_of(A.sighting_places, "advice_reports")),
+    ("stream_top_category_by_state", "damage_reports", batch_of(D.top_category_by_state, "damage_reports")),
 ]
 
 
