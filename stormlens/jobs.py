@@ -194,6 +194,11 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.fill_missing_coordinates(_damage(spark, data_dir), _tweets(spark, data_dir))
 
 
+def report_tweet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports traceable to a collected (and located) tweet, per table."""
+    return P.report_tweet_coverage(_advice(spark, data_dir), _damage(spark, data_dir), _tweets(spark, data_dir))
+
+
 def geo_tweet_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets, distinct tweets and users per one-degree cell."""
     return G.geo_tweet_grid_counts(_tweets(spark, data_dir))

@@ -108,3 +108,40 @@ def fill_missing_coordinates(damage: DataFrame, tweets: DataFrame) -> DataFrame:
         )
     )
     return kept.unionByName(looked_up).unionByName(unmatched).select(*out)
+
+
+def report_tweet_coverage(advice: DataFrame, damage: DataFrame, tweets: DataFrame) -> DataFrame:
+    """How many labelled reports trace back to a collected tweet, and to a located one.
+
+    Per report table: ``rows``; ``with_tweet_id``, reports naming a tweet;
+    ``matched``, those whose tweet is in the collection; ``located``, those
+    whose collected tweet has coordinates. The collection is reduced to one
+    row per tweet first (copies combine map-side), and reports without a
+    tweet id never enter the join, so neither hot tweets nor NULL ids skew it.
+    """
+    has_point = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("int")
+    collected = tweets.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(
+        F.lit(1).alias("_found"), F.max(has_point).alias("_located")
+    )
+    reports = advice.select(F.lit("advice").alias("source"), "tweet_id").unionByName(
+        damage.select(F.lit("damage").alias("source"), "tweet_id")
+    )
+    unnamed = reports.where(F.col("tweet_id").isNull()).select(
+        "source", F.lit(0).alias("named"), F.lit(0).alias("_found"), F.lit(0).alias("_located")
+    )
+    named = (
+        reports.where(F.col("tweet_id").isNotNull())
+        .join(collected, "tweet_id", "left")
+        .select(
+            "source",
+            F.lit(1).alias("named"),
+            F.coalesce(F.col("_found"), F.lit(0)).alias("_found"),
+            F.coalesce(F.col("_located"), F.lit(0)).alias("_located"),
+        )
+    )
+    return named.unionByName(unnamed).groupBy("source").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("named").cast("long").alias("with_tweet_id"),
+        F.sum("_found").cast("long").alias("matched"),
+        F.sum("_located").cast("long").alias("located"),
+    )
