@@ -115,33 +115,52 @@ def report_tweet_coverage(advice: DataFrame, damage: DataFrame, tweets: DataFram
 
     Per report table: ``rows``; ``with_tweet_id``, reports naming a tweet;
     ``matched``, those whose tweet is in the collection; ``located``, those
-    whose collected tweet has coordinates. The collection is reduced to one
-    row per tweet first (copies combine map-side), and reports without a
-    tweet id never enter the join, so neither hot tweets nor NULL ids skew it.
+    whose collected tweet has coordinates.
+
+    Both sides are reduced to one row per tweet id before they meet (reports
+    carry a count per table), with map-side combining, so a tweet judged by
+    many units, or the many reports without a tweet id, collapse to a single
+    row and cannot skew the join. The per-tweet report counts come out
+    partitioned by tweet id, which is what the join needs.
     """
+    sources = ("advice", "damage")
     has_point = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("int")
     collected = tweets.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(
-        F.lit(1).alias("_found"), F.max(has_point).alias("_located")
+        F.max(has_point).alias("_located")
     )
-    reports = advice.select(F.lit("advice").alias("source"), "tweet_id").unionByName(
-        damage.select(F.lit("damage").alias("source"), "tweet_id")
+    reports = advice.select("tweet_id", F.lit("advice").alias("source")).unionByName(
+        damage.select("tweet_id", F.lit("damage").alias("source"))
     )
-    unnamed = reports.where(F.col("tweet_id").isNull()).select(
-        "source", F.lit(0).alias("named"), F.lit(0).alias("_found"), F.lit(0).alias("_located")
+    per_tweet = reports.groupBy("tweet_id").agg(
+        *[F.count(F.when(F.col("source") == s, 1)).alias(s) for s in sources]
     )
-    named = (
-        reports.where(F.col("tweet_id").isNotNull())
-        .join(collected, "tweet_id", "left")
-        .select(
-            "source",
-            F.lit(1).alias("named"),
-            F.coalesce(F.col("_found"), F.lit(0)).alias("_found"),
-            F.coalesce(F.col("_located"), F.lit(0)).alias("_located"),
+    joined = per_tweet.join(collected.withColumn("_found", F.lit(1)), "tweet_id", "left")
+    named = F.col("tweet_id").isNotNull()
+    found = F.col("_found").isNotNull()
+    located = F.coalesce(F.col("_located"), F.lit(0)) == 1
+    totals = joined.agg(*[
+        agg
+        for s in sources
+        for agg in (
+            F.sum(s).alias(f"{s}_rows"),
+            F.sum(F.when(named, F.col(s))).alias(f"{s}_named"),
+            F.sum(F.when(found, F.col(s))).alias(f"{s}_found"),
+            F.sum(F.when(located, F.col(s))).alias(f"{s}_located"),
         )
-    )
-    return named.unionByName(unnamed).groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("named").cast("long").alias("with_tweet_id"),
-        F.sum("_found").cast("long").alias("matched"),
-        F.sum("_located").cast("long").alias("located"),
+    ])
+    entries = F.array(*[
+        F.struct(
+            F.lit(s).alias("source"),
+            F.col(f"{s}_rows").alias("rows"),
+            F.col(f"{s}_named").alias("with_tweet_id"),
+            F.col(f"{s}_found").alias("matched"),
+            F.col(f"{s}_located").alias("located"),
+        )
+        for s in sources
+    ])
+    counts = ["rows", "with_tweet_id", "matched", "located"]
+    return (
+        totals.select(F.explode(entries).alias("e"))
+        .where(F.col("e.rows") > 0)
+        .select("e.source", *[F.coalesce(F.col(f"e.{c}"), F.lit(0)).cast("long").alias(c) for c in counts])
     )

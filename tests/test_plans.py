@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import functions as F
 
 from stormlens import jobs
 
@@ -39,3 +42,61 @@ def test_one_scan(spark, sf0001, name):
 def test_point_per_place_is_combined_map_side(spark, sf0001):
     text = plan(jobs.sighting_places(spark, sf0001))
     assert "partial_min" in text
+
+
+@contextmanager
+def settings(spark, values):
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def hot_key_tables(spark, n=60000):
+    """Made-up reports where one tweet id holds a third of the rows, and one tweet per report."""
+    from stormlens.schema import ADVICE_SCHEMA, DAMAGE_SCHEMA
+
+    others = {f.name: F.lit(None).cast(f.dataType) for f in DAMAGE_SCHEMA.fields if f.name not in ("unit_id", "tweet_id")}
+    damage = spark.range(n).select(
+        F.col("id").alias("unit_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("tweet_id"),
+        *[c.alias(name) for name, c in others.items()],
+    ).select(*[f.name for f in DAMAGE_SCHEMA.fields])
+    tweets = spark.range(n).select(
+        F.col("id").alias("tweet_id"), F.current_timestamp().alias("posted_at"),
+        F.current_timestamp().alias("received_at"), F.lit("u").alias("user_handle"), F.lit("en").alias("lang"),
+        F.lit("t").alias("text"), F.lit(1.0).alias("latitude"), F.lit(2.0).alias("longitude"),
+        F.lit(None).cast("string").alias("place"),
+    )
+    return spark.createDataFrame([], ADVICE_SCHEMA), damage, tweets
+
+
+SKEW_TEST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_tweet_is_split_or_collapsed(spark):
+    from stormlens.plans.places import fill_missing_coordinates, report_tweet_coverage
+
+    advice, damage, tweets = hot_key_tables(spark)
+    with settings(spark, SKEW_TEST_SETTINGS):
+        filled = fill_missing_coordinates(damage, tweets)
+        assert len(filled.collect()) == 60000
+        assert "SortMergeJoin(skew=true)" in plan(filled)
+        coverage = report_tweet_coverage(advice, damage, tweets)
+        assert [tuple(r) for r in coverage.collect()] == [("damage", 60000, 60000, 60000, 60000)]
+        text = plan(coverage)
+        assert text.index("partial_count") > text.index("Exchange hashpartitioning(tweet_id")
