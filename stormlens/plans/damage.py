@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlens.functions import in_labels, known, mentions_any, parse_count
+from stormlens.functions import in_labels, known, mentions_any, not_in_labels, parse_count
 from stormlens.operators import (
     attach_group_total,
     bucket_totals,
@@ -173,7 +173,7 @@ def top_category_by_state(
     promoted in their place, so a state may vanish.
     """
     rows = damage.where(
-        known("state") & known("damage_type") & ~F.col("damage_type").isin(list(excluded_labels))
+        known("state") & known("damage_type") & not_in_labels("damage_type", excluded_labels)
     )
     counts = rows.groupBy("state", F.col("damage_type").alias("category")).count()
     return top_states(counts, exclude)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlens.functions import hour_of, known, whole_seconds_between
+from stormlens.functions import hour_of, known, not_in_labels, whole_seconds_between
 from stormlens.operators import bucket_totals, stack_metrics
 from stormlens.plans.advice import places_with_label
 from stormlens.plans.damage import people_count, top_states
@@ -100,7 +100,7 @@ def stream_top_category_by_state(
     """The per-state top damage label, from running (state, label) counts."""
     damage = _source(spark, source_dir, DAMAGE_SCHEMA, file_pattern, max_files_per_trigger)
     counts = (
-        damage.where(known("state") & known("damage_type") & ~F.col("damage_type").isin(list(RANK_EXCLUDED)))
+        damage.where(known("state") & known("damage_type") & not_in_labels("damage_type", RANK_EXCLUDED))
         .groupBy("state", F.col("damage_type").alias("category"))
         .count()
     )
