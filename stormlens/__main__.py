@@ -25,10 +25,9 @@ def available_jobs() -> dict:
     """Public job functions of :mod:`stormlens.jobs`, by name."""
     found = {}
     for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"]:
+        if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
             found[name] = fn
     return found
 
