@@ -64,12 +64,19 @@ def conform(df: DataFrame, schema: T.StructType, names: Mapping[str, Sequence[st
     """Select and type the columns of ``schema`` from ``df`` by name.
 
     For each target column the first present source name in ``names`` is
-    used; absent columns become typed NULLs and unknown ones are dropped.
+    used, matched exactly or else ignoring case; absent columns become typed
+    NULLs and unknown ones are dropped.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
+    folded = {}
+    for name in present:
+        folded.setdefault(name.lower(), name)
     cols = []
     for field in schema.fields:
-        source = next((n for n in names.get(field.name, (field.name,)) if n in present), None)
+        candidates = names.get(field.name, (field.name,))
+        source = next((n for n in candidates if n in present), None)
+        if source is None:
+            source = next((folded[n.lower()] for n in candidates if n.lower() in folded), None)
         if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:

@@ -98,3 +98,12 @@ def test_refresh_job_publishes_fifteen_analyses(spark, sf0001):
     names = {r["analysis"] for r in got}
     assert {"advice_counts", "casualty_totals", "asset_mentions", "top_category_by_state"} <= names
     assert all(isinstance(json.loads(r["record"]), dict) for r in got)
+
+
+def test_conform_matches_names_ignoring_case(spark):
+    from stormlens.schema import ADVICE_SCHEMA, ADVICE_SOURCE_NAMES
+    from stormlens.sources import conform
+
+    df = spark.createDataFrame([("1", "Alder", "40.5")], "`_UNIT_ID` string, `Where` string, `Latitude` string")
+    got = conform(df, ADVICE_SCHEMA, ADVICE_SOURCE_NAMES).first()
+    assert (got["unit_id"], got["place"], got["latitude"], got["longitude"]) == (1, "Alder", 40.5, None)
