@@ -105,6 +105,8 @@ def approx_place_heavy_hitters(
     every place at or above ``support`` and none below
     ``support - 2 * error``.
     """
+    if not 0 < error < support <= 1:
+        raise ValueError("need 0 < error < support <= 1")
     capacity = int(1 / error)
     keys = spread_narrow(damage.select(F.when(known("place"), F.col("place")).alias("key")))
     # The summaries are the only pass over the reports; checkpointing them

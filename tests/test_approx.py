@@ -64,3 +64,11 @@ def test_heavy_hitters_summary_is_bounded(spark, sf001):
     exact = damage.where(known("place")).groupBy("place").count().toPandas()
     share = exact.set_index("place")["count"] / damage.count()
     assert set(share[share >= 0.01].index) <= got
+
+
+def test_heavy_hitter_parameters_are_checked(spark, sf0001):
+    import pytest
+
+    damage = read_table(spark, sf0001, "damage_reports")
+    with pytest.raises(ValueError):
+        X.approx_place_heavy_hitters(damage, support=0.01, error=0.02)
