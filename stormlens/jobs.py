@@ -194,6 +194,11 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.fill_missing_coordinates(_damage(spark, data_dir), _tweets(spark, data_dir))
 
 
+def advice_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice reports per state and label, states derived from damage reports."""
+    return P.advice_counts_by_state(_advice(spark, data_dir), _damage(spark, data_dir))
+
+
 def report_tweet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports traceable to a collected (and located) tweet, per table."""
     return P.report_tweet_coverage(_advice(spark, data_dir), _damage(spark, data_dir), _tweets(spark, data_dir))
@@ -216,6 +221,11 @@ def hourly_damage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.hourly_damage_counts(_damage(spark, data_dir))
 
 
+def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from first warning to first sighting per place."""
+    return L.warning_lead_time(_advice(spark, data_dir))
+
+
 def daily_casualty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualty totals per day."""
     return L.daily_casualty_totals(_damage(spark, data_dir))

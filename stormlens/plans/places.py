@@ -164,3 +164,35 @@ def report_tweet_coverage(advice: DataFrame, damage: DataFrame, tweets: DataFram
         .where(F.col("e.rows") > 0)
         .select("e.source", *[F.coalesce(F.col(f"e.{c}"), F.lit(0)).cast("long").alias(c) for c in counts])
     )
+
+
+def place_states(damage: DataFrame) -> DataFrame:
+    """Each known place's state, as most often given by damage reports at that place name.
+
+    Ties go to the smaller state name. One row per place that has a known
+    state on at least one report.
+    """
+    votes = damage.where(known("place") & known("state")).groupBy("place", "state").count()
+    best = votes.groupBy("place").agg(
+        F.min(F.struct((-F.col("count")).alias("c"), F.col("state").alias("s"))).alias("_b")
+    )
+    return best.select("place", F.col("_b.s").alias("state"))
+
+
+def advice_counts_by_state(advice: DataFrame, damage: DataFrame) -> DataFrame:
+    """Advice reports per (state, raw advice label), states taken from damage reports by place.
+
+    Advice reports carry no state; a known place inherits the state that
+    damage reports give it most often (:func:`place_states`). Advice rows
+    at places without a state are left out. The place table has one row per
+    place, so the join cannot be skewed by a popular place, and Spark
+    broadcasts it when its measured size allows.
+    """
+    states = place_states(damage)
+    return (
+        advice.where(known("place"))
+        .select("place", F.col("advice_type").alias("category"))
+        .join(states, "place")
+        .groupBy("state", "category")
+        .count()
+    )

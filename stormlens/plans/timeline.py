@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlens.functions import day_of, hour_of, hours_between
+from stormlens.functions import day_of, hour_of, hours_between, known
 from stormlens.operators import bucket_totals
 from stormlens.plans.damage import people_count
-from stormlens.schema import CASUALTY_BUCKETS
+from stormlens.schema import CASUALTY_BUCKETS, SIGHTING, WARNING
 
 LATE_LABEL_HOURS = 168.0
 
@@ -58,3 +58,23 @@ def label_latency_by_day(
         F.count(F.when(F.col("delay") > late_hours, 1)).alias("late_rows"),
         F.max("delay").alias("max_delay_hours"),
     )
+
+
+def warning_lead_time(advice: DataFrame) -> DataFrame:
+    """Per known place with both a warning and a sighting: the first of each and the lead in hours.
+
+    ``lead_hours`` is the first sighting minus the first warning; positive
+    means the place was warned before the storm was sighted there. One
+    aggregation per place, combined map-side.
+    """
+    label = F.col("advice_type")
+    firsts = (
+        advice.where(known("place") & F.col("posted_at").isNotNull() & label.isin(WARNING, SIGHTING))
+        .groupBy("place")
+        .agg(
+            F.min(F.when(label == WARNING, F.col("posted_at"))).alias("first_warning"),
+            F.min(F.when(label == SIGHTING, F.col("posted_at"))).alias("first_sighting"),
+        )
+        .where(F.col("first_warning").isNotNull() & F.col("first_sighting").isNotNull())
+    )
+    return firsts.withColumn("lead_hours", hours_between("first_warning", "first_sighting"))
