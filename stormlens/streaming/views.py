@@ -139,23 +139,34 @@ def stream_hourly_tweet_counts_watermarked(
     file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
     lateness: str = "2 hours",
 ) -> DataFrame:
-    """Hourly tweet rows that close an hour once the watermark passes it.
+    """Hourly tweet rows and distinct tweets, each hour closed once the watermark passes it.
 
     Rows posted earlier than the watermark (latest posting time seen minus
-    ``lateness``) are dropped; each hour is written once, when closed.
+    ``lateness``) are dropped, and each hour is written once, when closed,
+    so state stays bounded. Distinct tweets come from a second query that
+    drops re-deliveries within the watermark before counting.
     """
     tweets = _source(spark, source_dir, GEO_TWEETS_SCHEMA, file_pattern, max_files_per_trigger)
-    closed = (
-        tweets.withWatermark("posted_at", lateness)
-        .groupBy(F.window("posted_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("window.start").alias("hour"), "rows")
+    timed = tweets.withWatermark("posted_at", lateness)
+    hour = F.window("posted_at", "1 hour")
+    first_copies = timed.dropDuplicatesWithinWatermark(["tweet_id"])
+    outputs = {
+        "rows": timed.groupBy(hour).agg(F.count(F.lit(1)).alias("rows")),
+        "tweets": first_copies.groupBy(hour).agg(F.count(F.lit(1)).alias("tweets")),
+    }
+    closed = []
+    for name, counts in outputs.items():
+        path = f"{state_dir}/output/hourly_watermarked_{name}"
+        _run_to_end(counts.select(F.col("window.start").alias("hour"), name), state_dir, f"hourly_watermarked_{name}",
+                    "append", path=path)
+        closed.append(read_appended(spark, path, T.StructType([
+            T.StructField("hour", T.TimestampType()), T.StructField(name, T.LongType()),
+        ])))
+    return closed[0].join(closed[1], "hour", "full").select(
+        "hour",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("tweets"), F.lit(0)).cast("long").alias("tweets"),
     )
-    path = f"{state_dir}/output/hourly_watermarked"
-    _run_to_end(closed, state_dir, "hourly_watermarked", "append", path=path)
-    return read_appended(spark, path, T.StructType([
-        T.StructField("hour", T.TimestampType()), T.StructField("rows", T.LongType()),
-    ]))
 
 
 def stream_late_tweets(

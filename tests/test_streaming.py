@@ -98,8 +98,10 @@ def test_watermarked_counts_close_hours(spark, sf0001, dirs):
     landing, state = dirs
     deliver(f"{sf0001}/geo_tweets.parquet", landing, range(0, 1), 1)
     got = S.stream_hourly_tweet_counts_watermarked(spark, landing, state).collect()
-    total = read_table(spark, sf0001, "geo_tweets").count()
-    assert 0 < sum(r["rows"] for r in got) <= total
+    table = read_table(spark, sf0001, "geo_tweets")
+    assert 0 < sum(r["rows"] for r in got) <= table.count()
+    assert 0 < sum(r["tweets"] for r in got) <= table.select("tweet_id").distinct().count()
+    assert all(r["tweets"] <= r["rows"] for r in got)
 
 
 def test_update_log_compacts_without_changing_results(spark, dirs):
