@@ -63,7 +63,9 @@ def hot_key_tables(spark, n=60000):
     """Made-up reports where one tweet id holds a third of the rows, and one tweet per report."""
     from stormlens.schema import ADVICE_SCHEMA, DAMAGE_SCHEMA
 
-    others = {f.name: F.lit(None).cast(f.dataType) for f in DAMAGE_SCHEMA.fields if f.name not in ("unit_id", "tweet_id")}
+    others = {
+        f.name: F.lit(None).cast(f.dataType) for f in DAMAGE_SCHEMA.fields if f.name not in ("unit_id", "tweet_id")
+    }
     damage = spark.range(n).select(
         F.col("id").alias("unit_id"),
         F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("tweet_id"),
