@@ -20,6 +20,7 @@ from stormlens.operators.select import (
     exclude_pairs,
     first_point_per_key,
     locate,
+    one_per_key,
     rank_within,
     recode,
     top_key,
@@ -28,6 +29,6 @@ from stormlens.operators.select import (
 
 __all__ = [
     "attach_group_total", "bucket_totals", "keyword_counts", "keyword_counts_by", "stack_metrics", "with_share",
-    "co_occurring", "exclude_pairs", "first_point_per_key", "locate", "rank_within",
+    "co_occurring", "exclude_pairs", "first_point_per_key", "locate", "one_per_key", "rank_within",
     "recode", "spread_narrow", "top_key", "top_per_group",
 ]

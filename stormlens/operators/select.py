@@ -8,6 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def one_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One whole row per ``key``: the row with the smallest ``order`` values.
+
+    Order columns compare in turn, NULLs last; remaining ties go to the
+    smallest values of the other columns, so the choice is deterministic.
+    Written as a ``min`` over a struct, which Spark combines map-side before
+    the shuffle, so a key with millions of rows costs one row per mapper
+    rather than a full sort of the key's rows.
+    """
+    rest = [c for c in df.columns if c != key and c not in order]
+    parts = []
+    for i, c in enumerate(order):
+        parts += [F.col(c).isNull().alias(f"_missing{i}"), F.col(c).alias(f"_order{i}")]
+    parts += [F.col(c).alias(f"_rest{i}") for i, c in enumerate(rest)]
+    best = df.groupBy(key).agg(F.min(F.struct(*parts)).alias("_best"))
+    picked = {c: F.col(f"_best._order{i}") for i, c in enumerate(order)}
+    picked.update({c: F.col(f"_best._rest{i}") for i, c in enumerate(rest)})
+    return best.select(*[F.col(key) if c == key else picked[c].alias(c) for c in df.columns])
+
+
 def first_point_per_key(
     df: DataFrame, key: str, lat: str = "latitude", lon: str = "longitude"
 ) -> DataFrame:
@@ -15,19 +35,8 @@ def first_point_per_key(
 
     Latitude is compared first and NULLs sort last, so both values always
     come from the same row and are NULL only when no row has coordinates.
-    Written as a ``min`` over a struct, which Spark combines map-side
-    before the shuffle, so a key with millions of rows costs one row per
-    mapper rather than a full sort of the key's rows.
     """
-    order = F.struct(
-        F.col(lat).isNull().alias("lat_missing"),
-        F.col(lat).alias("lat"),
-        F.col(lon).isNull().alias("lon_missing"),
-        F.col(lon).alias("lon"),
-    )
-    return df.groupBy(key).agg(F.min(order).alias("_first")).select(
-        F.col(key), F.col("_first.lat").alias(lat), F.col("_first.lon").alias(lon)
-    )
+    return one_per_key(df.select(key, lat, lon), key, [lat, lon])
 
 
 def top_key(counts: DataFrame, key: str, measure: str) -> DataFrame:

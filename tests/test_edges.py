@@ -235,3 +235,14 @@ def test_recode_with_a_dict(spark):
     df = spark.createDataFrame([("x",), ("y",), (None,)], "c string")
     got = sorted((r[0] for r in recode(df, "c", {"x": "X"}).collect()), key=repr)
     assert got == sorted(["X", "y", None], key=repr)
+
+
+def test_one_per_key_keeps_whole_row_nulls_last(spark):
+    from stormlens.operators import one_per_key
+
+    df = spark.createDataFrame(
+        [("a", None, "x"), ("a", 2, "y"), ("a", 2, "b"), ("b", None, "z"), ("b", None, "c")],
+        "k string, o int, v string",
+    )
+    got = sorted(map(tuple, one_per_key(df, "k", ["o"]).collect()))
+    assert got == [("a", 2, "b"), ("b", None, "c")]
