@@ -70,3 +70,30 @@ def test_co_occurring_needs_both_kinds_on_equal_keys(spark):
         if lat is not None:
             kinds[(place, lat)].add(kind)
     assert got == {k for k, v in kinds.items() if {"W", "S"} <= v}
+
+
+def test_keyword_counts_distinct_ids(spark):
+    from stormlens.operators import keyword_counts
+
+    words = ["Sub", "Sta", "Hos"]
+    texts = ["Sub Sta", "Sta", "sub", "Hos Sub", None, "Station"]
+    rows = [(RNG.randint(1, 40), RNG.choice(texts)) for _ in range(800)]
+    df = spark.createDataFrame(rows, "id long, text string")
+    got = keyword_counts(df, "text", "id", words).first().asDict()
+    want = {w: len({i for i, t in rows if t is not None and w in t}) for w in words}
+    assert got == want
+
+
+def test_top_per_group_keeps_ties(spark):
+    from stormlens.operators import top_per_group
+
+    rows = [(RNG.choice("gh"), f"k{i}", RNG.randint(0, 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, k string, n long")
+    got = {tuple(r) for r in top_per_group(df, ["g"], "n", n=2).collect()}
+    want = set()
+    for g in "gh":
+        values = [n for gg, _, n in rows if gg == g]
+        for gg, k, n in rows:
+            if gg == g and 1 + sum(v > n for v in values) <= 2:
+                want.add((gg, k, n))
+    assert got == want
