@@ -23,10 +23,10 @@ from stormlens.plans import places as P
 from stormlens.plans import publish as U
 from stormlens.plans import sub_events as E
 from stormlens.plans import timeline as L
-from stormlens.sinks import publish_records, read_published, write_records, write_table
+from stormlens.sinks import latest_version, publish_records, read_published, write_records, write_table
 from stormlens.sources import read_reports, read_sub_events, read_table, table_path, typed_damage
 from stormlens.streaming import views as S
-from stormlens.workspace import job_dir, new_version
+from stormlens.workspace import job_dir, new_version, version_name
 
 
 def _advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,21 +432,32 @@ def approx_grid_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Publishing.
 
+DASHBOARD_JOB = "dashboard"
+
+
 def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both report tables once, publish the fifteen analyses as JSON records.
 
     The delivered tables are conformed and written as typed tables in the
     shared folder (one read of each delivery; the written tables also cut
     the lineage), then all analyses are written by one partitioned job into
-    a new version folder, which becomes current once committed.
+    a new version under ``dashboard/results``. A version becomes current
+    once committed; :func:`current_dashboard_results` reads the newest.
     """
-    version = new_version(spark, "dashboard")
+    root, name = job_dir(spark, DASHBOARD_JOB), version_name()
+    typed, results = f"{root}/typed/{name}", f"{root}/results/{name}"
     damage = typed_damage(read_reports(spark, table_path(data_dir, "damage_reports"), "damage", fmt="parquet"))
     advice = read_reports(spark, table_path(data_dir, "advice_reports"), "advice", fmt="parquet")
-    write_table(damage, f"{version}/typed/damage_reports")
-    write_table(advice, f"{version}/typed/advice_reports")
+    write_table(damage, f"{typed}/damage_reports")
+    write_table(advice, f"{typed}/advice_reports")
     frames = U.dashboard_frames(
-        spark.read.parquet(f"{version}/typed/advice_reports"), spark.read.parquet(f"{version}/typed/damage_reports")
+        spark.read.parquet(f"{typed}/advice_reports"), spark.read.parquet(f"{typed}/damage_reports")
     )
-    publish_records(frames, f"{version}/results")
-    return read_published(spark, f"{version}/results")
+    publish_records(frames, results)
+    return read_published(spark, results)
+
+
+def current_dashboard_results(spark: SparkSession) -> DataFrame | None:
+    """The newest committed dashboard results as (analysis, record) rows; None before the first run."""
+    latest = latest_version(spark, f"{job_dir(spark, DASHBOARD_JOB)}/results")
+    return None if latest is None else read_published(spark, latest)

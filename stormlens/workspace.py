@@ -40,7 +40,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/stormlens/{job}"
 
 
+def version_name() -> str:
+    """A fresh version name that sorts by creation time (to the microsecond)."""
+    now = time.time()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now * 1_000_000) % 1_000_000:06d}Z"
+    return f"v{stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def new_version(spark: SparkSession, job: str) -> str:
     """A fresh, sortable version folder for one run of ``job``."""
-    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-    return f"{job_dir(spark, job)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{job_dir(spark, job)}/{version_name()}"

@@ -107,3 +107,15 @@ def test_conform_matches_names_ignoring_case(spark):
     df = spark.createDataFrame([("1", "Alder", "40.5")], "`_UNIT_ID` string, `Where` string, `Latitude` string")
     got = conform(df, ADVICE_SCHEMA, ADVICE_SOURCE_NAMES).first()
     assert (got["unit_id"], got["place"], got["latitude"], got["longitude"]) == (1, "Alder", 40.5, None)
+
+
+def test_rerun_replaces_current_dashboard_results(spark, sf0001):
+    from stormlens.jobs import current_dashboard_results
+
+    first = refresh_dashboard_results(spark, sf0001).collect()
+    second = refresh_dashboard_results(spark, sf0001).collect()
+    current = current_dashboard_results(spark).collect()
+    def key(rows):
+        return sorted((r["analysis"], json.dumps(json.loads(r["record"]), sort_keys=True)) for r in rows)
+
+    assert key(first) == key(second) == key(current)
