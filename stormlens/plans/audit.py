@@ -153,9 +153,10 @@ def latest_unit_labels(damage: DataFrame) -> DataFrame:
     """The latest judgment(s) of each unit, with exact repeats collapsed.
 
     The latest time per unit is an aggregation combined map-side, so a unit
-    judged millions of times costs one row per mapper; rows are then kept by
-    a semi-join on (unit, time), which adaptive execution splits if one unit
-    is hot, and exact repeats collapse in a final distinct.
+    judged millions of times costs one row per mapper. Rows are then kept by
+    a semi-join on (unit, time): because the time is part of the key, a unit
+    judged many times spreads over partitions instead of forming one hot
+    key. Exact repeats collapse in a final distinct.
     """
     cols = [f.name for f in DAMAGE_SCHEMA.fields]
     latest = damage.groupBy("unit_id").agg(F.max("judged_at").alias("judged_at"))
