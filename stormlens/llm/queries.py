@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlens.llm.byte_bpe import encode_texts
+from stormlens.llm.decontaminate import benchmark_passages
+from stormlens.llm.secrets import scan_versions
+from stormlens.llm.simhash import near_duplicates
 from stormlens.sources.tables import table_path
+from stormlens.workspace import new_version
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,3 +35,49 @@ def encoded_documents(spark: SparkSession, data_dir: str, ranks_file: str | None
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id in its near-duplicate group."""
+    groups = near_duplicates(_read(spark, data_dir, "documents"), "doc_id", "text", shingle=4, distance=4)
+    return groups.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets found in each document: counts per kind and their spans.
+
+    ``ledger`` keeps findings between runs; without it the run starts a new one.
+    """
+    ledger = ledger or new_version(spark, "secrets_ledger")
+    found = scan_versions(_read(spark, data_dir, "documents"), "doc_id", "text", ledger)
+    base = ("assign", "access", "hex")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kind(*kinds):
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and in which items."""
+    found = benchmark_passages(
+        _read(spark, data_dir, "documents"), "doc_id", "text", _read(spark, data_dir, "benchmark"), "item_id", "text", window=10
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
