@@ -13,12 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlens.llm import pu_quality, quality_rules, toxicity
 from stormlens.llm.byte_bpe import encode_texts
 from stormlens.llm.decontaminate import benchmark_passages
 from stormlens.llm.secrets import scan_versions
 from stormlens.llm.simhash import near_duplicates
+from stormlens.llm.texts import in_fold
 from stormlens.sources.tables import table_path
-from stormlens.workspace import new_version
+from stormlens.workspace import new_version, shared_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -81,3 +83,34 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is well written, learned from labelled good ones outside the held-out fifth."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    good = labels.where((F.col("quality") == 1) & ~in_fold("doc_id", 5, 0))
+    model = pu_quality.fit(docs, "doc_id", "text", good)
+    keep = {"doc_id": F.col("doc_id"), "held_out": in_fold("doc_id", 5, 0)}
+    scored = pu_quality.score(docs, "text", keep, model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from labelled ones outside the held-out fifth."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    model = toxicity.fit(docs, "doc_id", "text", labels.where(~in_fold("doc_id", 5, 0)), "toxic")
+    keep = {"doc_id": F.col("doc_id"), "held_out": in_fold("doc_id", 5, 0)}
+    scored = toxicity.score(docs, "text", keep, model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule measures of each document, and whether the rules together keep it."""
+    shared_dir(spark)
+    measured = quality_rules.measure(_read(spark, data_dir, "documents"), "text", {"doc_id": F.col("doc_id")}).checkpoint()
+    model = quality_rules.fit(measured)
+    probability, failed = model.probability(), quality_rules.base_failed()
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & (probability >= 0.5)).alias("kept"), probability.alias("quality"),
+    )
