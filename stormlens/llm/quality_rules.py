@@ -20,6 +20,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormlens.llm.texts import whole_row
 from stormlens.workspace import shared_dir
 
 KEEP, REJECT, ABSTAIN = 1, -1, 0
@@ -59,7 +60,7 @@ RULES = (
 )
 
 
-def measure(docs: DataFrame, text: str, keep: dict[str, Column], prefix: str = "") -> DataFrame:
+def measure(docs: DataFrame, text: str, keep: dict[str, Column]) -> DataFrame:
     """Return the ``keep`` columns and the ``MEASURES`` of every whole text.
 
     Words are runs of characters other than ASCII white space; NULL has none.
@@ -100,7 +101,7 @@ def measure(docs: DataFrame, text: str, keep: dict[str, Column], prefix: str = "
     covered = F.transform("starts", lambda s, i: F.least(F.lit(REPEAT_WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(REPEAT_WINDOW))))
     total = F.coalesce(F.aggregate(covered, F.lit(0), add), F.lit(0))
     measured = repeated.withColumn("n_repeat_words", total)
-    return measured.select(*(c.alias(n) for c, n in zip(kept, keep)), *(F.col(m).cast("long").alias(prefix + m) for m in MEASURES))
+    return measured.select(*(c.alias(n) for c, n in zip(kept, keep)), *(F.col(m).cast("long").alias(m) for m in MEASURES))
 
 
 @dataclass(frozen=True)
@@ -146,3 +147,10 @@ def fit(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 20,
 def base_failed() -> Column:
     """Whether a measured text is too short to use or mostly repeats itself."""
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
+def keep_good(docs: DataFrame, text: str) -> DataFrame:
+    """The rows of ``docs`` whose whole text the rules together find good, with all their columns."""
+    good = fit(measure(docs, text, {})).probability() >= 0.5
+    judged = measure(docs, text, {"document": whole_row(docs)})
+    return judged.where(~base_failed() & good).select("document.*")

@@ -13,27 +13,33 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.llm import pu_quality, quality_rules, toxicity
+from stormlens.llm import language_id, pu_quality, quality_rules, toxicity
 from stormlens.llm.byte_bpe import encode_texts
 from stormlens.llm.decontaminate import benchmark_passages
 from stormlens.llm.secrets import scan_versions
 from stormlens.llm.simhash import near_duplicates
 from stormlens.llm.texts import in_fold
+from stormlens.llm.url_filter import judge, page_links
 from stormlens.sources.tables import table_path
 from stormlens.workspace import new_version, shared_dir
 
+#: Hosts and path beginnings that the crawl leaves out or lets through.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests of the ids and of the decoded bytes.
+def multilingual_ranks() -> str:
+    """Path of the multilingual rank file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
-    ``ranks_file`` defaults to the multilingual ranks in ``TOKENIZER_DIR``.
-    """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(_read(spark, data_dir, "documents"), "text", {"doc_id": F.col("doc_id")}, ranks_file)
+
+def encoded_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded bytes."""
+    docs = _read(spark, data_dir, "documents")
+    encoded = encode_texts(docs, "text", {"doc_id": F.col("doc_id")}, ranks_file or multilingual_ranks())
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
@@ -114,3 +120,18 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (probability >= 0.5)).alias("kept"), probability.alias("quality"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the declared language of those outside the held-out quarter."""
+    docs = _read(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(~in_fold("doc_id", 4, 2)), "text", "lang", "doc_id")
+    keep = {"doc_id": F.col("doc_id"), "held_out": in_fold("doc_id", 4, 2)}
+    return language_id.identify(docs, "text", keep, model).withColumnRenamed("language", "lang_pred")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be crawled, by ``URL_RULES`` and by the pages it redirects to or names as canonical."""
+    pages = _read(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "rule string, action string")
+    return judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)

@@ -12,11 +12,12 @@ import hashlib
 import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlens.llm.texts import map_texts
+from stormlens.llm.texts import map_texts, whole_row
 
 
 @dataclass(frozen=True)
@@ -110,3 +111,28 @@ def scan_versions(versions: DataFrame, path: str, text: str, ledger: str, rules:
     return versions.select(F.col(path), blob.alias("blob")).join(findings, "blob", "left").select(
         path, "blob", F.coalesce("spans", nothing).alias("spans")
     )
+
+
+def mask_secrets(docs: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` with every character of a secret in their text replaced by ``*``.
+
+    Texts keep their length; NULL stays NULL.
+    """
+
+    @F.pandas_udf("string")
+    def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        masked = []
+        for t, found in zip(texts, spans):
+            parts, at = [], 0
+            for s in found if t is not None else ():
+                if s["end"] > at:
+                    start = max(s["start"], at)
+                    parts += [t[at:start], "*" * (s["end"] - start)]
+                    at = s["end"]
+            masked.append(t if not parts else "".join([*parts, t[at:]]))
+        return pd.Series(masked, dtype=object)
+
+    rows = docs.select(whole_row(docs).alias("document"), F.col(text).cast("string").alias("content"))
+    found = scan_versions(rows, "document", "content", ledger, rules)
+    clean = mask(F.col("document")[text], F.col("spans"))
+    return found.select(F.col("document").withField(text, clean).alias("document")).select("document.*")

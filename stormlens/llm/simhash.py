@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlens.llm.components import connected_components
-from stormlens.llm.texts import LOWER, map_texts
+from stormlens.llm.texts import LOWER, map_texts, whole_row
 from stormlens.workspace import shared_dir
 
 HASH_SEED = 42
@@ -152,3 +152,15 @@ def near_duplicates(
     named = rooted.groupBy("root").agg(F.min("first").alias("component"))
     groups = rooted.join(named, "root").select("fingerprint", "component")
     return marked.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
+
+
+def keep_first(docs: DataFrame, key: str, text: str, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest key.
+
+    Of rows that repeat a key and its text, one stays. A NULL key is the smallest.
+    """
+    own = F.struct(F.col(key).alias("key"), F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256).alias("content"))
+    groups = near_duplicates(docs.select(own.alias("row"), F.col(text).alias("content")), "row", "content", shingle, distance)
+    first = groups.where(F.col("row") == F.col("component")).select("row").distinct()
+    rows = docs.select(own.alias("row"), whole_row(docs).alias("document"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

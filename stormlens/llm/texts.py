@@ -71,3 +71,8 @@ def in_fold(key: Column | str, folds: int, fold: int) -> Column:
     """Whether a row's key, written as text, falls into ``fold`` of ``folds`` by CRC-32; a NULL key counts as empty text."""
     column = F.col(key) if isinstance(key, str) else key
     return F.crc32(F.coalesce(column.cast("string"), F.lit(""))) % folds == fold
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one, so that no name can clash with those an operator adds."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns))
