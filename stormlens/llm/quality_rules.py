@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.llm.texts import whole_row
-from stormlens.workspace import shared_dir
+from stormlens.workspace import new_version, shared_dir
 
 KEEP, REJECT, ABSTAIN = 1, -1, 0
 REPEAT_WINDOW = 8
@@ -151,6 +151,8 @@ def base_failed() -> Column:
 
 def keep_good(docs: DataFrame, text: str) -> DataFrame:
     """The rows of ``docs`` whose whole text the rules together find good, with all their columns."""
-    good = fit(measure(docs, text, {})).probability() >= 0.5
-    judged = measure(docs, text, {"document": whole_row(docs)})
-    return judged.where(~base_failed() & good).select("document.*")
+    table = new_version(docs.sparkSession, "measured_texts")
+    measure(docs, text, {"document": whole_row(docs)}).write.parquet(table)  # measured once, for the votes and the verdict
+    measured = docs.sparkSession.read.parquet(table)
+    good = fit(measured).probability() >= 0.5
+    return measured.where(~base_failed() & good).select("document.*")
