@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.llm import language_id, pu_quality, quality_rules, toxicity
+from stormlens.llm import language_id, ngram_lm, pu_quality, quality_rules, toxicity
 from stormlens.llm.byte_bpe import encode_texts
 from stormlens.llm.decontaminate import benchmark_passages
 from stormlens.llm.secrets import scan_versions
@@ -135,3 +135,11 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _read(spark, data_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "rule string, action string")
     return judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of those outside the held-out seventh."""
+    docs = _read(spark, data_dir, "documents")
+    model = ngram_lm.fit(docs.where(~in_fold("doc_id", 7, 2)), "text")
+    keep = {"doc_id": F.col("doc_id"), "held_out": in_fold("doc_id", 7, 2)}
+    return ngram_lm.score(docs, "text", keep, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
