@@ -359,7 +359,7 @@ def stored_sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the streaming plans. A checkpoint only resumes the plan that
 # wrote it, so a change to a stream's plan bumps this and starts new state.
-STREAM_PLAN_VERSION = 3
+STREAM_PLAN_VERSION = 4
 
 
 def _stream_state(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
@@ -368,10 +368,17 @@ def _stream_state(spark: SparkSession, name: str, data_dir: str, table: str) ->
     return f"{job_dir(spark, name)}/{key}"
 
 
+def stream_source(data_dir: str, table: str) -> str:
+    """Where a stream finds the table's files, whether the table is one file or a folder of part files.
+
+    A streaming source must be a folder or a pattern; this pattern matches the table's name only.
+    """
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def _stream(view, name: str, table: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        pattern = f"{table}.parquet"
-        return view(spark, data_dir, _stream_state(spark, name, data_dir, table), file_pattern=pattern)
+        return view(spark, stream_source(data_dir, table), _stream_state(spark, name, data_dir, table))
 
     run.__name__ = name
     run.__doc__ = view.__doc__

@@ -10,8 +10,8 @@ leaves only Spark's uncommitted temporary files, which readers skip.
 
 So that reading the current result does not slow down as batches pile up,
 the log is compacted: once enough batches follow the newest snapshot, the
-current result is written as a new snapshot, and later reads take that
-snapshot plus the batches after it (partition pruning skips the rest).
+current result is written as a new snapshot, and later reads take the newest
+finished snapshot plus the batches after it, without opening older folders.
 Nothing is deleted; old batch folders can be expired by retention policy.
 """
 
@@ -40,12 +40,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _child_numbers(spark: SparkSession, path: str, prefix: str, complete_only: bool) -> list[int]:
-    """Numbers encoded in the names of ``path``'s child folders: ``<prefix><digits>[-suffix]``."""
+def _complete_folders(spark: SparkSession, path: str, prefix: str = "") -> list[tuple[int, str]]:
+    """Finished child folders of ``path`` with the number in their name, ``<prefix><digits>[-suffix]``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    numbers = []
+    found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(prefix)):
@@ -53,10 +53,9 @@ def _child_numbers(spark: SparkSession, path: str, prefix: str, complete_only: b
         digits = name[len(prefix):].split("-", 1)[0]
         if not digits.isdigit():
             continue
-        if complete_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        numbers.append(int(digits))
-    return numbers
+        if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append((int(digits), status.getPath().toString()))
+    return found
 
 
 class UpdateLog:
@@ -85,33 +84,31 @@ class UpdateLog:
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every row each micro-batch emitted, with its ``batch`` id (repeats of replayed batches removed)."""
         with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        if not _child_numbers(spark, self.root, "", True):
+        folders = [path for _, path in _complete_folders(spark, self.root)]
+        if not folders:
             return spark.createDataFrame([], with_batch)
-        return spark.read.schema(with_batch).parquet(f"{self.root}/*").distinct()
+        return spark.read.schema(with_batch).parquet(*folders).distinct()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row per key, from the newest snapshot and the batches after it."""
         with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        snapshot = max(_child_numbers(spark, self.snapshots, SNAPSHOT_PREFIX, True), default=-1)
+        snapshot, snapshot_path = max(_complete_folders(spark, self.snapshots, SNAPSHOT_PREFIX), default=(-1, None))
         parts = []
         if snapshot >= 0:
             parts.append(
-                spark.read.schema(self.schema).parquet(f"{self.snapshots}/{SNAPSHOT_PREFIX}{snapshot}")
+                spark.read.schema(self.schema).parquet(snapshot_path)
                 .withColumn(BATCH, F.lit(snapshot).cast("long"))
             )
-        batches = [b for b in _child_numbers(spark, self.root, "", True) if b > snapshot]
+        batches = [(number, path) for number, path in _complete_folders(spark, self.root) if number > snapshot]
         if batches:
-            parts.append(
-                spark.read.schema(with_batch).parquet(f"{self.root}/*").where(F.col(BATCH) > F.lit(snapshot))
-            )
+            parts.append(spark.read.schema(with_batch).parquet(*(path for _, path in batches)))
         if not parts:
             return spark.createDataFrame([], self.schema)
         log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         current = self._latest(log)
         if len(batches) >= self.compact_every:
-            path = f"{self.snapshots}/{SNAPSHOT_PREFIX}{max(batches)}"
-            if not _exists(spark, path):
-                current.write.mode("errorifexists").parquet(path)
+            path = f"{self.snapshots}/{SNAPSHOT_PREFIX}{max(batches)[0]}-{uuid.uuid4().hex}"
+            current.write.mode("errorifexists").parquet(path)
             return spark.read.schema(self.schema).parquet(path)
         return current
 

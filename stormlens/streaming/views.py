@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stormlens.functions import hour_of, known, not_in_labels, whole_seconds_between
 from stormlens.operators import bucket_totals, stack_metrics
@@ -114,59 +113,41 @@ def stream_hourly_tweet_counts(
 ) -> DataFrame:
     """Rows and distinct tweets per UTC hour of posting, late arrivals included.
 
-    Two update-mode queries share the source: one counts rows per hour, the
-    other counts first deliveries per hour (a tweet's copies share its
-    posting hour). Hours already emitted are updated when late rows come.
+    One query keeps a count per hour and tweet, so rows and tweets always
+    come from the same files. Hours already emitted are updated when late
+    rows come.
     """
     tweets = _source(spark, source_dir, GEO_TWEETS_SCHEMA, file_pattern, max_files_per_trigger)
-    hourly = tweets.withColumn("hour", hour_of("posted_at"))
-    rows = _updates(
-        hourly.groupBy("hour").agg(F.count(F.lit(1)).alias("rows")), state_dir, "hourly_rows", ["hour"]
-    ).current(spark)
-    firsts = _updates(
-        hourly.dropDuplicates(["tweet_id"]).groupBy("hour").agg(F.count(F.lit(1)).alias("tweets")),
-        state_dir,
-        "hourly_tweets",
-        ["hour"],
-    ).current(spark)
-    return rows.join(firsts, "hour", "left").select(
-        "hour", "rows", F.coalesce(F.col("tweets"), F.lit(0)).cast("long").alias("tweets")
-    )
+    copies = tweets.groupBy(hour_of("posted_at").alias("hour"), "tweet_id").agg(F.count(F.lit(1)).alias("rows"))
+    return _per_hour(_updates(copies, state_dir, "hourly_copies", ["hour", "tweet_id"]).current(spark))
+
+
+def _per_hour(copies: DataFrame) -> DataFrame:
+    """Rows and distinct tweets per hour from counts per (hour, tweet_id)."""
+    return copies.groupBy("hour").agg(F.sum("rows").alias("rows"), F.count_distinct("tweet_id").alias("tweets"))
 
 
 def stream_hourly_tweet_counts_watermarked(
     spark: SparkSession, source_dir: str, state_dir: str,
     file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
-    lateness: str = "2 hours",
+    allowance_hours: int = 2,
 ) -> DataFrame:
-    """Hourly tweet rows and distinct tweets, each hour closed once the watermark passes it.
+    """Hourly tweet rows and distinct tweets, each hour closed ``allowance_hours`` after its end.
 
-    Rows posted earlier than the watermark (latest posting time seen minus
-    ``lateness``) are dropped, and each hour is written once, when closed,
-    so state stays bounded. Distinct tweets come from a second query that
-    drops re-deliveries within the watermark before counting.
+    A row counts only if it was received before its hour closed, however the
+    deliveries are cut into batches. The watermark waits an hour longer than
+    that, so it never drops a row that counts; it writes each hour once and
+    keeps the state bounded. Hours that the watermark has not passed are not
+    in the result yet.
     """
     tweets = _source(spark, source_dir, GEO_TWEETS_SCHEMA, file_pattern, max_files_per_trigger)
-    timed = tweets.withWatermark("posted_at", lateness)
-    hour = F.window("posted_at", "1 hour")
-    first_copies = timed.dropDuplicatesWithinWatermark(["tweet_id"])
-    outputs = {
-        "rows": timed.groupBy(hour).agg(F.count(F.lit(1)).alias("rows")),
-        "tweets": first_copies.groupBy(hour).agg(F.count(F.lit(1)).alias("tweets")),
-    }
-    closed = []
-    for name, counts in outputs.items():
-        path = f"{state_dir}/output/hourly_watermarked_{name}"
-        _run_to_end(counts.select(F.col("window.start").alias("hour"), name), state_dir, f"hourly_watermarked_{name}",
-                    "append", path=path)
-        closed.append(read_appended(spark, path, T.StructType([
-            T.StructField("hour", T.TimestampType()), T.StructField(name, T.LongType()),
-        ])))
-    return closed[0].join(closed[1], "hour", "full").select(
-        "hour",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("tweets"), F.lit(0)).cast("long").alias("tweets"),
-    )
+    closes = hour_of("posted_at") + F.expr(f"INTERVAL {int(allowance_hours) + 1} HOURS")
+    timely = tweets.where(F.col("received_at") < closes).withWatermark("posted_at", f"{int(allowance_hours) + 1} hours")
+    copies = timely.groupBy(F.window("posted_at", "1 hour"), "tweet_id").agg(F.count(F.lit(1)).alias("rows"))
+    closed = copies.select(F.col("window.start").alias("hour"), "tweet_id", "rows")
+    path = f"{state_dir}/output/hourly_closed"
+    _run_to_end(closed, state_dir, "hourly_closed", "append", path=path)
+    return _per_hour(read_appended(spark, path, closed.schema))
 
 
 def stream_late_tweets(

@@ -122,3 +122,60 @@ def test_update_log_compacts_without_changing_results(spark, dirs):
     assert again == sorted([("a", 5), ("b", 7), (None, 1)], key=repr)
     emitted = sorted(map(tuple, log.changes(spark).collect()), key=repr)
     assert emitted == sorted([("a", 1, 0), (None, 1, 0), ("a", 2, 1), ("b", 1, 2), ("a", 5, 3), ("b", 7, 4)], key=repr)
+
+
+STREAMS = {
+    "stream_advice_counts": "advice_reports", "stream_casualty_totals": "damage_reports",
+    "stream_sighting_places": "advice_reports", "stream_top_category_by_state": "damage_reports",
+    "stream_hourly_tweet_counts": "geo_tweets", "stream_hourly_tweet_counts_watermarked": "geo_tweets",
+    "stream_late_tweets": "geo_tweets", "stream_dedupe_geo_tweets": "geo_tweets",
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_of_part_files_streams_like_one_file(spark, odd, dirs, name):
+    from stormlens import jobs
+
+    parts, _ = dirs
+    table = STREAMS[name]
+    os.makedirs(f"{parts}/{table}.parquet")
+    deliver(f"{odd}/{table}.parquet", f"{parts}/{table}.parquet", range(3), 3)
+    whole, cut = (getattr(jobs, name)(spark, d) for d in (odd, parts))
+    if name == "stream_dedupe_geo_tweets":  # copies of a tweet are the same row
+        whole, cut = whole.select("tweet_id"), cut.select("tweet_id")
+    rows = as_multiset(whole.collect())
+    assert rows and rows == as_multiset(cut.collect())
+
+
+def test_an_interrupted_snapshot_is_not_read(spark, dirs):
+    from pyspark.sql import types as T
+
+    from stormlens.streaming.sinks import UpdateLog
+
+    _, state = dirs
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = UpdateLog(f"{state}/log", ["k"], schema, compact_every=2)
+    for batch_id, row in enumerate([("a", 1), ("b", 2)]):
+        log.write_batch(spark.createDataFrame([row], schema), batch_id)
+    os.makedirs(f"{state}/log.snapshots/upto=1")
+    os.makedirs(f"{state}/log.snapshots/upto=1-left")
+    for _ in range(2):
+        assert sorted(map(tuple, log.current(spark).collect())) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("parts", [1, 2, 4])
+def test_closed_hours_do_not_depend_on_how_rows_are_delivered(spark, dirs, parts):
+    import datetime as dt
+
+    landing, state = dirs
+    at = lambda h, m=0: dt.datetime(2024, 10, 20, h, m, tzinfo=dt.timezone.utc)
+    # (tweet, posted, received), made up: tweet 3 comes just in time, 4 too late, 1 twice.
+    rows = [(1, at(1), at(1, 1)), (1, at(1), at(1, 2)), (2, at(1, 59), at(2)), (3, at(1, 30), at(3, 59)),
+            (4, at(1, 30), at(4)), (5, at(4, 30), at(4, 31)), (6, at(8), at(8)), (7, at(8, 5), at(8, 5))]
+    schema = "tweet_id long, posted_at timestamp, received_at timestamp"
+    for i in range(parts):
+        part = rows[i * len(rows) // parts : (i + 1) * len(rows) // parts]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        got = S.stream_hourly_tweet_counts_watermarked(spark, landing, state)
+    hour = lambda r: r["hour"].astimezone(dt.timezone.utc).hour
+    assert sorted((hour(r), r["rows"], r["tweets"]) for r in got.collect()) == [(1, 4, 3), (4, 1, 1)]
