@@ -311,7 +311,7 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def color_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location group's display colour."""
-    return E.color_clusters(spark, E.fit_sub_events(_tweets(spark, data_dir)).groups)
+    return E.color_clusters(_tweets(spark, data_dir))
 
 
 def sub_events(spark: SparkSession, data_dir: str) -> DataFrame:
