@@ -32,8 +32,11 @@ def known(c: Column | str, exact: bool = False) -> Column:
 
 
 def in_labels(c: Column | str, labels: Iterable[str]) -> Column:
-    """Exact, case-sensitive membership; NULL never matches."""
-    return F.coalesce(_col(c).isin(list(labels)), F.lit(False))
+    """Exact, case-sensitive membership, for use as a condition; NULL never matches.
+
+    A plain ``IN``, so that a filter reaches the Parquet scan.
+    """
+    return _col(c).isin(list(labels))
 
 
 def not_in_labels(c: Column | str, labels: Iterable[str]) -> Column:

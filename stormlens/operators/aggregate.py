@@ -33,13 +33,13 @@ def keyword_counts(
 ) -> DataFrame:
     """Distinct ``ident`` among rows whose ``text`` contains each word.
 
-    One column per word; zero when nothing matches. All words are counted
-    in a single aggregation over one scan.
+    One column per word; zero when nothing matches. Rows are first reduced
+    to one per ``ident`` with a flag per word, so none is copied per word.
     """
-    counts = [
-        F.count_distinct(F.when(F.col(text).contains(w), F.col(ident))).alias(w) for w in words
-    ]
-    return df.groupBy(*keys).agg(*counts)
+    flags = [F.max(F.col(text).contains(w)).alias(f"_has{i}") for i, w in enumerate(words)]
+    per_ident = df.groupBy(*keys, ident).agg(*flags)
+    counts = [F.count(F.when(F.col(f"_has{i}"), F.col(ident))).alias(w) for i, w in enumerate(words)]
+    return per_ident.groupBy(*keys).agg(*counts)
 
 
 def keyword_counts_by(

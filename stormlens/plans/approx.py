@@ -2,22 +2,22 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
 DataSketches), quantiles use Spark's Greenwald-Khanna summaries
-(``percentile_approx``), and heavy hitters use mergeable Misra-Gries
-summaries built per partition, so no step holds more than a bounded summary
+(``percentile_approx``), and heavy hitters use a frequent-items sketch
+(``approx_top_k``), so no step holds more than a bounded summary
 per task. The HLL sketches are one binary buffer each, which keeps the
 aggregation compact, and they stay close to exact at small cardinalities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.functions import grid_cell, in_labels, known
-from stormlens.operators import spread_narrow, stack_metrics
+from stormlens.operators import stack_metrics
 from stormlens.plans.damage import people_count
 from stormlens.schema import ASSET_WORDS, DAMAGE_LABELS, STRUCTURAL
 
@@ -64,58 +64,23 @@ def approx_grid_distinct_users(tweets: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of the ``key`` column.
-
-    Counters are merged batch by batch; whenever more than ``capacity``
-    remain, the (capacity + 1)-th largest count is subtracted from all and
-    non-positive ones are dropped. Each counter then underestimates its
-    key's count by at most (rows seen) / (capacity + 1). One extra row
-    carries the partition's total row count under a NULL key.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            seen = batch["key"].dropna().value_counts()
-            counts = counts.add(seen, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({
-            "key": [*counts.index.astype(str), None],
-            "count": [*counts.to_numpy(dtype="int64"), 0],
-            "rows": [0] * len(counts) + [total],
-        })
-
-    return summarize
-
-
 def approx_place_heavy_hitters(
     damage: DataFrame, support: float = 0.01, error: float = 0.0005
 ) -> DataFrame:
     """Known places holding at least ``support`` of all damage rows, in one pass.
 
-    Each partition keeps a Misra-Gries summary of at most 1 / ``error``
-    counters; summaries are checkpointed to the shared checkpoint folder and
-    merged by key. Every estimated share is at most
-    the true share and at least the true share minus ``error``. Places
-    whose estimate reaches ``support - error`` are returned, which includes
-    every place at or above ``support`` and none below
-    ``support - 2 * error``.
+    A frequent-items sketch of bounded size, merged across partitions,
+    overestimates a share by at most ``error``. So every place at or above
+    ``support`` is returned, and none below ``support - error``.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    capacity = int(1 / error)
-    keys = spread_narrow(damage.select(F.when(known("place"), F.col("place")).alias("key")))
-    # The summaries are the only pass over the reports; checkpointing them
-    # (at most capacity + 1 rows per partition) lets the total and the
-    # per-place estimates both read them without scanning the data again.
-    summaries = keys.mapInPandas(_misra_gries(capacity), "key string, count long, rows long").checkpoint(eager=True)
-    total = summaries.agg(F.sum("rows")).scalar()
-    estimates = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("est"))
-    share = F.col("est") / total
-    return estimates.where(share >= F.lit(support - error)).select(
-        F.col("key").alias("place"), share.alias("share")
+    tracked = math.ceil(5 / error)
+    place = F.when(known("place"), F.col("place"))
+    sketched = damage.select(place.alias("place")).agg(
+        F.expr(f"approx_top_k(place, {math.ceil(2 / support)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    shares = sketched.select(F.explode("top").alias("top"), "n").select(
+        F.col("top.item").alias("place"), (F.col("top.count") / F.col("n")).alias("share")
     )
+    return shares.where(F.col("place").isNotNull() & (F.col("share") >= support))

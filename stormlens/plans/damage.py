@@ -8,6 +8,8 @@ casualty count as raw text in ``people``) or the typed table
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,6 @@ from stormlens.operators import (
     stack_metrics,
     top_key,
     top_per_group,
-    with_share,
 )
 from stormlens.schema import (
     ASSET_WORDS,
@@ -148,7 +149,10 @@ def asset_mentions(damage: DataFrame, words: Sequence[str] = ASSET_WORDS) -> Dat
 
 def asset_mention_shares(damage: DataFrame, words: Sequence[str] = ASSET_WORDS) -> DataFrame:
     """:func:`asset_mentions` with each count's share of the counts' sum."""
-    return with_share(asset_mentions(damage, words), "count")
+    wide = keyword_counts(_structural_known_asset(damage), "asset", "unit_id", words)
+    total = reduce(add, (F.col(f"`{w}`") for w in words))
+    stacked = stack_metrics(wide.withColumn("total", total), list(words), ids=["total"])
+    return stacked.select("category", "count", F.try_divide(F.col("count").cast("double"), F.col("total")).alias("share"))
 
 
 def keyword_mentions_by_state(damage: DataFrame, words: Sequence[str] = ASSET_WORDS) -> DataFrame:

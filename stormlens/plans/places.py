@@ -77,16 +77,12 @@ def fill_missing_coordinates(damage: DataFrame, tweets: DataFrame) -> DataFrame:
     join, and leaves the tweet side deduplicated to one point per tweet.
     """
     has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    out = ["unit_id", "tweet_id", "latitude", "longitude", "source"]
-    kept = damage.where(has_point).select(
-        "unit_id", "tweet_id", "latitude", "longitude", F.lit("report").alias("source")
-    )
-    unmatched = damage.where(~has_point & F.col("tweet_id").isNull()).select(
+    as_reported = damage.where(has_point | F.col("tweet_id").isNull()).select(
         "unit_id",
         "tweet_id",
-        F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"),
-        F.lit(None).cast("string").alias("source"),
+        F.when(has_point, F.col("latitude")).alias("latitude"),
+        F.when(has_point, F.col("longitude")).alias("longitude"),
+        F.when(has_point, F.lit("report")).alias("source"),
     )
     # Copies of a tweet are identical, so per-column minima come from one
     # row; plain minima keep the aggregation hash-based.
@@ -107,7 +103,7 @@ def fill_missing_coordinates(damage: DataFrame, tweets: DataFrame) -> DataFrame:
             F.when(F.col("_lat").isNotNull(), F.lit("tweet")).alias("source"),
         )
     )
-    return kept.unionByName(looked_up).unionByName(unmatched).select(*out)
+    return as_reported.unionByName(looked_up)
 
 
 def report_tweet_coverage(advice: DataFrame, damage: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -184,15 +180,12 @@ def advice_counts_by_state(advice: DataFrame, damage: DataFrame) -> DataFrame:
 
     Advice reports carry no state; a known place inherits the state that
     damage reports give it most often (:func:`place_states`). Advice rows
-    at places without a state are left out. The place table has one row per
-    place, so the join cannot be skewed by a popular place, and Spark
-    broadcasts it when its measured size allows.
+    at places without a state are left out. Reports are counted per place and
+    label before the join, so a popular place is a few rows in it.
     """
-    states = place_states(damage)
+    counts = advice.where(known("place")).groupBy("place", F.col("advice_type").alias("category")).count()
     return (
-        advice.where(known("place"))
-        .select("place", F.col("advice_type").alias("category"))
-        .join(states, "place")
+        counts.join(place_states(damage), "place")
         .groupBy("state", "category")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
