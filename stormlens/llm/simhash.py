@@ -149,7 +149,8 @@ def near_duplicates(
     rooted = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("first").alias("component"))
+    # Written out, so that the join after it can split a large group over several tasks.
+    named = rooted.groupBy("root").agg(F.min("first").alias("component")).checkpoint()
     groups = rooted.join(named, "root").select("fingerprint", "component")
     return marked.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component")
 
