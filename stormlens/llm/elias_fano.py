@@ -80,13 +80,16 @@ class EliasFano:
         open_ = np.flatnonzero((values >= self.base) & (high < np.uint64(self.zeros[-1]))) if self.size else found[:0]
         high = high[open_].astype(np.int64)
         low = relative[open_] & ((np.uint64(1) << self.low_bits) - np.uint64(1))
-        bit = self._bucket(high)
-        at = bit - high
-        while len(open_):  # go on to the successor until it is no smaller
-            more = (self.high[np.minimum(bit >> 3, len(self.high) - 1)] >> (bit & 7).astype(np.uint8) & 1 > 0) & (at < self.size)
-            open_, low, bit, at = open_[more], low[more], bit[more], at[more]
-            here = self._low(at)
-            found[open_[here == low]] = at[here == low]
-            more = here < low
-            open_, low, bit, at = open_[more], low[more], bit[more] + 1, at[more] + 1
+        first, end = self._bucket(high) - high, self._bucket(high + 1) - high - 1
+        last = end.copy()
+        left = np.flatnonzero(first < last)
+        while len(left):  # halve what is left of each bucket until its successor is known
+            middle = (first[left] + last[left]) >> 1
+            less = self._low(middle) < low[left]
+            first[left[less]] = middle[less] + 1
+            last[left[~less]] = middle[~less]
+            left = left[first[left] < last[left]]
+        inside = np.flatnonzero(first < end)
+        inside = inside[self._low(first[inside]) == low[inside]]
+        found[open_[inside]] = first[inside]
         return found
