@@ -104,6 +104,8 @@ def fit_arrays(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Fit on feature rows. Half of each set scores the other half to estimate the prior."""
     if not len(good) or not len(unlabelled):
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
+    mixed = np.random.default_rng(0)
+    good, unlabelled = mixed.permutation(good), mixed.permutation(unlabelled)
     first = QualityModel(*_descend(good[::2], unlabelled[::2], None), 0.5)
     prior = estimate_prior(first.score(good[1::2]), first.score(unlabelled[1::2]))
     return QualityModel(*_descend(good, unlabelled, prior), prior)
