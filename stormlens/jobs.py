@@ -25,6 +25,7 @@ from stormlens.plans import sub_events as E
 from stormlens.plans import timeline as L
 from stormlens.sinks import latest_version, publish_records, read_published, write_records, write_table
 from stormlens.sources import read_reports, read_sub_events, read_table, table_path, typed_damage
+from stormlens.sources.tables import delivery
 from stormlens.streaming import views as S
 from stormlens.workspace import job_dir, new_version, version_name
 
@@ -41,6 +42,12 @@ def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geo_tweets")
 
 
+def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Reports as delivered, in CSV or Parquet, conformed by column name."""
+    path, fmt = delivery(spark, data_dir, f"{kind}_reports")
+    return read_reports(spark, path, kind, fmt=fmt)
+
+
 # Advice reports.
 
 def advice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +291,7 @@ def quarantine_unparsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the delivered damage reports by name, parse counts, write the typed table."""
     out = new_version(spark, "damage_typed")
-    delivered = read_reports(spark, table_path(data_dir, "damage_reports"), "damage", fmt="parquet")
+    delivered = _delivered(spark, data_dir, "damage")
     write_table(typed_damage(delivered), out)
     return spark.read.parquet(out)
 
@@ -292,7 +299,7 @@ def load_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_advice_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the delivered advice reports by name and write the typed table."""
     out = new_version(spark, "advice_typed")
-    write_table(read_reports(spark, table_path(data_dir, "advice_reports"), "advice", fmt="parquet"), out)
+    write_table(_delivered(spark, data_dir, "advice"), out)
     return spark.read.parquet(out)
 
 
@@ -453,8 +460,8 @@ def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root, name = job_dir(spark, DASHBOARD_JOB), version_name()
     typed, results = f"{root}/typed/{name}", f"{root}/results/{name}"
-    damage = typed_damage(read_reports(spark, table_path(data_dir, "damage_reports"), "damage", fmt="parquet"))
-    advice = read_reports(spark, table_path(data_dir, "advice_reports"), "advice", fmt="parquet")
+    damage = typed_damage(_delivered(spark, data_dir, "damage"))
+    advice = _delivered(spark, data_dir, "advice")
     write_table(damage, f"{typed}/damage_reports")
     write_table(advice, f"{typed}/advice_reports")
     frames = U.dashboard_frames(

@@ -65,6 +65,9 @@ def publish_records(frames: Mapping[str, DataFrame], version_dir: str) -> None:
     if stacked is None:
         raise ValueError("nothing to publish")
     stacked.write.mode("errorifexists").partitionBy("analysis").text(version_dir)
+    fs, folder = _fs(stacked.sparkSession, version_dir)
+    for name in frames:  # an analysis without rows has an empty folder
+        fs.mkdirs(folder.suffix(f"/analysis={name}"))
 
 
 def _fs(spark: SparkSession, path: str):

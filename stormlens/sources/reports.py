@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlens.functions.counts import parse_count
+from stormlens.functions.time import parse_time
 from stormlens.schema import (
     ADVICE_SCHEMA,
     ADVICE_SOURCE_NAMES,
@@ -57,11 +58,18 @@ def _typed(c: F.Column, source_type: T.DataType, target: T.DataType) -> F.Column
         return c
     if isinstance(target, T.StringType):
         return c.cast("string")
+    if isinstance(target, T.TimestampType) and isinstance(source_type, T.StringType):
+        return parse_time(c)
     return c.try_cast(target)
 
 
 def conform(df: DataFrame, schema: T.StructType, names: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Select and type the columns of ``schema`` from ``df`` by name.
+    """Select and type the columns of ``schema`` from ``df`` by name (see :func:`conform_columns`)."""
+    return df.select(*conform_columns(df, schema, names))
+
+
+def conform_columns(df: DataFrame, schema: T.StructType, names: Mapping[str, Sequence[str]]) -> list[F.Column]:
+    """The columns of ``schema`` as expressions over ``df``, found by name and typed.
 
     For each target column the first present source name in ``names`` is
     used, matched exactly or else ignoring case; absent columns become typed
@@ -81,7 +89,21 @@ def conform(df: DataFrame, schema: T.StructType, names: Mapping[str, Sequence[st
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
             cols.append(_typed(F.col(f"`{source}`"), present[source], field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def unread_values(spark: SparkSession, path: str, kind: str, fmt: str = "csv", multiline: bool = True) -> DataFrame:
+    """How many values of each typed column a delivery has that cannot be read and become NULL.
+
+    Returns one row per number or time column: ``column`` and ``count``.
+    """
+    schema, names = SCHEMAS[kind]
+    raw = _read_raw(spark, path, fmt, multiline)
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    both = raw.select(F.struct(*conform_columns(raw, texts, names)).alias("text"), F.struct(*conform_columns(raw, schema, names)).alias("typed"))
+    typed = [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    lost = (F.count(F.when(F.col(f"text.{n}").isNotNull() & F.col(f"typed.{n}").isNull(), 1)).alias(n) for n in typed)
+    return both.agg(*lost).unpivot([], typed, "column", "count")
 
 
 def read_reports(
@@ -89,6 +111,9 @@ def read_reports(
 ) -> DataFrame:
     """Read a delivery of ``kind`` ('damage' or 'advice') and conform it.
 
+    Times without a zone are UTC; :func:`unread_values` counts what cannot be
+    read.
+
     ``multiline`` lets quoted tweets span lines; it stops Spark from
     splitting a CSV file, so large deliveries should arrive as many files.
     """

@@ -12,6 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def delivery(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Path and format of a delivered table: ``<name>.csv`` where there is one, else ``<name>.parquet``."""
+    csv = f"{data_dir.rstrip('/')}/{name}.csv"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(csv)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return csv, "csv"
+    return table_path(data_dir, name), "parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 

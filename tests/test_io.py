@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from stormlens.jobs import refresh_dashboard_results
 from stormlens.plans.publish import dashboard_frames
 from stormlens.sinks import json_record, latest_version, publish_records, read_published, write_csv, write_records
@@ -119,3 +121,46 @@ def test_rerun_replaces_current_dashboard_results(spark, sf0001):
         return sorted((r["analysis"], json.dumps(json.loads(r["record"]), sort_keys=True)) for r in rows)
 
     assert key(first) == key(second) == key(current)
+
+
+def test_csv_and_parquet_deliveries_load_alike_in_any_time_zone(spark, sf0001):
+    from stormlens import jobs
+
+    folder = scratch("delivery-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for kind, load in (("damage", jobs.load_damage_reports), ("advice", jobs.load_advice_reports)):
+            table = spark.read.parquet(f"{sf0001}/{kind}_reports.parquet")
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            plain = table.withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") for c in ("posted_at", "judged_at")})
+            write_csv(plain, f"{folder}/{kind}_reports.csv")
+            spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+            from_csv, from_parquet = load(spark, folder), load(spark, sf0001)
+            assert from_csv.schema == from_parquet.schema
+            assert from_csv.exceptAll(from_parquet).count() == from_parquet.exceptAll(from_csv).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_times_and_unread_values(spark):
+    import datetime as dt
+
+    from stormlens.sources.reports import unread_values
+
+    path = os.path.join(scratch("times-"), "damage.csv")
+    times = ["10/29/2012 14:00:00", "10/29/2012 14:00", "2012-10-29 14:00:00", "2012-10-29T10:00:00-04:00", "2012-10-29T14:00:00Z", "soon", ""]
+    with open(path, "w") as f:
+        f.write("unit_id,posted_at\n" + "".join(f"{i},{t}\n" for i, t in enumerate(times)) + "x,\n")
+    got = {r.unit_id: r.posted_at for r in read_reports(spark, path, "damage").collect()}
+    at = dt.datetime(2012, 10, 29, 14)
+    assert got == {**dict.fromkeys(range(5), at), 5: None, 6: None, None: None}
+    lost = {r["column"]: r["count"] for r in unread_values(spark, path, "damage").collect()}
+    assert {c: n for c, n in lost.items() if n} == {"unit_id": 1, "posted_at": 1}
+
+
+def test_an_analysis_without_rows_gets_an_empty_folder(spark):
+    out = scratch("published-") + "/v1"
+    some = spark.createDataFrame([(1,)], "n int")
+    publish_records({"some": some, "none": some.limit(0)}, out)
+    assert os.path.isdir(f"{out}/analysis=none")
+    assert [tuple(r) for r in read_published(spark, out).collect()] == [("some", '{"n":1}')]
