@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlens.plans import advice as A
@@ -452,22 +453,22 @@ DASHBOARD_JOB = "dashboard"
 def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both report tables once, publish the fifteen analyses as JSON records.
 
-    The delivered tables are conformed and written as typed tables in the
-    shared folder (one read of each delivery; the written tables also cut
-    the lineage), then all analyses are written by one partitioned job into
-    a new version under ``dashboard/results``. A version becomes current
-    once committed; :func:`current_dashboard_results` reads the newest.
+    Each delivery is scanned once: the few columns that the analyses need are
+    kept in memory, or on disk where that is short, while one partitioned job
+    writes all analyses into a new version under ``dashboard/results``. What a
+    lost executor held is read again. A version becomes current once
+    committed; :func:`current_dashboard_results` reads the newest.
     """
-    root, name = job_dir(spark, DASHBOARD_JOB), version_name()
-    typed, results = f"{root}/typed/{name}", f"{root}/results/{name}"
-    damage = typed_damage(_delivered(spark, data_dir, "damage"))
-    advice = _delivered(spark, data_dir, "advice")
-    write_table(damage, f"{typed}/damage_reports")
-    write_table(advice, f"{typed}/advice_reports")
-    frames = U.dashboard_frames(
-        spark.read.parquet(f"{typed}/advice_reports"), spark.read.parquet(f"{typed}/damage_reports")
+    results = f"{job_dir(spark, DASHBOARD_JOB)}/results/{version_name()}"
+    advice, damage = (
+        table.persist(StorageLevel.MEMORY_AND_DISK)
+        for table in U.dashboard_inputs(_delivered(spark, data_dir, "advice"), typed_damage(_delivered(spark, data_dir, "damage")))
     )
-    publish_records(frames, results)
+    try:
+        publish_records(U.dashboard_frames(advice, damage), results)
+    finally:
+        advice.unpersist()
+        damage.unpersist()
     return read_published(spark, results)
 
 

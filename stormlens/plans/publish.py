@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stormlens.functions import mentions_any
 from stormlens.plans import advice as A
 from stormlens.plans import damage as D
+from stormlens.schema import TRANSPORT_WORDS
 
 # Dashboard analyses, by the table they read.
 ADVICE_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -31,6 +34,15 @@ DAMAGE_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def dashboard_inputs(advice: DataFrame, damage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns of both report tables that the analyses read; tweets only where they mention transport."""
+    tweet = F.when(mentions_any("tweet", TRANSPORT_WORDS), F.col("tweet")).alias("tweet")
+    return (
+        advice.select("advice_type", "place", "latitude", "longitude", tweet),
+        damage.select("unit_id", "damage_type", "people", "people_raw", "asset", "place", "latitude", "longitude", "state"),
+    )
+
+
 def dashboard_frames(advice: DataFrame, damage: DataFrame) -> dict[str, DataFrame]:
     """All fifteen analyses over the given (typed) report tables."""
     frames = {name: fn(advice) for name, fn in ADVICE_ANALYSES.items()}

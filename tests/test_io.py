@@ -95,11 +95,16 @@ def test_publish_matches_analyses_and_versions(spark, odd):
         assert [json.loads(x) for x in have] == [json.loads(x) for x in want], name
 
 
-def test_refresh_job_publishes_fifteen_analyses(spark, sf0001):
-    got = refresh_dashboard_results(spark, sf0001).collect()
-    names = {r["analysis"] for r in got}
-    assert {"advice_counts", "casualty_totals", "asset_mentions", "top_category_by_state"} <= names
-    assert all(isinstance(json.loads(r["record"]), dict) for r in got)
+def test_refresh_job_publishes_fifteen_analyses(spark, odd):
+    published = {}
+    for r in refresh_dashboard_results(spark, odd).collect():
+        published.setdefault(r["analysis"], []).append(json.loads(r["record"]))
+    frames = dashboard_frames(read_table(spark, odd, "advice_reports"), read_table(spark, odd, "damage_reports"))
+    assert len(frames) == 15
+    same = lambda records: sorted(json.dumps(r, sort_keys=True) for r in records)
+    for name, df in frames.items():
+        want = [json.loads(r[0]) for r in df.select(json_record(df)).collect()]
+        assert same(published.get(name, [])) == same(want), name
 
 
 def test_conform_matches_names_ignoring_case(spark):
