@@ -133,8 +133,8 @@ def fit(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 20,
     for _ in range(rounds):
         judged = patterns.select(*votes, "count", model.probability(votes).alias("good"))
         right = (F.sum(F.col("count") * F.when(v == KEEP, F.col("good")).when(v == REJECT, 1 - F.col("good")).otherwise(0)) for v in votes)
-        cast = (F.sum(F.col("count") * F.abs(v)) for v in votes)
-        sums = judged.agg(*right, *cast).first()
+        given = (F.sum(F.col("count") * F.abs(v)) for v in votes)
+        sums = judged.agg(*right, *given).first()
         after = tuple(
             min(max(((sums[i] or 0) + 8) / ((sums[i + len(rules)] or 0) + 10), 0.5), 0.99) for i in range(len(rules))
         )
