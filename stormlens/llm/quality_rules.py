@@ -26,8 +26,13 @@ from stormlens.workspace import new_version, shared_dir
 KEEP, REJECT, ABSTAIN = 1, -1, 0
 REPEAT_WINDOW = 8
 
+#: Lower-case letters, and letters and marks of scripts that have no case.
+PLAIN = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+#: Scripts written without spaces between words. Two of their letters count as a term, as a word does elsewhere.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+
 MEASURES = (
-    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_not_lower", "n_shouts",
+    "n_words", "n_terms", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_not_plain", "n_shouts",
 )
 
 
@@ -51,12 +56,12 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols", "n_words", bad=0.1),
+    Rule("symbols", "n_symbols", "n_terms", bad=0.1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", bad=0.3),
     Rule("repeated_words", "n_repeat_words", "n_words", bad=0.3),
-    Rule("shouts", "n_shouts", "n_words", bad=0.2),
-    Rule("long_words", "word_chars", "n_words", bad=20.0),
-    Rule("plain_letters", "n_not_lower", "word_chars", bad=0.5, good=0.1),
+    Rule("shouts", "n_shouts", "n_terms", bad=0.2),
+    Rule("long_words", "word_chars", "n_terms", bad=20.0),
+    Rule("plain_letters", "n_not_plain", "word_chars", bad=0.5, good=0.1),
 )
 
 
@@ -64,6 +69,7 @@ def measure(docs: DataFrame, text: str, keep: dict[str, Column]) -> DataFrame:
     """Return the ``keep`` columns and the ``MEASURES`` of every whole text.
 
     Words are runs of characters other than ASCII white space; NULL has none.
+    ``n_terms`` adds the words within runs of ``UNSPACED`` letters.
     ``n_repeat_words`` counts the words that lie in runs of ``REPEAT_WINDOW``
     words found at least twice in the text; ``n_dup_lines`` the lines with a
     word that equal an earlier one.
@@ -78,7 +84,8 @@ def measure(docs: DataFrame, text: str, keep: dict[str, Column]) -> DataFrame:
         *kept,
         F.filter(F.split(content, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
         F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        count("#*$%&|<>").alias("n_symbols"), count(r"\p{Ll}").alias("n_lower"), count("!").alias("n_shouts"),
+        count("#*$%&|<>").alias("n_symbols"), count(PLAIN).alias("n_plain"), count("!").alias("n_shouts"),
+        F.when(F.octet_length(content) > F.length(content), count(UNSPACED)).otherwise(0).alias("n_unspaced"),
     )
     kept = [F.col(f"keep{i}") for i in range(len(kept))]
     letters = F.length(F.array_join("words", ""))
@@ -86,7 +93,8 @@ def measure(docs: DataFrame, text: str, keep: dict[str, Column]) -> DataFrame:
     runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, REPEAT_WINDOW)))
     counted = split.select(
         *kept, "n_symbols", "n_shouts",
-        F.size("words").alias("n_words"), letters.alias("word_chars"), (letters - F.col("n_lower")).alias("n_not_lower"),
+        F.size("words").alias("n_words"), (F.size("words") + F.floor(F.col("n_unspaced") / 2)).alias("n_terms"),
+        letters.alias("word_chars"), (letters - F.col("n_plain")).alias("n_not_plain"),
         F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.when(last > 1, runs).alias("runs"),
     )
@@ -146,7 +154,7 @@ def fit(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 20,
 
 def base_failed() -> Column:
     """Whether a measured text is too short to use or mostly repeats itself."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (F.col("n_terms") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def keep_good(docs: DataFrame, text: str) -> DataFrame:

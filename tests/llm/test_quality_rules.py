@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -45,6 +46,16 @@ def test_good_texts_stay_and_columns_are_kept(spark):
     assert rules.keep_good(docs.limit(0), "text").count() == 0
 
 
+def test_clean_texts_in_scripts_without_case_or_spaces_stay(spark):
+    rng = random.Random(4)
+    letters = {"arabic": "ابتثجحدرسشعفقكلمنهوي", "hindi": "कि खा गु चे जो तं दी नि पा मे".split(), "korean": "가나다라마바사아자차"}
+    spaced = [" ".join("".join(rng.choices(x, k=4)) for _ in range(60)) + "." for x in letters.values() for _ in range(5)]
+    unspaced = {"chinese": "天地人大小山水火木金土日月年中国学生文字", "thai": "กขคงจชดตนบปมยรลวสหอา"}
+    solid = ["".join("".join(rng.choices(x, k=15)) + "。" for _ in range(12)) + " 5%!" for x in unspaced.values() for _ in range(5)]
+    docs = table(spark, [*spaced, *solid, *(PROSE.replace("runs", f"r{chr(97 + i)}ns") for i in range(20)), "天地人", *[PROSE.upper()] * 4])
+    assert sorted(r.doc_id for r in rules.keep_good(docs, "text").collect()) == list(range(45))
+
+
 def test_rules_that_agree_are_trusted_more(spark):
     measured = rules.measure(table(spark, [PROSE] * 50 + [PROSE.upper() + " !" * 60] * 10), "text", {})
     model = rules.fit(measured)
