@@ -30,6 +30,16 @@ class Rule:
     least: int = 1
 
 
+_GAP = rb"""(?:[\s>"']|\\[nrt])"""
+_LABEL = rb"(?:[A-Z]+ )*PRIVATE KEY-----"
+#: A key runs to its END line. Without one it runs over its headers and as far as base64 goes: long runs anywhere,
+#: and shorter ones that fill the line.
+_PRIVATE_KEY = (
+    rb"-----BEGIN " + _LABEL + rb"(?:(?:[^-]|-(?!----))*-----END " + _LABEL
+    + rb"|(?:" + _GAP + rb"+(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*"
+    + rb"(?:" + _GAP + rb"+(?:[A-Za-z0-9+/=]{16,}|[A-Za-z0-9+/=]+(?=\x20*(?:[\r\n\\\"']|\Z))))*)"
+)
+
 #: Patterns over UTF-8 bytes, in the order in which findings at the same place are listed.
 RULES = (
     Rule(
@@ -39,7 +49,7 @@ RULES = (
     ),
     Rule("access", rb"AKIA[A-Z0-9]+", least=20),
     Rule("hex", rb"[0-9a-f]{24,}"),
-    Rule("private_key", rb"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 

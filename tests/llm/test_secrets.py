@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import random
 import tempfile
 
 from stormlens.llm import secrets
@@ -51,3 +53,19 @@ def test_masking_keeps_length_and_columns(spark):
         1: "é " + "*" * 19 + "' and " + "*" * 20, 2: "é " + "*" * 19 + "' and " + "*" * 20, 5: "*" * 24 + " ok",
     }
     assert secrets.mask_secrets(docs.limit(0), "text", ledger).count() == 0
+
+
+def test_private_keys_are_masked_to_their_end(spark):
+    body = base64.b64encode(random.Random(5).randbytes(200)).decode()  # made up for the test
+    lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    keys = [
+        "\n".join([begin, *lines, end]), "\r\n".join([begin, *headers, *lines, end]), "\\n".join([begin, *lines, end]),
+        " ".join([begin, *lines, end]), "\n> ".join([begin, *lines, end]),
+        "\n".join([begin, *lines]), "\n".join([begin, *headers, *lines]), "\\n".join([begin, *lines]), begin,
+    ]
+    docs = spark.createDataFrame([(f"é {k}\nThen more text, {k}", i) for i, k in enumerate(keys)], "text string, n int")
+    masked = secrets.mask_secrets(docs, "text", tempfile.mkdtemp(prefix="ledger-") + "/new")
+    stars = ["*" * len(k) for k in keys]
+    assert {r.n: r.text for r in masked.collect()} == {i: f"é {s}\nThen more text, {s}" for i, s in enumerate(stars)}
