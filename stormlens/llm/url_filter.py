@@ -16,10 +16,17 @@ from stormlens.llm.components import connected_components
 ALLOW, BLOCK = "allow", "block"
 
 
+#: Scheme and host, path, and query of a URL.
+PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)(\?[^#]*)?"
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z as lower case; empty if there is none."""
-    host = F.regexp_extract(url, r"^[\s\S]*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(_lower(F.regexp_extract(url, r"^[\s\S]*?://([^/?#]*)", 1)), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
@@ -27,28 +34,55 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^[\s\S]*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _walk(path: Column) -> Column:
+    """The path that is left after taking the steps ``.`` and ``..`` of ``path``."""
+    taken = F.aggregate(
+        F.split(F.substr(path, F.lit(2)), "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.array_append(done, step)),
+    )
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(taken) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"^/(?:[\s\S]*/)?\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"), folder)).otherwise(path)
+
+
 def page_of(url: Column) -> Column:
-    """The URL without its fragment, which names a place in the page and not another page."""
-    return F.regexp_replace(url, r"#[\s\S]*$", "")
+    """The URL as all its spellings share it: scheme and host in lower case, no ``.`` or ``..`` steps.
+
+    The fragment is left out; it names a place in the page and not another page.
+    """
+    site, path, query = (F.regexp_extract(url, PARTS, i) for i in (1, 2, 3))
+    return F.concat(_lower(site), _walk(path), query)
+
+
+def resolve(base: Column, target: Column) -> Column:
+    """The URL that ``target`` means in a page at ``base``; NULL if it is empty or names no page (``mailto:``)."""
+    site, path, query = (F.regexp_extract(base, PARTS, i) for i in (1, 2, 3))
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^[\s\S]*/", 0))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, r"^[^:]*:", 0), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .when(target.startswith("#"), F.concat(site, path, query))
+        .otherwise(F.concat(site, folder, target))
+    )
 
 
 def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Canonical links and immediate redirects that pages declare, as ``a`` and ``b``.
 
     Reads ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``. A
-    target without a host belongs to the page's own.
+    relative target starts from the page's URL, or from its ``<base>`` if it has one.
     """
     tags = F.regexp_extract_all(F.col(html), F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))
     declared = F.filter(tags, lambda t: t.rlike(r"""(?i)\s(?:rel\s*=\s*["']?canonical\b|http-equiv\s*=\s*["']?refresh\b)"""))
-    found = pages.select(F.col(url).alias("url"), F.explode(declared).alias("tag"))
-    target = F.trim(F.regexp_extract("tag", r"""(?i)(?:\shref\s*=\s*|;\s*url\s*=\s*)["']?([^"'\s>]+)""", 1))
-    site = F.regexp_extract("url", r"^[\s\S]*?://[^/?#]*", 0)
-    full = (
-        F.when(target.startswith("//"), F.concat(F.regexp_extract("url", r"^[^:]*:", 0), target))
-        .when(target.startswith("/"), F.concat(site, target))
-        .when(target.contains("://"), target)
-    )
-    return found.select(page_of(F.col("url")).alias("a"), page_of(full).alias("b")).where("b IS NOT NULL")
+    base = F.regexp_extract(F.col(html), r"""(?i)<base\s(?:[^>]*\s)?href\s*=\s*["']?([^"'\s>]+)""", 1)
+    base = F.regexp_extract(F.col(html), r"""(?i)<base\s(?:[^>]*\s)?href\s*=\s*["']?([^"'\s>]+)""", 1)
+    found = pages.select(F.col(url).alias("a"), base.alias("base"), F.explode(declared).alias("tag"))
+    target = F.regexp_extract("tag", r"""(?i)(?:\shref\s*=\s*|;\s*url\s*=\s*)["']?\s*([^"'\s>]+)""", 1)
+    placed = found.select("a", target.alias("target"), F.coalesce(resolve(F.col("a"), F.col("base")), "a").alias("base"))
+    return placed.select("a", resolve(F.col("base"), F.col("target")).alias("b")).where("b IS NOT NULL")
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -78,7 +112,7 @@ def judge(pages: DataFrame, key: str, url: str, links: DataFrame, rules: DataFra
     (allow if one is allowed, block if one is blocked), else allow. NULL URLs
     have no aliases.
     """
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(links.select(page_of(F.col("a")).alias("a"), page_of(F.col("b")).alias("b")), "a", "b")
     members = groups.select(F.col("node").alias("url"), "component").union(
         groups.select("component", "component").distinct()
     )

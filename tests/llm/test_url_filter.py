@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from stormlens.llm.url_filter import judge, page_links
+from pyspark.sql import functions as F
+
+from stormlens.llm.url_filter import judge, page_links, page_of, resolve
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 PAGES = [
@@ -33,3 +35,26 @@ def test_verdicts(spark):
     assert judge(none, "page_id", "url", page_links(none, "url", "html"), rules).count() == 0
     free = judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules.limit(0))
     assert {r.verdict for r in free.collect()} == {"allow"}
+
+
+def test_relative_targets_start_from_the_page(spark):
+    want = {
+        "g": "http://a/b/c/g", "./g/": "http://a/b/c/g/", "/g": "http://a/g", "//G": "http://g", "?y": "http://a/b/c/d;p?y",
+        "g?y#s": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "..": "http://a/b/", "../g": "http://a/b/g",
+        "../..": "http://a/", "../../../g": "http://a/g", "g/../h": "http://a/b/c/h", "g..": "http://a/b/c/g..",
+        "HTTP://X.net/Y": "http://x.net/Y", "mailto:g@a": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in want], "target string")
+    got = rows.select("target", resolve(F.lit("http://A/b/c/d;p?q"), F.col("target")).alias("url")).withColumn("url", page_of(F.col("url")))
+    assert {r.target: r.url for r in got.collect()} == want
+
+
+def test_aliases_by_relative_links_and_other_spellings(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.com/x/1", '<link rel="canonical" href="../index.html">'), (2, "HTTP://A.com/index.html", '<link rel="canonical" href="//b.net/z">'),
+        (3, "http://c.com/p?id=1", '<meta http-equiv="refresh" content="0; url=?id=3">'), (4, "http://C.com/p?id=3", '<link rel="canonical" href="http://B.NET/z">'),
+        (5, "http://d.com/", '<base href="http://b.net/q/"><link rel="canonical" href="r">'), (6, "http://e.com", '<link rel="canonical" href="r">'),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame(RULES, "rule string, action string")
+    got = judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)
+    assert {r.page_id: r.verdict for r in got.collect()} == dict.fromkeys(range(1, 6), "block") | {6: "allow"}
