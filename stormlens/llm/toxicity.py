@@ -14,7 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from operator import add
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,22 @@ LOOKS_LIKE = {
 }
 SWAP_COST, STAY_COST, SHRINK_COST = 1.0, 5.0, 0.5
 
-#: A look-alike before a letter, a letter three times or more, or four single letters or more with one separator each.
+#: Letters tell little about where words end, so of spaced letters up to so many readings count whose cost is this close to the least.
+READINGS, CLOSE = 1, 3.0
+
+#: Latin letters as UTF-8 bytes, and the characters that may stand for one.
+_LETTERS, _SIGNS = rb"a-z\x80-\xbf\xc3-\xc9", rb"0-9@$!|+"
+_NOT_INSIDE = rb"(?<![a-z0-9])(?<![\xc3-\xc9][\x80-\xbf])"
+_ONE = rb"(?:[a-z%b]|[\xc3-\xc9][\x80-\xbf])(?![@$!|+]*[a-z0-9\xc3-\xc9])" % _SIGNS
+
+#: Four single characters or more with one separator each, or a word with letters and signs or a letter three times.
 SUSPICIOUS = re.compile(
-    rb"(?<![\w\x80-\xff])(?:[a-z0-9@$](?:[ .*_-](?=[a-z0-9@$!|+](?![a-z0-9\x80-\xff])))){3,}[a-z0-9@$](?![\w\x80-\xff])"
-    rb"|(?<![\w\x80-\xff@$!|+])(?=[a-z0-9@$!|+]*[a-z])[a-z0-9@$!|+]{0,30}?(?:[0-9@$!|+][a-z]|([a-z])\1\1)[a-z0-9@$!|+]{0,30}(?![\w\x80-\xff])"
+    _NOT_INSIDE + rb"(?=(?:[%b][ .*_-])*[a-z\xc3-\xc9])%b(?:[ .*_-]%b){3,}" % (_SIGNS, _ONE, _ONE)
+    + rb"|" + _NOT_INSIDE + rb"(?<![@$!|+])(?![\x80-\xbf])"
+    + rb"(?:(?=[%b]*[%b])(?=[%b]*[%b])|(?=[%b]*?([a-z])\1\1))[%b%b]+" % (_SIGNS, _LETTERS, _LETTERS, _SIGNS, _LETTERS, _LETTERS, _SIGNS)
 )
-_SEPARATORS = re.compile(rb"[ .*_-]")
-_RUN = re.compile(r"(.)\1*", re.S)
+_SEPARATORS = re.compile(r"[ .*_-]")
+_RUN = re.compile(r"[ .*_-]|(.)(?:[ .*_-]?\1)*", re.S)
 
 #: Character classes of the language model: a to z, bytes of non-ASCII characters by their last bits, 0 for all others.
 _CLASS = np.zeros(256, np.int64)
@@ -86,34 +95,56 @@ class Restorer:
         self.costs = costs.tolist()
         self.read = lru_cache(100_000)(self._read)
 
-    def _options(self, run: str) -> list[tuple[float, str]]:
-        """What a run of one repeated character may stand for, with its cost."""
-        letter, times = run[0], len(run)
+    def _options(self, run: str, last: bool) -> list[tuple[float, str]]:
+        """What a separator or a run of one repeated character may stand for, with its cost."""
+        if _SEPARATORS.match(run):
+            return [(0.0, "")]
+        letters = _SEPARATORS.sub("", run)[:3]  # longer runs mean no more than three
+        letter, times = letters[0], len(letters)
         found = [(SWAP_COST * times, s * times) for s in LOOKS_LIKE.get(letter, "")]
-        found.append((STAY_COST * times if found else 0.0, run))
+        found.append((STAY_COST * times if found else 0.0, letters))
         if times > 2:
             found += [(c / times * n + SHRINK_COST, s[:n]) for c, s in found[:] for n in (1, 2)]
+        if last and letter in "!|+":
+            found.append((0.0, ""))  # punctuation after the word
         return found
 
     def _read(self, word: bytes) -> bytes:
-        """The cheapest path through the lattice of ``word``, by Viterbi over the last two characters."""
-        paths = {(0, 0): (0.0, "")}
-        for run in _RUN.finditer(_SEPARATORS.sub(b"", word).decode("latin-1")):
-            ahead: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, so_far) in paths.items():
-                for price, letters in self._options(run.group()):
-                    x, y, total = a, b, cost + price
+        """The cheapest path through the lattice of ``word``, by Viterbi over the last two characters.
+
+        Spaced letters give all readings that are close to the cheapest, one after another.
+        """
+        most = READINGS if _SEPARATORS.search(text := word.decode("latin-1")) else 1
+        paths: dict[tuple[int, int], list[tuple[float, tuple]]] = {(0, 0): [(0.0, ())]}
+        for run in _RUN.finditer(text):
+            ahead: dict[tuple[int, int], list[tuple[float, tuple]]] = {}
+            options = self._options(run.group(), run.end() == len(text))
+            for (a, b), before in paths.items():
+                for price, letters in options:
+                    x, y, added = a, b, price
                     for letter in letters:
                         c = int(_CLASS[ord(letter)])
-                        x, y, total = y, c, total + self.costs[x][y][c]
-                    if (x, y) not in ahead or total < ahead[x, y][0]:
-                        ahead[x, y] = total, so_far + letters
-            paths = ahead
-        return min((cost + self.costs[a][b][0], s) for (a, b), (cost, s) in paths.items())[1].encode("latin-1")
+                        x, y, added = y, c, added + self.costs[x][y][c]
+                    ahead.setdefault((x, y), []).extend((cost + added, (so_far, letters)) for cost, so_far in before)
+            paths = {at: sorted(found, key=itemgetter(0))[:most] for at, found in ahead.items()}
+        ends = [(cost + self.costs[a][b][0], path) for (a, b), found in paths.items() for cost, path in found]
+        ends = sorted(ends, key=itemgetter(0))[:most]
+        return " ".join(self._spell(path) for cost, path in ends if cost <= ends[0][0] + CLOSE).encode("latin-1")
+
+    @staticmethod
+    def _spell(path: tuple) -> str:
+        """The letters along a path, which holds the way so far and its last letters."""
+        parts = []
+        while path:
+            path, letters = path
+            parts.append(letters)
+        return "".join(reversed(parts))
 
     def restore(self, text: bytes | None) -> bytes:
         """The text with A-Z as lower case and disguised words restored."""
-        return SUSPICIOUS.sub(lambda m: self.read(m.group()), (text or b"").translate(LOWER))
+        return SUSPICIOUS.sub(
+            lambda m: (self.read if m.end() - m.start() <= 64 else self._read)(m.group()), (text or b"").translate(LOWER)
+        )
 
 
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))

@@ -67,6 +67,19 @@ def test_disguised_insults_are_found(spark):
     assert toxicity.score(none, "text", key(), toxicity.fit(none, "doc_id", "text", labels, "toxic")).count() == 0
 
 
+def restored_words(spark, disguised: str) -> set[str]:
+    """Words that are read in ``disguised``, by the letters of a few sentences made up for the test."""
+    docs = spark.createDataFrame([("you are a stupid idiot and what an ass, so that is a stupid idea",)] * 20, "text string")
+    restorer = toxicity.Restorer(toxicity.letter_costs(toxicity.count_trigrams(docs, "text")))
+    return {w.decode() for w in toxicity.word_features(restorer.restore(disguised.encode()))}
+
+
+def test_every_mix_of_letters_and_signs_is_read(spark):
+    assert restored_words(spark, f"id107, a$$; st{'u' * 90}pid") == {"idiot", "ass", "stupid"}
+    assert "idiot" in restored_words(spark, "i d ! o t")
+    assert restored_words(spark, "an idea!") == {"an", "idea"}
+
+
 def test_languages_of_two_families(spark):
     rng = random.Random(3)
     names = sorted(SYLLABLES)
