@@ -34,7 +34,7 @@ LOOKS_LIKE = {
 SWAP_COST, STAY_COST, SHRINK_COST = 1.0, 5.0, 0.5
 
 #: Letters tell little about where words end, so of spaced letters up to so many readings count whose cost is this close to the least.
-READINGS, CLOSE = 1, 3.0
+READINGS, CLOSE = 8, 3.0
 
 #: Latin letters as UTF-8 bytes, and the characters that may stand for one.
 _LETTERS, _SIGNS = rb"a-z\x80-\xbf\xc3-\xc9", rb"0-9@$!|+"
@@ -98,13 +98,15 @@ class Restorer:
     def _options(self, run: str, last: bool) -> list[tuple[float, str]]:
         """What a separator or a run of one repeated character may stand for, with its cost."""
         if _SEPARATORS.match(run):
-            return [(0.0, "")]
+            return [(0.0, ""), (0.0, " ")]
         letters = _SEPARATORS.sub("", run)[:3]  # longer runs mean no more than three
         letter, times = letters[0], len(letters)
         found = [(SWAP_COST * times, s * times) for s in LOOKS_LIKE.get(letter, "")]
         found.append((STAY_COST * times if found else 0.0, letters))
         if times > 2:
             found += [(c / times * n + SHRINK_COST, s[:n]) for c, s in found[:] for n in (1, 2)]
+        if len(run) > 1 and _SEPARATORS.match(run[1]):
+            found += [(c, f"{s[:n]} {s[n:]}") for c, s in found[:] for n in range(1, len(s))]
         if last and letter in "!|+":
             found.append((0.0, ""))  # punctuation after the word
         return found

@@ -80,6 +80,11 @@ def test_every_mix_of_letters_and_signs_is_read(spark):
     assert restored_words(spark, "an idea!") == {"an", "idea"}
 
 
+def test_spaced_letters_may_be_several_words(spark):
+    assert {"a", "stupid", "idea"} <= restored_words(spark, "a s t u p i d idea")
+    assert {"you", "idiot"} <= restored_words(spark, "y o u i d i o t")
+
+
 def test_languages_of_two_families(spark):
     rng = random.Random(3)
     names = sorted(SYLLABLES)
