@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlens.llm import language_id, ngram_lm, pu_quality, quality_rules, toxicity
+from stormlens.llm import filter_audit, language_id, ngram_lm, prefix_trie, pu_quality, quality_rules, repeated_passages, toxicity
 from stormlens.llm.byte_bpe import encode_texts
 from stormlens.llm.decontaminate import benchmark_passages
 from stormlens.llm.secrets import scan_versions
@@ -143,3 +143,42 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngram_lm.fit(docs.where(~in_fold("doc_id", 7, 2)), "text")
     keep = {"doc_id": F.col("doc_id"), "held_out": in_fold("doc_id", 7, 2)}
     return ngram_lm.score(docs, "text", keep, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere (200 bytes or more in a row), and a digest of what is left."""
+    docs = _read(spark, data_dir, "documents")
+    cut = repeated_passages.cut_repeats(docs, "text", length=200).select(
+        "digest", "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    return docs.select("doc_id", repeated_passages.text_digest("text").alias("digest")).join(cut, "digest").drop("digest")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in each of their 120 orders, per source: short, repetitive, capitals, symbols, exact copies."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    tests = ["few_words", "repetitive", "capitals", "symbols"]
+    part = F.coalesce("source", F.lit(""))
+    failures = filter_audit.text_failures(docs, "text", {"doc_id": F.col("doc_id"), "part": part})
+    marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = failures.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
+    cells = filter_audit.mark_copies(marked, "doc_id", "digest", ["part", *tests, "good", "toxic"])
+    failed = dict(zip("ABCDE", map(F.col, [*tests, "copy"])))
+    return filter_audit.audit(cells, "part", failed, "n", "good", "toxic")
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """The trie of the conversations' beginnings, with a digest of the ids that end at each node.
+
+    ``conversations`` has ``conv_id`` and ``turns``. Nodes are named by the
+    smallest id that begins with them and their depth.
+    """
+    nodes = prefix_trie.prefix_trie(conversations, "conv_id", "turns")
+    ends = prefix_trie.ending_ids(conversations, "conv_id", "turns")
+    return nodes.join(ends, "node", "left").select(
+        F.col("first").alias("conv_id"), "depth", F.col("parent_first").alias("parent_conv_id"),
+        "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
