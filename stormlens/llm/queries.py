@@ -147,13 +147,12 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere (200 bytes or more in a row), and a digest of what is left."""
-    docs = _read(spark, data_dir, "documents")
-    cut = repeated_passages.cut_repeats(docs, "text", length=200).select(
-        "digest", "n_bytes",
+    cut = repeated_passages.cut_repeats(_read(spark, data_dir, "documents"), "doc_id", "text", length=200)
+    return cut.select(
+        "doc_id", "n_bytes",
         F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
-    return docs.select("doc_id", repeated_passages.text_digest("text").alias("digest")).join(cut, "digest").drop("digest")
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

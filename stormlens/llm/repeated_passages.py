@@ -12,8 +12,7 @@ that occur once. For the rest, such as the edges of copied passages, the bytes
 on both sides of the anchor are sorted (see ``suffix_sort``). How far
 neighbours in these two orders agree tells which windows are equal.
 
-Exact copies of a text are put together first, and equal runs are combined
-before every shuffle. An anchor with very many different surroundings is
+Equal runs are combined before every shuffle. An anchor with very many different surroundings is
 compared window by window instead, spread over the cluster.
 """
 
@@ -25,16 +24,17 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from stormlens.llm.suffix_sort import sort_strings
 from stormlens.llm.texts import slices
 from stormlens.workspace import new_version, shared_dir
 
-#: Bytes of a very long text that are hashed at once; texts are cut into overlapping segments of this size.
-SEGMENT_BYTES = 4 << 20
+#: Bytes that are hashed at once; longer texts are cut into overlapping segments of this size.
+SEGMENT_BYTES = 1 << 20
 #: Different surroundings of one anchor that are sorted in one task; more are compared window by window.
 CROWD = 1000
 #: Surroundings that are sorted together.
@@ -44,15 +44,15 @@ _PLACE_BITS = 24
 _BASE, _BASE_INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
 _LONG = pa.int64()
-_RUNS = pa.schema([(n, _LONG) for n in ("id", "copies", "first", "windows", "at", "anchor", "content")])
-_PIECES = pa.schema([("id", _LONG), ("anchor", _LONG), ("copies", _LONG), ("crowded", pa.bool_()), ("at", _LONG), ("before", pa.binary()), ("after", pa.binary())])
+_RUNS = pa.schema([("id", pa.binary()), *((n, _LONG) for n in ("copies", "first", "windows", "at", "anchor", "content"))])
+_PIECES = pa.schema([("id", pa.binary()), *((n, _LONG) for n in ("anchor", "copies", "at")), ("before", pa.binary()), ("after", pa.binary())])
 _SPANS = pa.list_(pa.struct([("start", _LONG), ("end", _LONG)]))
-_CUT = pa.schema([("digest", pa.binary()), ("n_bytes", _LONG), ("spans", _SPANS), ("kept", pa.binary())])
+_CUT = pa.schema([("n_bytes", _LONG), ("spans", _SPANS), ("kept", pa.binary())])
 
 
 def anchor_length(length: int) -> int:
     """Bytes of the anchors of windows of ``length`` bytes."""
-    return max(length // 3, 1)
+    return max(length // 5, 1)
 
 
 @cache
@@ -116,42 +116,51 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     A run that a task meets more than once is returned once, with ``copies``.
     """
 
-    def gather(ids: list, copies: list, values: list[bytes]) -> pa.RecordBatch:
-        step = SEGMENT_BYTES - length + 1
-        cut = [(i, o, t[o : o + SEGMENT_BYTES]) for i, t in enumerate(values) for o in range(0, max(len(t) - length + 1, 0), step)]
-        if not cut:
-            return pa.RecordBatch.from_pylist([], _RUNS)
+    def segments(values: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
+        """Segments with the number of their text and where they begin in it, about ``SEGMENT_BYTES`` at a time."""
+        held, size = [], 0
+        for number, value in enumerate(values):
+            for start in range(0, max(len(value) - length + 1, 0), SEGMENT_BYTES - length + 1):
+                part = value[start : start + SEGMENT_BYTES]
+                if held and size + len(part) > SEGMENT_BYTES:
+                    yield held
+                    held, size = [], 0
+                held.append((number, start, part))
+                size += len(part)
+        if held:
+            yield held
+
+    def gather(ids: pa.Array, cut: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         row, offset = (np.array([c[part] for c in cut]) for part in (0, 1))
         segment, first, windows, at, anchor = find_runs([s for _, _, s in cut], length)
         views = [memoryview(s) for _, _, s in cut]
         bounds = zip(segment.tolist(), first.tolist(), (first + windows + length - 1).tolist())
         content = np.fromiter((xxhash.xxh3_64_intdigest(views[s][a:b]) for s, a, b in bounds), np.uint64, len(first))
         row, first, at = row[segment], first + offset[segment], at + offset[segment]
-        own = np.array(copies, np.int64)[row]
-        ids = np.array(ids, np.int64)[row]
-        _, one, kind = np.unique(content, return_index=True, return_inverse=True)
-        total = np.bincount(kind, own).astype(np.int64)
-        again = np.flatnonzero((total[kind] > 1) & (own == 1))
+        _, one, kind, total = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(total[kind] > 1)
         apart = np.flatnonzero((row[again][1:] != row[again][:-1]) | (first[again][1:] != (first + windows)[again][:-1])) + 1
         begin, end = again[np.append(0, apart)[: len(again)]], again[np.append(apart, len(again))[: len(again)] - 1]
-        known = [ids[begin], np.zeros(len(begin), np.int64), first[begin], first[end] + windows[end] - first[begin]]
-        runs = [ids[one], total, first[one], windows[one], at[one], anchor[one].view(np.int64), content[one].view(np.int64)]
-        both = [pa.array(np.concatenate([a, b])) for a, b in zip(runs, known)]
-        both += [pa.concat_arrays([pa.array(a), pa.nulls(len(begin), pa.int64())]) for a in runs[4:]]
+        known = [np.zeros(len(begin), np.int64), first[begin], first[end] + windows[end] - first[begin]]
+        runs = [total, first[one], windows[one], at[one], anchor[one].view(np.int64), content[one].view(np.int64)]
+        both = [ids.take(pa.array(np.concatenate([row[one], row[begin]])))]
+        both += [pa.array(np.concatenate([a, b])) for a, b in zip(runs, known)]
+        both += [pa.concat_arrays([pa.array(a), pa.nulls(len(begin), _LONG)]) for a in runs[3:]]
         return pa.RecordBatch.from_arrays(both, schema=_RUNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2, SEGMENT_BYTES):
-                yield gather(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).cast(pa.binary()).to_pylist())
+            for part in slices(batch, 1, SEGMENT_BYTES):
+                for cut in segments(part.column(1).cast(pa.binary()).to_pylist()):
+                    yield gather(part.column(0).cast(pa.binary()), cut)
 
-    return texts.select("id", "copies", "text").mapInArrow(run, from_arrow_schema(_RUNS))
+    return texts.select("id", "text").mapInArrow(run, from_arrow_schema(_RUNS))
 
 
 def _pieces(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around each of the anchors at ``places``: before it (backwards) and from it on, as far as its run goes."""
-    wanted = places.groupBy("id").agg(F.collect_list(F.struct("anchor", "copies", "crowded", "first", "windows", "at")).alias("places"))
-    rows = texts.join(wanted, "id").select("id", "text", "places")
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct("anchor", "copies", "first", "windows", "at")).alias("places"))
+    rows = texts.join(wanted, "id").select("id", "text", "places", "key")  # all columns, so that one shuffle of the texts serves every use
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,8 +212,8 @@ def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
         number, start = number[order], start[order]
         apart = np.flatnonzero((number[1:] != number[:-1]) | (start[1:] != start[:-1] + 1)) + 1
         begin, end = np.append(0, apart)[: len(number)], np.append(apart, len(number))[: len(number)] - 1
-        ids = table["id"].to_numpy()[number[begin]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, start[begin], start[end] + length)], ["id", "start", "end"])
+        ids = table["id"].combine_chunks().take(pa.array(number[begin]))
+        return pa.RecordBatch.from_arrays([ids, pa.array(start[begin]), pa.array(start[end] + length)], ["id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -227,12 +236,12 @@ def _sorted_spans(pieces: DataFrame, length: int) -> DataFrame:
             yield compare(held)
 
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(run, "id long, start long, end long")
+    return ordered.mapInArrow(run, "id binary, start long, end long")
 
 
 def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated windows among pieces whose anchors have very many surroundings, matched by a digest of each window."""
-    schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("copies", pa.int64()), ("window", pa.binary())])
+    schema = pa.schema([("id", pa.binary()), ("start", _LONG), ("copies", _LONG), ("window", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,21 +261,25 @@ def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _spans(texts: DataFrame, length: int) -> DataFrame:
-    """Spans of repeated windows, in any order and overlapping, of texts without an exact copy."""
-    found = _runs(texts, length).checkpoint()
+    """Spans of repeated windows by text, in any order and overlapping."""
+    spark = texts.sparkSession
+    folder = new_version(spark, "passage_runs")
+    _runs(texts, length).write.parquet(folder)
+    found = spark.read.parquet(folder)
     runs = found.where("anchor IS NOT NULL")
     to_span = ["id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end")]
-    known = found.where("anchor IS NULL").select(*to_span)
+    repeated = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    suspects = runs.join(repeated, "anchor").checkpoint()
     place = F.min(F.struct("id", "first", "windows", "at")).alias("place")
-    contents = runs.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.count("*").alias("places"), place).checkpoint()
-    whole = runs.where("copies = 1").join(contents.where("places > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    places = contents.join(anchors, "anchor").select("anchor", "copies", (F.col("n") > CROWD).alias("crowded"), "place.*")
-    pieces = _pieces(texts, places, length).checkpoint()
+    contents = suspects.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.count("*").alias("places"), place)
+    whole = suspects.where("copies = 1").join(contents.where("places > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    surroundings = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    places = contents.join(surroundings, "anchor").select("anchor", "copies", "n", "place.*").checkpoint()
     return (
-        known.union(whole.select(*to_span))
-        .union(_sorted_spans(pieces.where("NOT crowded"), length))
-        .union(_crowded_spans(pieces.where("crowded"), length))
+        found.where("anchor IS NULL").select(*to_span)
+        .union(whole.select(*to_span))
+        .union(_sorted_spans(_pieces(texts, places.where(F.col("n") <= CROWD), length), length))
+        .union(_crowded_spans(_pieces(texts, places.where(F.col("n") > CROWD), length), length))
     )
 
 
@@ -281,44 +294,35 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def cut_repeats(docs: DataFrame, text: str, length: int = 200) -> DataFrame:
-    """Cut every byte that a repeated window of ``length`` bytes covers; one row per distinct text.
+def cut_repeats(docs: DataFrame, key: str, text: str, length: int = 200) -> DataFrame:
+    """Cut every byte that a repeated window of ``length`` bytes covers.
 
-    Returns ``digest`` (SHA-256 of the text), ``n_bytes``, ``spans`` (what was
+    Returns, for every row of ``docs``: ``key``, ``n_bytes``, ``spans`` (what was
     cut, as maximal runs of bytes, end exclusive) and ``kept`` (the other
     bytes, joined). Windows lie within one text; they may overlap and may
     repeat within the same text. A NULL text counts as empty, and texts
-    shorter than a window lose nothing. See :func:`text_digest` for joining
-    the result to the documents.
+    shorter than a window lose nothing. Keys may be NULL or repeat.
     """
     shared_dir(docs.sparkSession)
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    folder = new_version(docs.sparkSession, "distinct_texts")
-    distinct = docs.select(content.alias("text")).groupBy(text_digest("text").alias("digest")).agg(
-        F.count("*").alias("copies"), F.any_value("text").alias("text")
-    )
-    distinct.withColumn("id", F.monotonically_increasing_id()).write.parquet(folder)
-    texts = docs.sparkSession.read.parquet(folder)
+    identity = F.unhex(F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\0"), content).cast("binary")))
+    texts = docs.select(identity.alias("id"), content.alias("text"), F.col(key).alias("key"))
     spans = _spans(texts, length).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
-    rows = texts.join(spans, "id", "left").withColumn("found", F.when(F.col("copies") == 1, F.col("found")).otherwise(
-        F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end")))
-    ))
+    rows = texts.join(spans, "id", "left").select("key", "text", "found")
+    schema = T.StructType([T.StructField(key, rows.schema["key"].dataType), *from_arrow_schema(_CUT).fields])
+    arrow = to_arrow_schema(schema)
+
+    def cut(value: bytes, found: list[dict] | None) -> tuple:
+        spans = merge([(s["start"], s["end"]) for s in found or ()])
+        edges = [0, *(e for s in spans for e in s), len(value)]
+        kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        return len(value), [{"start": a, "end": b} for a, b in spans], kept
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                out = []
-                for digest, value, found in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
-                    cut = merge([(s["start"], s["end"]) for s in found or ()]) if len(value) >= length else []
-                    edges = [0, *(e for s in cut for e in s), len(value)]
-                    kept = b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                    out.append((digest, len(value), [{"start": a, "end": b} for a, b in cut], kept))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _CUT.types)], schema=_CUT)
-
-    return rows.select("digest", "text", "found").mapInArrow(run, from_arrow_schema(_CUT))
-
+                made = zip(*map(cut, part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()))
+                columns = [pa.array(c, t) for c, t in zip(made, _CUT.types)]
+                yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow.field(0).type), *columns], schema=arrow)
 
-def text_digest(text: Column | str) -> Column:
-    """The SHA-256 by which a text is known in the result of :func:`cut_repeats`."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.unhex(F.sha2(F.coalesce(column.cast("string"), F.lit("")), 256))
+    return rows.mapInArrow(run, schema)

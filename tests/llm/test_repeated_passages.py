@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormlens.llm import repeated_passages
 from stormlens.llm.suffix_sort import common_length, sort_strings
@@ -43,12 +44,12 @@ def slow_cut(texts: list[str | None], length: int) -> list[tuple]:
 
 
 def check(spark, texts: list[str | None], length: int) -> list[tuple]:
-    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], "id long, text string, spans string, copies int")
-    cut = repeated_passages.cut_repeats(docs, "text", length)
-    rows = docs.select("id", repeated_passages.text_digest("text").alias("digest")).join(cut, "digest").collect()
-    got = {r.id: (r.n_bytes, [tuple(s) for s in r["spans"]], bytes(r.kept)) for r in rows}
+    keys = [None if i % 5 == 0 else i % 17 for i in range(len(texts))]
+    docs = spark.createDataFrame([(k, t, "clash", 0) for k, t in zip(keys, texts)], "id long, text string, spans string, copies int")
+    rows = repeated_passages.cut_repeats(docs, "id", "text", length).collect()
+    got = Counter((r.id, r.n_bytes, tuple(map(tuple, r["spans"])), bytes(r.kept)) for r in rows)
     want = slow_cut(texts, length)
-    assert got == dict(enumerate(want))
+    assert got == Counter((k, n, tuple(spans), kept) for k, (n, spans, kept) in zip(keys, want))
     return want
 
 
@@ -79,8 +80,8 @@ def test_crowded_anchors_and_short_segments_give_the_same(spark, monkeypatch):
 def test_a_very_long_text(spark):
     rng = random.Random(5)
     letters = "".join(rng.choices("abcdefghij \n", k=5_000_000))
-    docs = spark.createDataFrame([(letters + "".join(reversed(letters[:1000])) + letters[100:400],), (letters[4_194_000:4_195_000],)], "text string")
-    cut = {r.n_bytes: [tuple(s) for s in r["spans"]] for r in repeated_passages.cut_repeats(docs, "text").collect()}
+    docs = spark.createDataFrame([(letters + "".join(reversed(letters[:1000])) + letters[100:400],), (letters[4_194_000:4_195_000],)], "text string").withColumn("id", F.lit(1))
+    cut = {r.n_bytes: [tuple(s) for s in r["spans"]] for r in repeated_passages.cut_repeats(docs, "id", "text").collect()}
     assert cut == {5_001_300: [(100, 400), (4_194_000, 4_195_000), (5_001_000, 5_001_300)], 1000: [(0, 1000)]}
 
 
