@@ -35,8 +35,8 @@ from stormlens.workspace import new_version, shared_dir
 
 #: Bytes that are hashed at once; longer texts are cut into overlapping segments of this size.
 SEGMENT_BYTES = 1 << 20
-#: Different surroundings of one anchor that are sorted in one task; more are compared window by window.
-CROWD = 1000
+#: Different surroundings of one anchor that are sorted in one task (about 8 MB); more are compared window by window.
+CROWD = 20_000
 #: Surroundings that are sorted together.
 SORT_AT_ONCE = 20_000
 
