@@ -17,7 +17,8 @@ def _col(c: Column | str) -> Column:
 
 def tokens(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     """Lower-cased letter runs with stop words removed; empty for NULL text."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(LETTER_RUN), 0)
+    runs = F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(LETTER_RUN), 0)
+    words = F.transform(runs, F.lower)  # lower-casing first could split a run, as in "İzmir"
     stop = list(stop_words)
     if stop:
         words = F.filter(words, lambda w: ~w.isin(stop))

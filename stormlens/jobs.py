@@ -20,6 +20,8 @@ from stormlens.plans import audit as Q
 from stormlens.plans import classify as C
 from stormlens.plans import damage as D
 from stormlens.plans import geo as G
+from stormlens.plans import incidents as I
+from stormlens.plans import nearby as N
 from stormlens.plans import places as P
 from stormlens.plans import publish as U
 from stormlens.plans import sub_events as E
@@ -212,6 +214,26 @@ def report_tweet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.report_tweet_coverage(_advice(spark, data_dir), _damage(spark, data_dir), _tweets(spark, data_dir))
 
 
+def nearest_open_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest open shelter per damaged place and day."""
+    return N.nearest_open_shelters(_advice(spark, data_dir), _damage(spark, data_dir))
+
+
+def local_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who tweeted within ten kilometres of each damage location that day."""
+    return N.local_witnesses(_damage(spark, data_dir), _tweets(spark, data_dir))
+
+
+def casualty_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatal reports of one place that follow each other closely, as incidents."""
+    return I.casualty_incidents(_damage(spark, data_dir))
+
+
+def daily_rising_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases whose share of tweets rose most over the day before."""
+    return I.daily_rising_phrases(_tweets(spark, data_dir))
+
+
 def geo_tweet_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets, distinct tweets and users per one-degree cell."""
     return G.geo_tweet_grid_counts(_tweets(spark, data_dir))
@@ -280,6 +302,13 @@ def latest_unit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def clean_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one cleaned record per labelled damage unit and return the table."""
+    out = new_version(spark, "damage_clean")
+    write_table(I.clean_damage_reports(_damage(spark, data_dir), _tweets(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
 def quarantine_unparsed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed damage table and the quarantined rows; return the quarantine."""
     out = new_version(spark, "damage_quarantine")
@@ -423,6 +452,13 @@ def advice_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def label_collected_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A damage label and its measured confidence for every collected tweet; the fitted model is saved."""
+    return C.label_collected_tweets(
+        _damage(spark, data_dir), _tweets(spark, data_dir), f"{new_version(spark, 'tweet_labels')}/model"
+    )
+
+
 # Approximate analyses.
 
 def approx_asset_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +58,14 @@ def text_pipeline(labels: Sequence[str], buckets: int = HASH_BUCKETS) -> Pipelin
 def train_classifier(
     reports: DataFrame, label_col: str, labels: Sequence[str], text_col: str = "tweet"
 ) -> PipelineModel:
-    """Fit on rows with an exact known label, non-NULL text and a training unit."""
-    train = reports.where(
-        F.col(label_col).isin(list(labels)) & F.col(text_col).isNotNull() & ~is_holdout()
-    ).select(F.col(text_col).alias(TEXT), label_index(label_col, labels).alias(LABEL_INDEX))
-    return text_pipeline(labels).fit(spread_narrow(train))
+    """Fit on rows with an exact known label, non-NULL text and a training unit.
+
+    The classifier numbers only labels that occur, so the others are left out.
+    """
+    known = reports.where(F.col(label_col).isin(list(labels)) & F.col(text_col).isNotNull() & ~is_holdout())
+    present = [r[0] for r in known.select(label_col).distinct().collect()]
+    train = known.select(F.col(text_col).alias(TEXT), label_index(label_col, present).alias(LABEL_INDEX))
+    return text_pipeline(present).fit(spread_narrow(train))
 
 
 def predict_labels(model: PipelineModel, reports: DataFrame, label_col: str, text_col: str = "tweet") -> DataFrame:
@@ -85,3 +89,45 @@ def advice_type_classifier(advice: DataFrame, model_path: str | None = None) ->
     if model_path:
         model.save(model_path)
     return predict_labels(model, advice.where(F.col("tweet").isNotNull()), "advice_type")
+
+
+#: Steps into which the model's own probability is cut when its accuracy is measured.
+CONFIDENCE_BANDS = 10
+
+
+def _banded(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the label that the model gives their text and the band of its probability."""
+    best = F.array_max(vector_to_array("probability"))
+    band = F.least(F.floor(best * CONFIDENCE_BANDS), F.lit(CONFIDENCE_BANDS - 1)).cast("int")
+    return model.transform(spread_narrow(rows)).withColumn("band", band)
+
+
+def label_accuracy(model: PipelineModel, reports: DataFrame, label_col: str, labels: Sequence[str]) -> DataFrame:
+    """How often the model is right on held-out units, per label it gives and band of its probability.
+
+    ``confidence`` is the share of right answers with one right and one wrong
+    added, so that bands with few reports claim neither certainty.
+    """
+    held_out = reports.where(F.col(label_col).isin(list(labels)) & F.col("tweet").isNotNull() & is_holdout())
+    judged = _banded(model, held_out.select(F.col("tweet").alias(TEXT), F.col(label_col).alias("label")))
+    right = F.count_if(F.col("label") == F.col("predicted_type"))
+    return judged.groupBy("predicted_type", "band").agg(((right + 1) / (F.count("*") + 2)).alias("confidence"))
+
+
+def label_collected_tweets(damage: DataFrame, tweets: DataFrame, model_path: str) -> DataFrame:
+    """A damage label for every collected tweet, by a model learnt from the labelled reports.
+
+    The model is saved to ``model_path`` and read back from there, so later
+    deliveries can be labelled with the same one. Returns one row per tweet:
+    ``tweet_id``, ``damage_type`` and ``confidence``, the accuracy measured on
+    held-out reports that the model labelled alike and as surely; 0.5 where there
+    were none. Tweets that read unlike any report may do worse than it says. A tweet without text gets the commonest kind of label at its
+    low confidence.
+    """
+    train_classifier(damage, "damage_type", DAMAGE_LABELS).save(model_path)
+    model = PipelineModel.load(model_path)
+    once = tweets.select("tweet_id", F.coalesce("text", F.lit("")).alias(TEXT)).dropDuplicates(["tweet_id"])
+    accuracy = label_accuracy(model, damage, "damage_type", DAMAGE_LABELS)  # a row per label and band at most
+    return _banded(model, once).join(F.broadcast(accuracy), ["predicted_type", "band"], "left").select(
+        "tweet_id", F.col("predicted_type").alias("damage_type"), F.coalesce("confidence", F.lit(0.5)).alias("confidence")
+    )

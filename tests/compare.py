@@ -47,6 +47,17 @@ def duckdb_rows(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def _close(a, b) -> bool:
+    both = isinstance(a, float) and isinstance(b, float)
+    return math.isclose(a, b, rel_tol=1e-9) if both else a == b
+
+
+def same_rows(a: Counter, b: Counter) -> bool:
+    """Whether both hold the same rows, give or take the last digits of computed numbers."""
+    only_a, only_b = (sorted((x - y).elements(), key=repr) for x, y in ((a, b), (b, a)))
+    return len(only_a) == len(only_b) and all(len(x) == len(y) and all(map(_close, x, y)) for x, y in zip(only_a, only_b))
+
+
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]

@@ -6,7 +6,7 @@ import pytest
 
 from stormlens import jobs
 from stormlens.plans.reference_sql import reference_sql, reference_sql_names
-from tests.compare import as_multiset, diff, duckdb_rows
+from tests.compare import as_multiset, diff, duckdb_rows, same_rows
 
 NAMES = reference_sql_names()
 
@@ -18,4 +18,4 @@ def test_matches_reference_sql(spark, request, name, folder):
     job = getattr(jobs, name)
     got = as_multiset(job(spark, data_dir).collect())
     want = as_multiset(duckdb_rows(data_dir, reference_sql(name)))
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
