@@ -8,13 +8,14 @@ of the whole text. Each machine is fitted in a task of its own.
 
 from __future__ import annotations
 
-import re
+
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +46,7 @@ DIMENSIONS = 4096
 _ROWS_AT_ONCE = 1_000
 
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).translate(LOWER)
-_HAS_LETTER = re.compile(r"[^\W\d_]").search
+_HAS_LETTER = regex.compile(r"\p{L}").search
 
 
 def family_of(language: str) -> str:

@@ -40,7 +40,8 @@ MEASURES = (
 class Rule:
     """Votes on ``part`` / ``whole``: reject from ``bad`` on, keep up to ``good`` if that is given, else abstain.
 
-    Most rules know one fault and say nothing about texts without it.
+    Most rules know one fault and say nothing about texts without it: most poor
+    texts have a single fault, and votes of the other rules would hide it.
     """
 
     name: str
@@ -119,48 +120,56 @@ class RuleModel:
     rules: tuple[Rule, ...]
     accuracies: tuple[float, ...]
 
-    def probability(self, votes: list[Column] | None = None) -> Column:
+    def weights(self) -> list[float]:
+        """What each rule's vote adds to the log odds that a text is good."""
+        return [math.log(a / (1 - a)) for a in self.accuracies]
+
+    def probability(self) -> Column:
         """Posterior probability that a measured text is good; one half where no rule votes."""
-        votes = votes or [r.vote() for r in self.rules]
-        odds = (v * math.log(a / (1 - a)) for v, a in zip(votes, self.accuracies))
+        odds = (r.vote() * w for r, w in zip(self.rules, self.weights()))
         return 1 / (1 + F.exp(-reduce(add, odds)))
 
 
-def fit(measured: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = 20, tolerance: float = 1e-3) -> RuleModel:
-    """Estimate by expectation-maximisation how often each rule is right.
+def estimate(patterns: dict[tuple[int, ...], int], rules: tuple[Rule, ...], tolerance: float = 1e-6) -> RuleModel:
+    """Expectation-maximisation over how often each pattern of votes occurs, until no accuracy moves.
 
     Good and bad texts are taken to be equally likely before any vote, and
     every rule to be right four times in five until votes of others say
     otherwise.
     """
-    shared_dir(measured.sparkSession)
-    votes = [F.col(f"vote{i}") for i in range(len(rules))]
-    cast = measured.select(*(r.vote().alias(f"vote{i}") for i, r in enumerate(rules)))
-    patterns = cast.groupBy(*votes).count().checkpoint()
     model = RuleModel(rules, (0.8,) * len(rules))
-    for _ in range(rounds):
-        judged = patterns.select(*votes, "count", model.probability(votes).alias("good"))
-        right = (F.sum(F.col("count") * F.when(v == KEEP, F.col("good")).when(v == REJECT, 1 - F.col("good")).otherwise(0)) for v in votes)
-        given = (F.sum(F.col("count") * F.abs(v)) for v in votes)
-        sums = judged.agg(*right, *given).first()
-        after = tuple(
-            min(max(((sums[i] or 0) + 8) / ((sums[i + len(rules)] or 0) + 10), 0.5), 0.99) for i in range(len(rules))
-        )
+    given = [sum(n for votes, n in patterns.items() if votes[i]) for i in range(len(rules))]
+    while True:
+        weights, right = model.weights(), [0.0] * len(rules)
+        for votes, n in patterns.items():
+            good = 1 / (1 + math.exp(-sum(v * w for v, w in zip(votes, weights))))
+            for i, vote in enumerate(votes):
+                right[i] += n * {KEEP: good, REJECT: 1 - good, ABSTAIN: 0}[vote]
+        after = tuple(min(max((r + 8) / (g + 10), 0.5), 0.99) for r, g in zip(right, given))
         before, model = model.accuracies, RuleModel(rules, after)
         if max(abs(a - b) for a, b in zip(before, after)) < tolerance:
-            break
-    return model
+            return model
+
+
+def fit(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> RuleModel:
+    """Estimate from the votes alone how often each rule is right; 3 to the number of rules patterns reach the driver at most."""
+    counted = measured.groupBy(*(r.vote().alias(f"vote{i}") for i, r in enumerate(rules))).count()
+    return estimate({tuple(row[:-1]): row[-1] for row in counted.collect()}, rules)
 
 
-def base_failed() -> Column:
-    """Whether a measured text is too short to use or mostly repeats itself."""
-    return (F.col("n_terms") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+def base_failed(length: str = "n_words") -> Column:
+    """Whether a measured text has under twenty words (by the measure ``length``) or mostly repeats itself."""
+    return (F.col(length) < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def keep_good(docs: DataFrame, text: str) -> DataFrame:
-    """The rows of ``docs`` whose whole text the rules together find good, with all their columns."""
+    """The rows of ``docs`` whose whole text the rules together find good, with all their columns.
+
+    Texts with under twenty terms go, NULL and empty ones too. Terms count words
+    within unspaced scripts, so a Chinese or Thai text isn't taken for a short one.
+    """
     table = new_version(docs.sparkSession, "measured_texts")
     measure(docs, text, {"document": whole_row(docs)}).write.parquet(table)  # measured once, for the votes and the verdict
     measured = docs.sparkSession.read.parquet(table)
     good = fit(measured).probability() >= 0.5
-    return measured.where(~base_failed() & good).select("document.*")
+    return measured.where(~base_failed("n_terms") & good).select("document.*")

@@ -43,10 +43,11 @@ _ONE = rb"(?:[a-z%b]|[\xc3-\xc9][\x80-\xbf])(?![@$!|+]*[a-z0-9\xc3-\xc9])" % _SI
 
 #: Four single characters or more with one separator each, or a word with letters and signs or a letter three times.
 SUSPICIOUS = re.compile(
-    _NOT_INSIDE + rb"(?=(?:[%b][ .*_-])*[a-z\xc3-\xc9])%b(?:[ .*_-]%b){3,}" % (_SIGNS, _ONE, _ONE)
+    _NOT_INSIDE + rb"%b(?:[ .*_-]%b){3,}" % (_ONE, _ONE)
     + rb"|" + _NOT_INSIDE + rb"(?<![@$!|+])(?![\x80-\xbf])"
     + rb"(?:(?=[%b]*[%b])(?=[%b]*[%b])|(?=[%b]*?([a-z])\1\1))[%b%b]+" % (_SIGNS, _LETTERS, _LETTERS, _SIGNS, _LETTERS, _LETTERS, _SIGNS)
 )
+_LETTER = re.compile(rb"[a-z\xc3-\xc9]")
 _SEPARATORS = re.compile(r"[ .*_-]")
 _RUN = re.compile(r"[ .*_-]|(.)(?:[ .*_-]?\1)*", re.S)
 
@@ -144,9 +145,14 @@ class Restorer:
 
     def restore(self, text: bytes | None) -> bytes:
         """The text with A-Z as lower case and disguised words restored."""
-        return SUSPICIOUS.sub(
-            lambda m: (self.read if m.end() - m.start() <= 64 else self._read)(m.group()), (text or b"").translate(LOWER)
-        )
+
+        def word(found: re.Match) -> bytes:
+            own = found.group()
+            if not _LETTER.search(own):  # a row of numbers
+                return own
+            return (self.read if len(own) <= 64 else self._read)(own)
+
+        return SUSPICIOUS.sub(word, (text or b"").translate(LOWER))
 
 
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))

@@ -8,13 +8,16 @@ outranks blocked ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlens.llm.components import connected_components
 
 ALLOW, BLOCK = "allow", "block"
-
+#: Most rules that are sent to every task.
+RULES_IN_HAND = 10_000
 
 #: Scheme and host, path, and query of a URL.
 PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)(\?[^#]*)?"
@@ -46,12 +49,12 @@ def _walk(path: Column) -> Column:
 
 
 def page_of(url: Column) -> Column:
-    """The URL as all its spellings share it: scheme and host in lower case, no ``.`` or ``..`` steps.
+    """The URL as all its spellings share it: scheme and host in lower case, no ``.`` or ``..`` steps, ``/`` for no path.
 
     The fragment is left out; it names a place in the page and not another page.
     """
     site, path, query = (F.regexp_extract(url, PARTS, i) for i in (1, 2, 3))
-    return F.concat(_lower(site), _walk(path), query)
+    return F.concat(_lower(site), F.when((path == "") & (site != ""), "/").otherwise(_walk(path)), query)
 
 
 def resolve(base: Column, target: Column) -> Column:
@@ -69,6 +72,15 @@ def resolve(base: Column, target: Column) -> Column:
     )
 
 
+#: How characters that URLs hold are written in HTML attributes.
+ENTITIES = {"/": "&(?:#47|#x2f|sol);", ":": "&(?:#58|#x3a|colon);", "&": "&(?:#38|#x26|amp);"}
+
+
+def _attribute(text: Column) -> Column:
+    """The URL that an HTML attribute spells."""
+    return reduce(lambda t, e: F.regexp_replace(t, f"(?i){e[1]}", e[0]), ENTITIES.items(), text)
+
+
 def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Canonical links and immediate redirects that pages declare, as ``a`` and ``b``.
 
@@ -78,28 +90,32 @@ def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     tags = F.regexp_extract_all(F.col(html), F.lit(r"(?i)<(?:link|meta)\s[^>]*>"), F.lit(0))
     declared = F.filter(tags, lambda t: t.rlike(r"""(?i)\s(?:rel\s*=\s*["']?canonical\b|http-equiv\s*=\s*["']?refresh\b)"""))
     base = F.regexp_extract(F.col(html), r"""(?i)<base\s(?:[^>]*\s)?href\s*=\s*["']?([^"'\s>]+)""", 1)
-    base = F.regexp_extract(F.col(html), r"""(?i)<base\s(?:[^>]*\s)?href\s*=\s*["']?([^"'\s>]+)""", 1)
     found = pages.select(F.col(url).alias("a"), base.alias("base"), F.explode(declared).alias("tag"))
     target = F.regexp_extract("tag", r"""(?i)(?:\shref\s*=\s*|;\s*url\s*=\s*)["']?\s*([^"'\s>]+)""", 1)
-    placed = found.select("a", target.alias("target"), F.coalesce(resolve(F.col("a"), F.col("base")), "a").alias("base"))
-    return placed.select("a", resolve(F.col("base"), F.col("target")).alias("b")).where("b IS NOT NULL")
+    placed = found.select("a", target.alias("target"), F.coalesce(resolve(F.col("a"), _attribute(F.col("base"))), "a").alias("base"))
+    return placed.select("a", resolve(F.col("base"), _attribute(F.col("target"))).alias("b")).where("b IS NOT NULL")
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``host``, ``path`` and the longest fitting rule as ``best`` to rows with a ``url``."""
-    parsed = rules.select(
-        "rule", "action",
-        F.substring_index("rule", "/", 1).alias("suffix"), F.regexp_extract("rule", r"/[\s\S]*", 0).alias("start"),
-    )
+    """Add ``host``, ``path`` and the longest fitting rule as ``best`` to rows with a ``url``.
+
+    Up to ``RULES_IN_HAND`` rules go to every task as one map, so URLs are judged
+    where they lie. More are joined to the distinct hosts first.
+    """
+    rule = F.struct(F.length("rule").alias("length"), "rule", "action", F.regexp_extract("rule", r"/[\s\S]*", 0).alias("start"))
+    by_suffix = rules.groupBy(F.substring_index("rule", "/", 1).alias("suffix")).agg(F.collect_list(rule).alias("own"))
     urls = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    fitting = (
-        urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix")).join(parsed, "suffix")
-        .groupBy("host").agg(F.collect_list(F.struct(F.length("rule").alias("length"), "rule", "action", "start")).alias("fitting"))
-    )
+    if rules.count() <= RULES_IN_HAND:
+        known = by_suffix.agg(F.map_from_entries(F.collect_list(F.struct("suffix", "own")))).scalar()
+        found = F.transform(suffixes, lambda s: F.try_element_at(F.col("known"), s))
+        urls = urls.withColumn("known", known).withColumn("fitting", F.flatten(F.filter(found, lambda own: own.isNotNull()))).drop("known")
+    else:
+        hosts = urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix"))
+        urls = urls.join(hosts.join(by_suffix, "suffix").groupBy("host").agg(F.flatten(F.collect_list("own")).alias("fitting")), "host", "left")
     best = F.array_max(F.filter("fitting", lambda r: F.startswith(F.col("path"), r.start)))
-    return urls.join(fitting, "host", "left").withColumn("best", best).drop("fitting")
+    return urls.withColumn("best", best).drop("fitting")
 
 
 def judge(pages: DataFrame, key: str, url: str, links: DataFrame, rules: DataFrame) -> DataFrame:

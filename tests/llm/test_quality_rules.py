@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,24 @@ def test_rules_that_agree_are_trusted_more(spark):
     assert named["shouts"] > 0.8 and all(0.5 <= a <= 0.99 for a in model.accuracies)
 
 
+def test_a_rejection_can_be_outvoted(spark):
+    """Repeated lines alone do not outweigh three rules that vote to keep a text."""
+    likes = {"symbols": 0.02, "long_words": 10.0, "plain_letters": 0.1}
+    own = tuple(replace(r, good=likes.get(r.name)) for r in rules.RULES)
+    verses = [PROSE.replace("runs", f"r{chr(97 + i)}ns") + "\nla la la" * 3 for i in range(20)]
+    measured = rules.measure(table(spark, verses), "text", {"doc_id": F.col("doc_id")})
+    lines = next(r for r in own if r.name == "repeated_lines")
+    found = measured.select(lines.vote().alias("vote"), (rules.fit(measured, own).probability() >= 0.5).alias("good"))
+    assert [tuple(r) for r in found.distinct().collect()] == [(rules.REJECT, True)]
+
+
+def test_estimate_ends_where_nothing_moves():
+    votes = {(1, 1, 0, 0, 0, 1): 900, (-1, 1, 0, 0, 0, 0): 80, (1, -1, 0, 0, 0, 1): 20, (0, 0, -1, -1, 0, -1): 50}
+    model = rules.estimate(votes, rules.RULES)
+    again = rules.estimate({v: 10 * n for v, n in votes.items()}, rules.RULES)
+    assert all(abs(a - b) < 0.1 for a, b in zip(model.accuracies, again.accuracies))
+
+
 def test_no_python_runs_on_the_executors(spark):
     docs = table(spark, TEXTS)
     measured = rules.measure(docs, "text", {"doc_id": F.col("doc_id")})

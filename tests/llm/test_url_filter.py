@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from stormlens.llm import url_filter
 from stormlens.llm.url_filter import judge, page_links, page_of, resolve
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -26,7 +31,9 @@ WANT = [
 ]
 
 
-def test_verdicts(spark):
+@pytest.mark.parametrize("in_hand", [0, 10_000])
+def test_verdicts(spark, monkeypatch, in_hand):
+    monkeypatch.setattr(url_filter, "RULES_IN_HAND", in_hand)
     pages = spark.createDataFrame([(*p, "clash") for p in PAGES], "page_id long, url string, html string, host string")
     rules = spark.createDataFrame(RULES, "rule string, action string")
     got = judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)
@@ -39,7 +46,7 @@ def test_verdicts(spark):
 
 def test_relative_targets_start_from_the_page(spark):
     want = {
-        "g": "http://a/b/c/g", "./g/": "http://a/b/c/g/", "/g": "http://a/g", "//G": "http://g", "?y": "http://a/b/c/d;p?y",
+        "g": "http://a/b/c/g", "./g/": "http://a/b/c/g/", "/g": "http://a/g", "//G": "http://g/", "?y": "http://a/b/c/d;p?y",
         "g?y#s": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "..": "http://a/b/", "../g": "http://a/b/g",
         "../..": "http://a/", "../../../g": "http://a/g", "g/../h": "http://a/b/c/h", "g..": "http://a/b/c/g..",
         "HTTP://X.net/Y": "http://x.net/Y", "mailto:g@a": None, "": None,
@@ -58,3 +65,30 @@ def test_aliases_by_relative_links_and_other_spellings(spark):
     rules = spark.createDataFrame(RULES, "rule string, action string")
     got = judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)
     assert {r.page_id: r.verdict for r in got.collect()} == dict.fromkeys(range(1, 6), "block") | {6: "allow"}
+
+
+def test_no_path_and_written_out_characters_name_the_same_page(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.com", '<link rel="canonical" href="http://b.net">'), (2, "http://a.com/", ""),
+        (3, "http://c.com/p?a=1&b=2", ""), (4, "http://d.com/", '<link rel="canonical" href="http://c.com/p?a=1&amp;b=2">'),
+        (5, "http://e.net/", '<link rel="canonical" href="http:&#x2F;&#47;c.com/p?a=1&#38;b=2">'),
+    ], "page_id long, url string, html string")
+    rules = spark.createDataFrame(RULES, "rule string, action string")
+    got = judge(pages, "page_id", "url", page_links(pages, "url", "html"), rules)
+    assert {r.page_id: r.verdict for r in got.collect()} == dict.fromkeys(range(1, 6), "block")
+
+
+def test_rules_match_plain_python(spark):
+    """Every URL without aliases against the longest rule that fits it."""
+    rng = random.Random(1)
+    hosts, paths = ["a.example.net", "EXAMPLE.net", "example.com", "x.org", "org", "netx", "net", ""], ["", "/", "/en/", "/en", "/de/x", "/fr/?q", "?en/", "#/en/"]
+    urls = [rng.choice(["http://", "//", "x:y://", ""]) + rng.choice(hosts) + rng.choice(paths) for _ in range(200)]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = judge(pages, "page_id", "url", page_links(pages, "url", "html"), spark.createDataFrame(RULES, "rule string, action string"))
+    for row in got.collect():
+        _, found, rest = urls[row.page_id].partition("://")
+        host = re.split("[/?#]", rest)[0] if found else ""
+        path = re.split("[?#]", rest[len(host):])[0] if found else ""
+        fits = [(len(r), r, a) for r, a in RULES for h, p in [r.split("/", 1)] if f".{host.lower()}".endswith(f".{h}") and path.startswith("/" + p)]
+        rule, action = max(fits)[1:] if fits else (None, "allow")
+        assert (row.host, row.path, row.rule, row.verdict) == (host.lower(), path, rule, action)
