@@ -396,7 +396,7 @@ def stored_sub_event_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Version of the streaming plans. A checkpoint only resumes the plan that
 # wrote it, so a change to a stream's plan bumps this and starts new state.
-STREAM_PLAN_VERSION = 4
+STREAM_PLAN_VERSION = 5
 
 
 def _stream_state(spark: SparkSession, name: str, data_dir: str, table: str) -> str:

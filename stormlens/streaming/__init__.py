@@ -6,7 +6,7 @@ stopped job resumes where it left off without losing or double-counting
 rows.
 """
 
-from stormlens.streaming.sinks import UpdateLog, read_appended
+from stormlens.streaming.sinks import append_changes, latest_rows, read_appended
 from stormlens.streaming.sources import read_stream
 
-__all__ = ["UpdateLog", "read_appended", "read_stream"]
+__all__ = ["append_changes", "latest_rows", "read_appended", "read_stream"]

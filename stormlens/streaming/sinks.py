@@ -1,120 +1,41 @@
-"""Durable outputs of streaming queries.
+"""Durable outputs of streaming queries, as plain Parquet tables.
 
-:class:`UpdateLog` materialises an update-mode aggregation: each
-micro-batch's changed rows are written, tagged with their batch id, to a
-new folder of their own, and the current result is the latest row per key.
-A batch replayed after a failure carries exactly the same rows as its first
-attempt, so a second copy changes no result: the output is exactly-once,
-and no earlier file is ever overwritten. An attempt that failed mid-write
-leaves only Spark's uncommitted temporary files, which readers skip.
-
-So that reading the current result does not slow down as batches pile up,
-the log is compacted: once enough batches follow the newest snapshot, the
-current result is written as a new snapshot, and later reads take the newest
-finished snapshot plus the batches after it, without opening older folders.
-Nothing is deleted; old batch folders can be expired by retention policy.
+An update-mode aggregation emits the rows that each micro-batch changed. They
+are appended with the batch's number, and the current result is the latest row
+per key. A batch replayed after a failure carries the same rows as its first
+attempt, so a second copy changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
-SNAPSHOT_PREFIX = "upto="
-BATCH_DIGITS = 12
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _complete_folders(spark: SparkSession, path: str, prefix: str = "") -> list[tuple[int, str]]:
-    """Finished child folders of ``path`` with the number in their name, ``<prefix><digits>[-suffix]``."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        digits = name[len(prefix):].split("-", 1)[0]
-        if not digits.isdigit():
-            continue
-        if fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append((int(digits), status.getPath().toString()))
-    return found
-
 
-class UpdateLog:
-    """Per-batch changed rows of an aggregation, keyed by ``keys``."""
 
-    def __init__(self, root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 50):
-        self.root = root.rstrip("/")
-        self.snapshots = f"{self.root}.snapshots"
-        self.keys = list(keys)
-        self.schema = schema
-        self.compact_every = compact_every
+def append_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that appends each batch's changed rows to the table at ``path``."""
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` function: store this batch's changed rows in a new folder."""
-        folder = f"{self.root}/{int(batch_id):0{BATCH_DIGITS}d}-{uuid.uuid4().hex}"
-        batch.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    def _latest(self, log: DataFrame) -> DataFrame:
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-        grouped = log.groupBy(*self.keys).agg(latest) if self.keys else log.agg(latest)
-        return grouped.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-            *[f.name for f in self.schema.fields]
-        )
+    return write
 
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """Every row each micro-batch emitted, with its ``batch`` id (repeats of replayed batches removed)."""
-        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        folders = [path for _, path in _complete_folders(spark, self.root)]
-        if not folders:
-            return spark.createDataFrame([], with_batch)
-        return spark.read.schema(with_batch).parquet(*folders).distinct()
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row per key, from the newest snapshot and the batches after it."""
-        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        snapshot, snapshot_path = max(_complete_folders(spark, self.snapshots, SNAPSHOT_PREFIX), default=(-1, None))
-        parts = []
-        if snapshot >= 0:
-            parts.append(
-                spark.read.schema(self.schema).parquet(snapshot_path)
-                .withColumn(BATCH, F.lit(snapshot).cast("long"))
-            )
-        batches = [(number, path) for number, path in _complete_folders(spark, self.root) if number > snapshot]
-        if batches:
-            parts.append(spark.read.schema(with_batch).parquet(*(path for _, path in batches)))
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        current = self._latest(log)
-        if len(batches) >= self.compact_every:
-            path = f"{self.snapshots}/{SNAPSHOT_PREFIX}{max(batches)[0]}-{uuid.uuid4().hex}"
-            current.write.mode("errorifexists").parquet(path)
-            return spark.read.schema(self.schema).parquet(path)
-        return current
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key (the latest row of all without ``keys``) of a table that :func:`append_changes` wrote."""
+    changes = read_appended(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    row = F.max_by(F.struct(*schema.names), BATCH).alias("row")
+    return changes.groupBy(*(F.col(k).alias(f"key_{k}") for k in keys)).agg(row).where("row IS NOT NULL").select("row.*")
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows committed so far by an append-mode file sink at ``path``."""
-    if not _exists(spark, path):
+    """Rows committed so far to the table at ``path``; none if nothing was written yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -25,7 +25,7 @@ from stormlens.schema import (
     RANK_EXCLUDED,
     SIGHTING,
 )
-from stormlens.streaming.sinks import UpdateLog, read_appended
+from stormlens.streaming.sinks import append_changes, latest_rows, read_appended
 from stormlens.streaming.sources import read_stream
 
 LATE_SECONDS = 3600
@@ -51,10 +51,11 @@ def _run_to_end(
     writer.start().awaitTermination()
 
 
-def _updates(stream: DataFrame, state_dir: str, name: str, keys: list[str]) -> UpdateLog:
-    log = UpdateLog(f"{state_dir}/updates/{name}", keys, stream.schema)
-    _run_to_end(stream, state_dir, name, "update", batch_function=log.write_batch)
-    return log
+def _current(stream: DataFrame, state_dir: str, name: str, keys: list[str]) -> DataFrame:
+    """Run an aggregation to the end of what has arrived and return its current rows."""
+    changes = f"{state_dir}/changes/{name}"
+    _run_to_end(stream, state_dir, name, "update", batch_function=append_changes(changes))
+    return latest_rows(stream.sparkSession, changes, keys, stream.schema)
 
 
 def _source(spark, source_dir, schema, pattern, max_files):
@@ -68,7 +69,7 @@ def stream_advice_counts(
     """Running count of advice reports per raw label."""
     advice = _source(spark, source_dir, ADVICE_SCHEMA, file_pattern, max_files_per_trigger)
     counts = advice.groupBy(F.col("advice_type").alias("category")).count()
-    return _updates(counts, state_dir, "advice_counts", ["category"]).current(spark)
+    return _current(counts, state_dir, "advice_counts", ["category"])
 
 
 def stream_casualty_totals(
@@ -78,7 +79,7 @@ def stream_casualty_totals(
     """Running dead, injured and missing totals as (category, count) rows."""
     damage = _source(spark, source_dir, DAMAGE_SCHEMA, file_pattern, max_files_per_trigger)
     wide = bucket_totals(damage, "damage_type", people_count(damage), CASUALTY_BUCKETS)
-    current = _updates(wide, state_dir, "casualty_totals", []).current(spark)
+    current = _current(wide, state_dir, "casualty_totals", [])
     return stack_metrics(current, list(CASUALTY_BUCKETS))
 
 
@@ -89,7 +90,7 @@ def stream_sighting_places(
     """The sighting map, one point per known place, kept current."""
     advice = _source(spark, source_dir, ADVICE_SCHEMA, file_pattern, max_files_per_trigger)
     places = places_with_label(advice, SIGHTING)
-    return _updates(places, state_dir, "sighting_places", ["place"]).current(spark)
+    return _current(places, state_dir, "sighting_places", ["place"])
 
 
 def stream_top_category_by_state(
@@ -103,7 +104,7 @@ def stream_top_category_by_state(
         .groupBy("state", F.col("damage_type").alias("category"))
         .count()
     )
-    current = _updates(counts, state_dir, "state_label_counts", ["state", "category"]).current(spark)
+    current = _current(counts, state_dir, "state_label_counts", ["state", "category"])
     return top_states(current)
 
 
@@ -119,7 +120,7 @@ def stream_hourly_tweet_counts(
     """
     tweets = _source(spark, source_dir, GEO_TWEETS_SCHEMA, file_pattern, max_files_per_trigger)
     copies = tweets.groupBy(hour_of("posted_at").alias("hour"), "tweet_id").agg(F.count(F.lit(1)).alias("rows"))
-    return _per_hour(_updates(copies, state_dir, "hourly_copies", ["hour", "tweet_id"]).current(spark))
+    return _per_hour(_current(copies, state_dir, "hourly_copies", ["hour", "tweet_id"]))
 
 
 def _per_hour(copies: DataFrame) -> DataFrame:

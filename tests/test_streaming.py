@@ -12,10 +12,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from stormlens.plans import advice as A
 from stormlens.plans import damage as D
 from stormlens.sources import read_table
+from stormlens.streaming import append_changes, latest_rows
 from stormlens.streaming import views as S
 from tests.compare import as_multiset
 
@@ -104,24 +106,17 @@ def test_watermarked_counts_close_hours(spark, sf0001, dirs):
     assert all(r["tweets"] <= r["rows"] for r in got)
 
 
-def test_update_log_compacts_without_changing_results(spark, dirs):
-    from pyspark.sql import types as T
-
-    from stormlens.streaming.sinks import UpdateLog
-
-    _, state = dirs
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    log = UpdateLog(f"{state}/log", ["k"], schema, compact_every=3)
-    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [("a", 5)]]):
-        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
-    first = sorted(map(tuple, log.current(spark).collect()), key=repr)
-    assert first == sorted([("a", 5), ("b", 1), (None, 1)], key=repr)
-    log.write_batch(spark.createDataFrame([("b", 7)], schema), 4)
-    log.write_batch(spark.createDataFrame([("b", 7)], schema), 4)  # a replayed batch writes the same rows again
-    again = sorted(map(tuple, log.current(spark).collect()), key=repr)
-    assert again == sorted([("a", 5), ("b", 7), (None, 1)], key=repr)
-    emitted = sorted(map(tuple, log.changes(spark).collect()), key=repr)
-    assert emitted == sorted([("a", 1, 0), (None, 1, 0), ("a", 2, 1), ("b", 1, 2), ("a", 5, 3), ("b", 7, 4)], key=repr)
+def test_current_rows_are_the_latest_per_key(spark, dirs):
+    path, schema = f"{dirs[1]}/changes", T.StructType().add("k", "string").add("n", "long")
+    current = lambda keys=("k",): sorted(map(tuple, latest_rows(spark, path, keys, schema).collect()), key=repr)
+    assert current() == current(()) == []
+    write = append_changes(path)
+    # The last batch is written twice, as after a failure.
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [("a", 5)], [("b", 7)]]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    write(spark.createDataFrame([("b", 7)], schema), 4)
+    assert current() == sorted([("a", 5), ("b", 7), (None, 1)], key=repr)
+    assert current(()) == [("b", 7)]
 
 
 STREAMS = {
@@ -147,22 +142,6 @@ def test_a_table_of_part_files_streams_like_one_file(spark, odd, dirs, name):
     assert rows and rows == as_multiset(cut.collect())
 
 
-def test_an_interrupted_snapshot_is_not_read(spark, dirs):
-    from pyspark.sql import types as T
-
-    from stormlens.streaming.sinks import UpdateLog
-
-    _, state = dirs
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    log = UpdateLog(f"{state}/log", ["k"], schema, compact_every=2)
-    for batch_id, row in enumerate([("a", 1), ("b", 2)]):
-        log.write_batch(spark.createDataFrame([row], schema), batch_id)
-    os.makedirs(f"{state}/log.snapshots/upto=1")
-    os.makedirs(f"{state}/log.snapshots/upto=1-left")
-    for _ in range(2):
-        assert sorted(map(tuple, log.current(spark).collect())) == [("a", 1), ("b", 2)]
-
-
 @pytest.mark.parametrize("parts", [1, 2, 4])
 def test_closed_hours_do_not_depend_on_how_rows_are_delivered(spark, dirs, parts):
     import datetime as dt
