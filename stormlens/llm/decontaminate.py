@@ -1,142 +1,133 @@
 """Find benchmark passages in documents by a prefix-filtered set join.
 
-Every benchmark item is cut into windows of consecutive words, and every
-window into shingles. A window lies in a document only if all its shingles
-do, so it is enough to look up one of them: the shingle that is rarest in the
-documents. Where one is found, its place says where the window would have to
-begin and end; if it fits, the words are compared.
+Every benchmark item is cut into windows of consecutive words, and every window
+into shingles. A window lies in a document only if all its shingles do, so it is
+enough to join on one of them: the one that is rarest in the documents. Where it
+is found, its place says where the window would have to begin and end; if it
+fits, the words are compared.
+
+Of the documents, only shingles that the benchmark may have are passed on, told
+by a filter of fixed size. Words travel as 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlens.llm.texts import map_texts, slices
-from stormlens.workspace import shared_dir
+from stormlens.workspace import new_version, shared_dir
 
-#: Bytes of benchmark text that one pass over the documents looks for; more text takes more passes.
-BLOCK_BYTES = 4 << 20
+#: Slots of the filter by which documents know the benchmark's shingles (16 MB), and of one of the bitmaps that Spark makes, as powers of two.
+SLOT_BITS, BLOCK_BITS = 27, 15
 
 #: Letters and digits as lower case, everything else in ASCII as a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-#: An item's key and its words.
-Item = tuple[str | None, list[bytes]]
-Shingle = tuple[bytes, ...]
 
+def hash_words(text: bytes | None) -> list[int]:
+    """Hashes of the runs of ASCII letters and digits and of non-ASCII characters, with A-Z as lower case."""
+    return list(map(xxhash.xxh3_64_intdigest, (text or b"").translate(_WORD_BYTES).split()))
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Runs of ASCII letters and digits and of non-ASCII characters, with A-Z as lower case."""
-    return (text or b"").translate(_WORD_BYTES).split()
 
+def hash_shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive words."""
+    count = max(len(words) - size + 1, 0)
+    mixed = np.full(count, size, np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ words[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
 
-def shingles(words: list[bytes], size: int) -> Iterator[Shingle]:
-    """All runs of ``size`` consecutive words, in order."""
-    return zip(*(words[i:] for i in range(size)))
 
+def cut_windows(benchmark: DataFrame, key: str, text: str, window: int, shingle: int) -> DataFrame:
+    """All windows of all items: ``item``, ``words`` (their hashes), ``size`` of a shingle and ``shingles`` in order.
 
-def count_shingles(docs: DataFrame, text: str, wanted: set[Shingle]) -> Counter:
-    """In how many documents each of the ``wanted`` shingles occurs."""
-    order = sorted(wanted)
-    known = docs.sparkSession.sparkContext.broadcast({s: i for i, s in enumerate(order)})
+    An item with fewer words than a window is one window.
+    """
+    schema = pa.schema([("item", pa.string()), ("words", pa.binary()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64()))])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, seen = known.value, Counter()
-        sizes = {len(s) for s in place}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 0):
-                for t in part.column(0).cast(pa.binary()).to_pylist():
-                    words = words_of(t)
-                    for size in sizes:
-                        seen.update(set(filter(place.__contains__, shingles(words, size))))
-        rows = [pa.array([place[s] for s in seen], pa.int64()), pa.array(seen.values(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(rows, ["shingle", "n"])
-
-    counts = docs.select(F.col(text).cast("string")).mapInArrow(count, "shingle long, n long")
-    return Counter({order[r.shingle]: r.n for r in counts.groupBy("shingle").agg(F.sum("n").alias("n")).collect()})
-
-
-def index_windows(items: list[Item], window: int, shingle: int, seen: Counter) -> dict[Shingle, list[tuple]]:
-    """For each window its rarest shingle: (item, first word, last word, place of the shingle) by shingle.
-
-    An item with fewer words than a window is one window. A window with a
-    shingle that no document has is left out.
+            for part in slices(batch, 1):
+                for item, value in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
+                    words = np.array(hash_words(value), np.uint64)
+                    length = min(window, len(words))
+                    size = min(shingle, length)
+                    parts = hash_shingles(words, size).view(np.int64) if length else ()
+                    made = [
+                        {"item": item, "words": words[i : i + length].tobytes(), "size": size, "shingles": parts[i : i + length - size + 1]}
+                        for i in range(len(words) - length + 1 if length else 0)
+                    ]
+                    yield pa.RecordBatch.from_pylist(made, schema)
+
+    rows = benchmark.select(F.col(key).cast("string"), F.col(text).cast("string"))
+    return rows.mapInArrow(run, "item string, words binary, size int, shingles array<long>")
+
+
+def build_filter(windows: DataFrame) -> np.ndarray:
+    """A bit for every slot that a shingle of the windows falls into."""
+    slot = F.explode(F.transform("shingles", lambda s: s.bitwiseAND((1 << SLOT_BITS) - 1))).alias("slot")
+    block, bit = F.shiftright("slot", BLOCK_BITS), F.col("slot").bitwiseAND((1 << BLOCK_BITS) - 1)
+    table = np.zeros((1 << (SLOT_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
+    for row in windows.select(slot).groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits")).collect():
+        table[row.block] = np.frombuffer(row.bits, np.uint8)
+    return table.ravel()
+
+
+def _candidates(docs: DataFrame, text: str, windows: DataFrame, window: int, shingle: int) -> DataFrame:
+    """``key`` and ``n_words`` of every document, and the ``hits``: shingles that the benchmark may have.
+
+    A hit has its ``place``, the ``words`` around it as far as a window may reach,
+    and how many of them come ``before`` it.
     """
-    index = defaultdict(list)
-    for at, (_, words) in enumerate(items):
-        length = min(window, len(words))
-        size = min(shingle, length)
-        parts = list(shingles(words, size)) if words else []
-        for start in range(len(words) - length + 1 if words else 0):
-            inside = range(start, start + length - size + 1)
-            rarest = min(inside, key=lambda i: (seen[parts[i]], parts[i]))
-            if seen[parts[rarest]]:
-                index[parts[rarest]].append((at, start, start + length, rarest - start))
-    return dict(index)
-
-
-def merge_spans(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Sorted spans with those that touch or overlap made one."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _find(docs: DataFrame, items: list[Item], window: int, shingle: int) -> DataFrame:
-    """Add what one block of benchmark items finds to ``spans`` and ``items``."""
-    wanted = {s for _, words in items if words for s in shingles(words, min(shingle, window, len(words)))}
-    index = index_windows(items, window, shingle, count_shingles(docs, "text", wanted) if wanted else Counter())
-    shared = docs.sparkSession.sparkContext.broadcast((index, items))
+    sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
+    shared = docs.sparkSession.sparkContext.broadcast(build_filter(windows))
 
     def prepare():
-        index, items = shared.value
-        sizes = sorted({len(s) for s in index})
-
-        def search(text: bytes | None):
-            words, spans, hit = words_of(text), set(), set()
+        bits = shared.value
+
+        def search(texts: list[bytes | None]) -> tuple[list[int], list[list[dict]]]:
+            own = [hash_words(t) for t in texts]
+            counts = np.fromiter(map(len, own), np.int64, len(own))
+            words = np.fromiter((w for words in own for w in words), np.uint64, int(counts.sum()))
+            ends = np.cumsum(counts)
+            hits: list[list[dict]] = [[] for _ in texts]
             for size in sizes:
-                if index.keys().isdisjoint(shingles(words, size)):
-                    continue
-                for place, s in enumerate(shingles(words, size)):
-                    for item, first, last, offset in index.get(s, ()):
-                        start = place - offset
-                        end = start + last - first
-                        if start >= 0 and words[start:end] == items[item][1][first:last]:
-                            spans.add((start, end))
-                            hit.add(items[item][0])
-            return len(words), merge_spans(spans), list(hit)
-
-        return lambda texts: list(zip(*map(search, texts)))
-
-    span = T.StructType().add("start", "long").add("end", "long")
-    new = T.StructType().add("n_words", "long").add("more_spans", T.ArrayType(span)).add("more_items", T.ArrayType(T.StringType()))
-    return map_texts(docs, "text", {c: F.col(c) for c in docs.columns}, new, prepare).select(
-        "key", "text", "n_words",
-        F.concat("spans", "more_spans").alias("spans"), F.array_union("items", "more_items").alias("items"),
+                made = hash_shingles(words, size)
+                slot = made & np.uint64((1 << SLOT_BITS) - 1)
+                found = np.flatnonzero(bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                doc = np.searchsorted(ends, found, "right")
+                inside = found + size <= ends[doc]
+                reach = window - size if size == shingle else 0  # a window of fewer words than a shingle is all shingle
+                for at, d, value in zip(found[inside].tolist(), doc[inside].tolist(), made[found[inside]].view(np.int64).tolist()):
+                    begin = int(ends[d] - counts[d])
+                    low = max(begin, at - reach)
+                    around = words[low : min(int(ends[d]), at + size + reach)].tobytes()
+                    hits[d].append({"shingle": value, "place": at - begin, "before": at - low, "words": around})
+            return counts.tolist(), hits
+
+        return search
+
+    hit = T.StructType().add("shingle", "long").add("place", "long").add("before", "integer").add("words", "binary")
+    return map_texts(docs, text, {"key": F.col("key")}, T.StructType().add("n_words", "long").add("hits", T.ArrayType(hit)), prepare)
+
+
+def _rarest(windows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each distinct window (``words``) with its rarest ``shingle`` and where in it that lies; none if a shingle never occurs."""
+    seen = hits.groupBy("shingle").agg(F.count("*").alias("n"))
+    parts = windows.select("words", "shingles").dropDuplicates(["words"]).select(
+        "words", F.size("shingles").alias("wanted"), F.posexplode("shingles").alias("offset", "shingle")
     )
-
-
-def _blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[Item]]:
-    """Benchmark items in blocks of about ``BLOCK_BYTES``; one empty block if there are none."""
-    block, size = [], 0
-    for row in benchmark.select(F.col(key).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        words = words_of((row[1] or "").encode())
-        if size and size + len(row[1] or "") > BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((row[0], words))
-        size += len(row[1] or "")
-    yield block
+    best = F.min(F.struct("n", "offset", "shingle")).alias("best")
+    found = parts.join(seen, "shingle").groupBy("words", "wanted").agg(F.count("*").alias("found"), best)
+    return found.where("found = wanted").select("words", "best.offset", "best.shingle")
 
 
 def benchmark_passages(
@@ -147,22 +138,35 @@ def benchmark_passages(
     """Find every occurrence of a benchmark window in every whole text.
 
     Returns one row per row of ``docs``: ``key``, ``n_words``, ``spans`` (word
-    positions that windows cover, end exclusive), ``n_hit`` (how many words
-    they cover) and ``items`` (keys, as text, of the items found). NULL and
+    positions of the windows found, end exclusive, sorted), ``n_hit`` (how many
+    words they cover) and ``items`` (keys, as text, of the items found). NULL and
     empty texts have no words. Repeated items and rows are found each time.
     """
-    none = F.array().cast("array<struct<start:long,end:long>>"), F.array().cast("array<string>")
-    state = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), none[0].alias("spans"), none[1].alias("items"))
-    for number, block in enumerate(_blocks(benchmark, item_key, item_text)):
-        if number:
-            shared_dir(docs.sparkSession)
-            state = state.select("key", "text", "spans", "items").checkpoint()
-        state = _find(state, block, window, shingle)
+    spark = docs.sparkSession
+    shared_dir(spark)
+    windows = cut_windows(benchmark, item_key, item_text, window, shingle).checkpoint()
+    folder = new_version(spark, "passage_hits")
+    searched = _candidates(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", windows, window, shingle)
+    searched.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+
+    hits = rows.select("row", F.explode("hits").alias("hit")).select("row", "hit.shingle", "hit.place", "hit.before", F.col("hit.words").alias("around"))
+    start = F.col("place") - F.col("offset")
+    same = F.substring("around", (F.col("before") - F.col("offset")) * 8 + 1, F.octet_length("words")) == F.col("words")
+    found = hits.join(_rarest(windows, hits), "shingle").where((F.col("before") >= F.col("offset")) & same).select(
+        "row", "words", F.struct(start.alias("start"), (start + F.octet_length("words") / 8).cast("long").alias("end")).alias("span")
+    ).checkpoint()
+    spans = found.groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    items = found.select("row", "words").distinct().join(windows.select("words", "item").distinct(), "words").groupBy("row").agg(F.collect_set("item").alias("items"))
     covered = F.aggregate(
-        F.sort_array("spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
+        "spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda a, s: F.struct(
             (a.n + F.greatest(s.end - F.greatest(s.start, a.end), F.lit(0))).alias("n"), F.greatest(a.end, s.end).alias("end")
         ),
         lambda a: a.n,
     )
-    return state.select(F.col("key").alias(key), "n_words", "spans", covered.alias("n_hit"), "items")
+    none = F.array().cast("array<struct<start:long,end:long>>"), F.array().cast("array<string>")
+    return rows.select("row", "key", "n_words").join(spans.join(items, "row", "left"), "row", "left").select(
+        F.col("key").alias(key), "n_words", F.coalesce("spans", none[0]).alias("spans"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none[1]).alias("items"),
+    )

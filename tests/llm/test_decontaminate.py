@@ -54,8 +54,8 @@ def test_other_window_and_shingle_lengths(spark):
     check(spark, *texts_and_items(), window=6, shingle=1)
 
 
-def test_a_benchmark_in_several_blocks_finds_the_same(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 60)
+def test_a_crowded_filter_finds_the_same(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SLOT_BITS", 15)
     check(spark, *texts_and_items())
 
 
