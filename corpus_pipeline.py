@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from stormlens.llm import queries, quality_rules, secrets, simhash
 from stormlens.llm.byte_bpe import encode_texts
 from stormlens.llm.decontaminate import benchmark_passages
-from stormlens.llm.texts import whole_row
 from stormlens.sources.tables import table_path
 from stormlens.workspace import new_version
 
@@ -29,10 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    rows = docs.select(whole_row(docs).alias("document"), "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    found = benchmark_passages(rows, "document", "text", benchmark, "item_id", "text", window=10)
-    return found.where("n_hit = 0").select("document.*")
+    found = benchmark_passages(docs.select(digest, "text"), "digest", "text", benchmark, "item_id", "text", window=10)
+    return docs.join(found.where("n_hit > 0").select("digest").distinct(), digest == F.col("digest"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
