@@ -1,4 +1,4 @@
-"""Elias-Fano coding of sorted integers, searched where it lies on disk.
+"""Elias-Fano coding of sorted integers, read where it lies on disk.
 
 Of each value the low bits are packed side by side, and the high bits are
 counted in unary, so n values up to u take about 2 + log2(u / n) bits each.
@@ -11,35 +11,69 @@ import os
 
 import numpy as np
 
-_BLOCK = 64
+#: Bits whose ones and zeros are counted together.
+_BLOCK = 512
 _AT_ONCE = 1 << 16
-#: Position of the (i+1)-th zero bit of each byte, lowest bit first.
-_ZERO_AT = np.zeros((256, 8), np.uint8)
+#: Position of the (i+1)-th one bit of each byte, lowest bit first.
+_ONE_AT = np.zeros((256, 8), np.uint8)
 for _byte in range(256):
-    _zeros = [i for i in range(8) if not _byte >> i & 1]
-    _ZERO_AT[_byte, : len(_zeros)] = _zeros
+    _ones = [i for i in range(8) if _byte >> i & 1]
+    _ONE_AT[_byte, : len(_ones)] = _ones
+
+
+def pack(path: str, values: np.ndarray, bits: int) -> None:
+    """Store the lowest ``bits`` (at most 56) of each unsigned 64-bit value side by side."""
+    parts = [
+        np.packbits(np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :bits], bitorder="little")
+        for part in (values[i : i + _AT_ONCE] for i in range(0, len(values), _AT_ONCE))
+    ]
+    np.save(path, np.concatenate([*parts, np.zeros(8, np.uint8)]))
+
+
+class Packed:
+    """Values that ``pack`` stored."""
+
+    def __init__(self, path: str, bits: int):
+        stored = np.load(path, mmap_mode="r")
+        self.bits, self.mask = np.uint64(bits), np.uint64((1 << bits) - 1)
+        self.words = np.ndarray((len(stored) - 7,), "<u8", stored, strides=(1,))  # eight bytes from any byte on
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        bit = at.astype(np.uint64) * self.bits
+        return self.words[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)) & self.mask
+
+    def search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Where each ``wanted`` value lies between ``first`` and ``end``, which hold ascending values, or -1."""
+        low, last = first.copy(), end.copy()
+        left = np.flatnonzero(low < last)
+        while len(left):  # halve what is left of each range
+            middle = (low[left] + last[left]) >> 1
+            less = self[middle] < wanted[left]
+            low[left[less]] = middle[less] + 1
+            last[left[~less]] = middle[~less]
+            left = left[low[left] < last[left]]
+        inside = np.flatnonzero(low < end)
+        inside = inside[self[low[inside]] == wanted[inside]]
+        found = np.full(len(wanted), -1, np.int64)
+        found[inside] = low[inside]
+        return found
 
 
 def write(folder: str, values: np.ndarray) -> None:
-    """Store distinct sorted unsigned 64-bit ``values`` in a new ``folder``."""
+    """Store ascending unsigned 64-bit ``values`` in a new ``folder``; equal values may follow each other."""
     os.makedirs(folder)
     base = values[0] if len(values) else np.uint64(0)
     values = values - base
     span = int(values[-1]) // len(values) if len(values) else 0
     low_bits = min(max(span.bit_length() - 1, 0), 56)
     high = (values >> np.uint64(low_bits)).astype(np.int64)
-    bits = np.zeros(-(-(len(values) + (int(high[-1]) if len(values) else 0) + 2) // (8 * _BLOCK)) * 8 * _BLOCK, np.uint8)
+    bits = np.zeros(-(-(len(values) + (int(high[-1]) if len(values) else 0) + 2) // _BLOCK) * _BLOCK, np.uint8)
     bits[high + np.arange(len(values))] = 1
-    packed = np.packbits(bits, bitorder="little")
-    zeros = np.concatenate([[0], np.cumsum((bits == 0).reshape(-1, 8 * _BLOCK).sum(1))])
-    low = [
-        np.packbits(np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :low_bits], bitorder="little")
-        for part in (values[i : i + _AT_ONCE] for i in range(0, len(values), _AT_ONCE))
-    ]
+    ones = np.concatenate([[0], np.cumsum(bits.reshape(-1, _BLOCK).sum(1, dtype=np.int64))])
     np.save(f"{folder}/head.npy", np.array([base, low_bits, len(values)], np.uint64))
-    np.save(f"{folder}/high.npy", packed)
-    np.save(f"{folder}/zeros.npy", zeros)
-    np.save(f"{folder}/low.npy", np.concatenate([*low, np.zeros(8, np.uint8)]))
+    np.save(f"{folder}/high.npy", np.packbits(bits, bitorder="little"))
+    np.save(f"{folder}/before.npy", np.stack([np.arange(len(ones)) * _BLOCK - ones, ones]))  # zeros and ones before each block
+    pack(f"{folder}/low.npy", values, low_bits)
 
 
 class EliasFano:
@@ -49,47 +83,44 @@ class EliasFano:
         head = np.load(f"{folder}/head.npy")
         self.base, self.low_bits, self.size = head[0], head[1], int(head[2])
         self.high = np.load(f"{folder}/high.npy", mmap_mode="r")
-        self.zeros = np.load(f"{folder}/zeros.npy", mmap_mode="r")
-        low = np.load(f"{folder}/low.npy", mmap_mode="r")
-        self.words = np.ndarray((len(low) - 7,), "<u8", low, strides=(1,))  # eight bytes from any byte on
-
-    def _low(self, at: np.ndarray) -> np.ndarray:
-        bit = at.astype(np.uint64) * self.low_bits
-        return self.words[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)) & ((np.uint64(1) << self.low_bits) - np.uint64(1))
-
-    def _bucket(self, high: np.ndarray) -> np.ndarray:
-        """Bit position where the values with these high bits begin: after as many zeros."""
-        wanted = np.maximum(high - 1, 0)
-        block = np.searchsorted(self.zeros, wanted, "right") - 1
-        rest = wanted - self.zeros[block]
-        rows = self.high.reshape(-1, _BLOCK)[block]
-        seen = np.cumsum(8 - np.bitwise_count(rows), axis=1, dtype=np.int32)
-        byte = (seen <= rest[:, None]).sum(1)
-        line = np.arange(len(high))
-        rest = rest - np.where(byte > 0, seen[line, byte - 1], 0)
-        return np.where(high > 0, block * _BLOCK * 8 + byte * 8 + _ZERO_AT[rows[line, byte], rest] + 1, 0)
+        self.before = np.load(f"{folder}/before.npy", mmap_mode="r")
+        self.low = Packed(f"{folder}/low.npy", int(self.low_bits))
+
+    def _select(self, bit: int, rank: np.ndarray) -> np.ndarray:
+        """Position among the high bits of the (rank+1)-th that equals ``bit``."""
+        block = np.searchsorted(self.before[bit], rank, "right") - 1
+        rest = rank - self.before[bit][block]
+        line = np.arange(len(rank))
+        rows = self.high.view("<u8").reshape(-1, _BLOCK // 64)[block]
+        rows = rows if bit else ~rows
+        position = block * _BLOCK
+        for width in (64, 8):  # first the word within the block, then the byte within the word
+            seen = np.cumsum(np.bitwise_count(rows), axis=1, dtype=np.int64)
+            at = (seen <= rest[:, None]).sum(1)
+            rest = rest - np.where(at > 0, seen[line, at - 1], 0)
+            position = position + at * width
+            rows = rows[line, at]
+            rows = rows.view(np.uint8).reshape(-1, 8) if width == 64 else rows
+        return position + _ONE_AT[rows, rest]
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        return np.concatenate([np.empty(0, np.uint64), *(self._at(places[i : i + _AT_ONCE]) for i in range(0, len(places), _AT_ONCE))])
+
+    def _at(self, places: np.ndarray) -> np.ndarray:
+        high = (self._select(1, places) - places).astype(np.uint64)
+        return (high << self.low_bits | self.low[places]) + self.base
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each of the unsigned 64-bit ``values``, or -1."""
+        """A place of each of the unsigned 64-bit ``values``, or -1."""
         return np.concatenate([np.empty(0, np.int64), *(self._find(values[i : i + _AT_ONCE]) for i in range(0, len(values), _AT_ONCE))])
 
     def _find(self, values: np.ndarray) -> np.ndarray:
         found = np.full(len(values), -1, np.int64)
         relative = values - self.base
         high = relative >> self.low_bits
-        open_ = np.flatnonzero((values >= self.base) & (high < np.uint64(self.zeros[-1]))) if self.size else found[:0]
+        open_ = np.flatnonzero((values >= self.base) & (high < np.uint64(self.before[0, -1]))) if self.size else found[:0]
         high = high[open_].astype(np.int64)
-        low = relative[open_] & ((np.uint64(1) << self.low_bits) - np.uint64(1))
-        first, end = self._bucket(high) - high, self._bucket(high + 1) - high - 1
-        last = end.copy()
-        left = np.flatnonzero(first < last)
-        while len(left):  # halve what is left of each bucket until its successor is known
-            middle = (first[left] + last[left]) >> 1
-            less = self._low(middle) < low[left]
-            first[left[less]] = middle[less] + 1
-            last[left[~less]] = middle[~less]
-            left = left[first[left] < last[left]]
-        inside = np.flatnonzero(first < end)
-        inside = inside[self._low(first[inside]) == low[inside]]
-        found[open_[inside]] = first[inside]
+        first = np.where(high > 0, self._select(0, np.maximum(high - 1, 0)) + 1, 0) - high
+        found[open_] = self.low.search(first, self._select(0, high) - high, relative[open_] & self.low.mask)
         return found

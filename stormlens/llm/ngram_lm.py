@@ -1,19 +1,23 @@
-"""Text probabilities from a word-pair model held in an n-gram trie on disk.
-
-The first level of the trie holds every word of the training texts, the second
-every pair of neighbours. A node is found by its context's place and its own
-word, so each level is one sorted sequence of numbers, stored with Elias-Fano
-coding in segments that tasks build independently. Probabilities are smoothed,
-then rounded to a byte. Scoring maps the levels into memory and searches them
-for the successors of each word.
-
-The levels lie in a folder that all executors have mounted. They grow with the
-corpus; no task loads them whole.
+"""Text probabilities from an n-gram trie on disk.
+
+The first level of the trie holds every word of the training texts, each
+further level the words that follow a node of the level before. The nodes of a
+level are sorted by their parent; Elias-Fano coded pointers tell where the
+successors of each parent begin, and a word is searched among those only. With
+every node goes its smoothed probability and the weight it gives to shorter
+contexts, both rounded to a byte.
+
+Levels are stored in segments that tasks build independently, each for about
+as many tokens as the next. They lie in a folder that all executors have
+mounted, and grow with the corpus; tasks map what they search into memory and
+keep few segments open.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections import OrderedDict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -30,156 +34,279 @@ from stormlens.llm import elias_fano
 from stormlens.llm.texts import LOWER, map_texts, slices
 from stormlens.workspace import new_version
 
-#: Tokens that a task counts before it passes the counts on, and that one segment of word pairs stands for.
+#: Tokens that a task counts before it passes the counts on, and that one segment stands for (up to twice as many).
 SEGMENT_TOKENS = 4_000_000
-#: How many observations the single-word model is worth beside those of a word's successors.
+#: Segments of a level that a task keeps mapped.
+OPEN_SEGMENTS = 512
+#: How many observations the next shorter context is worth beside those of a context's own successors.
 SMOOTHING = 10.0
-#: Step of the rounded negative base-10 logarithms.
-STEP = 0.05
+#: Step of the rounded negative base-10 logarithms in the trie, and of those that travel to the tasks which build it.
+STEP, FINE_STEP = 0.05, 0.001
 #: Stands for the end of a text, and so also for what precedes its first word; no word contains a space.
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 
-_COUNTS = "segment int, keys binary, counts binary"
+_COUNTS = "segment int, keys binary, counts binary, shorter binary"
 
 
 def tokenize(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of the texts, each text closed by ``END``, and the number of tokens of each.
+    """Hashes of all tokens of the texts, each text between two ``END``, and the number of tokens of each without the first.
 
     Words end at ASCII white space; A-Z count as lower case.
     """
     words = [(t or b"").translate(LOWER).split() for t in texts]
     sizes = np.array([len(w) + 1 for w in words], np.int64)
-    flat = [w for own in words for w in (*own, b" ")]
+    flat = [w for own in words for w in (b" ", *own, b" ")]
     return np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat)), sizes
 
 
+def _rounded(logs: np.ndarray, step: float, kind: type) -> np.ndarray:
+    return np.clip(np.rint(-logs / step), 0, np.iinfo(kind).max).astype(kind)
+
+
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Bytes of equal significance side by side, which compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_bytes(parts: pd.Series, kind: type) -> np.ndarray:
+    rows = [np.frombuffer(p, np.uint8).reshape(np.dtype(kind).itemsize, -1).T for p in parts]
+    return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
+
+
+class WordSegment:
+    """Words in the order of their hashes, with their counts."""
+
+    def __init__(self, folder: str):
+        self.hashes, self.values = elias_fano.EliasFano(f"{folder}/hashes"), np.load(f"{folder}/values.npy", mmap_mode="r")
+
+    @staticmethod
+    def write(folder: str, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> None:
+        elias_fano.write(f"{folder}/hashes", keys)
+        np.save(f"{folder}/values.npy", counts.astype(np.min_scalar_type(int(counts.max())))[:, None])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        return self.hashes.find(keys)
+
+
+class SuccessorSegment:
+    """Successors of neighbouring parents, with their rounded probabilities and weights of shorter contexts.
+
+    A key is the parent's place within the segment times the number of distinct
+    words, plus the word's place.
+    """
+
+    def __init__(self, folder: str, n_words: int):
+        self.n_words = np.uint64(n_words)
+        self.pointers = elias_fano.EliasFano(f"{folder}/pointers")
+        self.words = elias_fano.Packed(f"{folder}/words.npy", n_words.bit_length())
+        self.values = np.load(f"{folder}/values.npy", mmap_mode="r")
+
+    @staticmethod
+    def write(folder: str, n_words: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> None:
+        parents = (keys // np.uint64(n_words)).astype(np.int64)
+        elias_fano.write(f"{folder}/pointers", np.searchsorted(parents, np.arange(parents[-1] + 2)).astype(np.uint64))
+        elias_fano.pack(f"{folder}/words.npy", keys % np.uint64(n_words), n_words.bit_length())
+        weight, probability = (-FINE_STEP * part for part in np.divmod(shorter.astype(np.int64), 1 << 16))
+        logs = np.stack([weight + np.log10(counts / SMOOTHING + 10.0**probability), _weight(counts)], 1)
+        np.save(f"{folder}/values.npy", _rounded(logs, STEP, np.uint8))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        found = np.full(len(keys), -1, np.int64)
+        parent, word = np.divmod(keys, self.n_words)
+        inside = np.flatnonzero(parent < self.pointers.size - 1)
+        parent = parent[inside].astype(np.int64)
+        first, end = (self.pointers.at(parent + i).astype(np.int64) for i in (0, 1))
+        found[inside] = self.words.search(first, end, word[inside])
+        return found
+
+
+def _weight(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the share that a context seen ``counts`` times leaves to the next shorter one."""
+    return np.log10(SMOOTHING / (counts + SMOOTHING))
+
+
 @dataclass
 class Level:
-    """Segments of one level in the order of their keys, with a small value for every key."""
+    """Segments of one level, and which keys each of them holds.
+
+    Segments begin at a place of the level before (``parents``) and at a word
+    among its successors (``words``), so that a frequent context is spread over
+    several. On the first level they begin at hashes.
+    """
 
-    firsts: np.ndarray
-    folders: list[str]
-    sizes: np.ndarray
-    tokens: int = 0
-    cuts: list[list[float]] = field(default_factory=list)  # places within each segment after every SEGMENT_TOKENS tokens
-    opened: dict = field(default_factory=dict, repr=False)
+    folder: str
+    parents: np.ndarray
+    words: np.ndarray
+    n_words: int = 0  # distinct words of the model; 0 on the first level
+    starts: np.ndarray | None = None  # place of each segment's first node, and the number of nodes
+    tokens: np.ndarray | None = None
+    marks: list[list[float]] = field(default_factory=list)  # places within each segment after every SEGMENT_TOKENS tokens
+    opened: OrderedDict = field(default_factory=OrderedDict, repr=False)
+
+    def __post_init__(self):
+        self.cut, rank = np.unique(self.parents, return_inverse=True)
+        self.codes = rank * self.n_words + self.words
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "opened": {}}
+        return {**self.__dict__, "opened": OrderedDict()}
+
+    def key(self, parent: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segment of a word after a parent, and its key there."""
+        rank = np.searchsorted(self.cut, parent, "right") - 1
+        code = rank * self.n_words + np.where(self.cut[rank] == parent, word, self.n_words - 1)
+        segment = np.searchsorted(self.codes, code, "right") - 1
+        return segment.astype(np.int32), ((parent - self.parents[segment]) * self.n_words + word).astype(np.uint64)
 
-    def _open(self, i: int) -> tuple[elias_fano.EliasFano, np.ndarray]:
+    def hash_key(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segment of a word on the first level, and its key there."""
+        return (np.searchsorted(self.parents, hashes, "right") - 1).astype(np.int32), hashes
+
+    def _open(self, i: int) -> WordSegment | SuccessorSegment:
         if i not in self.opened:
-            self.opened[i] = elias_fano.EliasFano(self.folders[i]), np.load(f"{self.folders[i]}/value.npy", mmap_mode="r")
+            path = f"{self.folder}/{i}"
+            self.opened[i] = SuccessorSegment(path, self.n_words) if self.n_words else WordSegment(path)
+            if len(self.opened) > OPEN_SEGMENTS:
+                self.opened.popitem(last=False)
+        self.opened.move_to_end(i)
         return self.opened[i]
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the level (or -1) and value (or 0) of each of the sorted ``keys``."""
-        place, value = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        cuts = [*np.searchsorted(keys, self.firsts).tolist(), len(keys)]
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a:
-                sequence, values = self._open(i)
-                at = sequence.find(keys[a:b])
-                known = np.flatnonzero(at >= 0)
-                place[a + known] = starts[i] + at[known]
-                value[a + known] = values[at[known]]
-        return place, value
-
-    def values(self, places: np.ndarray) -> np.ndarray:
-        """Values at sorted ``places`` in the level."""
-        cuts = np.searchsorted(places, np.concatenate([[0], np.cumsum(self.sizes)]))
-        parts = [self._open(i)[1][places[a:b] - self.sizes[:i].sum()] for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        return np.concatenate([np.empty(0, np.int64), *parts]).astype(np.int64)
-
-
-def _count(docs: DataFrame, text: str, cuts: np.ndarray, keys_of: Callable[[list], np.ndarray]) -> DataFrame:
-    """Counts of the keys of all texts: packed, combined per task, and dealt to segments that begin at ``cuts``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def dealt() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            at = [0, *np.searchsorted(keys, cuts[1:]).tolist(), len(keys)]
-            rows = [(i, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(at, at[1:])) if b > a]
-            held.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["segment", "keys", "counts"]
-            )
-
-        for batch in batches:
-            for part in slices(batch, 0):
-                held.append(keys_of(part.column(0).cast(pa.binary()).to_pylist()))
-                if sum(map(len, held)) >= SEGMENT_TOKENS:
-                    yield dealt()
-        if held:
-            yield dealt()
-
-    return docs.select(F.col(text).cast("string")).mapInArrow(count, _COUNTS)
-
-
-def _build(counts: DataFrame, folder: str, value_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Level:
-    """Write each segment in a task of its own and return the level they make."""
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
-        order = np.argsort(keys)
-        keys, starts = np.unique(keys[order], return_index=True)
-        counts = np.add.reduceat(counts[order].astype(np.int64), starts)
-        own = f"{folder}/{uuid.uuid4().hex}"  # a repeated task writes a folder of its own
-        elias_fano.write(own, keys)
-        np.save(f"{own}/value.npy", value_of(keys, counts))
-        ends = np.cumsum(counts)
-        marks = np.arange(0, ends[-1], SEGMENT_TOKENS)
-        at = np.searchsorted(ends, marks, "right")
-        cuts = at + (marks - ends[at] + counts[at]) / counts[at]
-        return pd.DataFrame({"first": [str(keys[0])], "folder": [own], "size": [len(keys)], "tokens": [int(ends[-1])], "cuts": [cuts]})
-
-    made = counts.groupBy("segment").applyInPandas(write, "first string, folder string, size long, tokens long, cuts array<double>")
-    rows = sorted(made.collect(), key=lambda r: int(r["first"]))
-    return Level(
-        np.array([int(r["first"]) for r in rows], np.uint64), [r["folder"] for r in rows],
-        np.array([r["size"] for r in rows], np.int64), sum(r["tokens"] for r in rows), [r["cuts"] for r in rows],
-    )
+    def find(self, segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in the level (or -1) and values (or 0) of each key."""
+        place, values = np.full(len(keys), -1, np.int64), np.zeros((len(keys), 2), np.int64)
+        order = np.argsort(segment, kind="stable")
+        present, cuts = np.unique(segment[order], return_index=True)
+        for i, part in zip(present.tolist(), np.split(order, cuts[1:])):
+            if self.starts[i] < self.starts[i + 1]:
+                stored = self._open(i)
+                at = stored.find(keys[part])
+                part, at = part[at >= 0], at[at >= 0]
+                place[part] = self.starts[i] + at
+                values[part] = stored.values[at]
+        return place, values
+
+    def build(self, docs: DataFrame, text: str, keys_of: Callable[[list], tuple[np.ndarray, ...]]) -> Level:
+        """Count the keys of all texts and write every segment in a task of its own."""
+        folder, n_words = self.folder, self.n_words
+        os.makedirs(folder)
+
+        def write(group: pd.DataFrame) -> pd.DataFrame:
+            keys, counts = _from_bytes(group["keys"], np.uint64), _from_bytes(group["counts"], np.uint32)
+            order = np.argsort(keys)
+            keys, first = np.unique(keys[order], return_index=True)
+            counts = np.add.reduceat(counts[order].astype(np.int64), first)
+            shorter = _from_bytes(group["shorter"], np.uint32)[order[first]]
+            own, segment = f"{folder}/{uuid.uuid4().hex}", int(group["segment"].iloc[0])
+            os.makedirs(own)
+            SuccessorSegment.write(own, n_words, keys, counts, shorter) if n_words else WordSegment.write(own, keys, counts, shorter)
+            try:
+                os.rename(own, f"{folder}/{segment}")
+            except OSError:  # another attempt of this task has stored the same
+                if not os.path.isdir(f"{folder}/{segment}"):
+                    raise
+            ends = np.cumsum(counts)
+            marks = np.arange(0, ends[-1], SEGMENT_TOKENS)
+            at = np.searchsorted(ends, marks, "right")
+            marks = at + (marks - ends[at] + counts[at]) / counts[at]
+            return pd.DataFrame({"segment": [segment], "size": [len(keys)], "tokens": [int(ends[-1])], "marks": [marks]})
+
+        counted = docs.select(F.col(text).cast("string")).mapInArrow(lambda batches: _count(batches, keys_of), _COUNTS)
+        rows = counted.groupBy("segment").applyInPandas(write, "segment int, size long, tokens long, marks array<double>").collect()
+        sizes, self.tokens = np.zeros((2, len(self.parents)), np.int64)
+        self.marks = [[] for _ in self.parents]
+        for r in rows:
+            sizes[r["segment"]], self.tokens[r["segment"]], self.marks[r["segment"]] = r["size"], r["tokens"], r["marks"]
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        return self
+
+    def next(self, folder: str, n_words: int) -> Level:
+        """The level after this one, still empty, with segments for equally many tokens."""
+        cuts, since = [], SEGMENT_TOKENS
+        for start, tokens, marks in zip(self.starts.tolist(), self.tokens.tolist(), self.marks):
+            if since + tokens <= SEGMENT_TOKENS:
+                marks = marks[1:]  # small segments go together
+            else:
+                since = 0
+            since += tokens
+            cuts += [(start + int(m), int(m % 1 * n_words)) for m in marks]
+        parents, words = np.array(cuts, np.int64).reshape(-1, 2).T
+        return Level(folder, parents, words, n_words)
+
+
+def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[list], tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Counts of the keys of all texts, combined for many texts and packed by segment."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def dealt() -> pa.RecordBatch:
+        segment, keys, shorter = (np.concatenate(c) for c in zip(*held))
+        held.clear()
+        order = np.lexsort((keys, segment))
+        segment, keys = segment[order], keys[order]
+        new = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (keys[1:] != keys[:-1])]))
+        counts = np.diff(np.append(new, len(keys))).astype(np.uint32)
+        segment, keys, shorter = segment[new], keys[new], shorter[order[new]]
+        present, cuts = np.unique(segment, return_index=True)
+        packed = ([_to_bytes(part) for part in np.split(column, cuts[1:])] for column in (keys, counts, shorter))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(present, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["segment", "keys", "counts", "shorter"]
+        )
+
+    for batch in batches:
+        for part in slices(batch, 0):
+            held.append(keys_of(part.column(0).cast(pa.binary()).to_pylist()))
+            if sum(len(h[0]) for h in held) >= SEGMENT_TOKENS:
+                yield dealt()
+    if any(len(h[0]) for h in held):
+        yield dealt()
 
 
 @dataclass
-class PairModel:
-    """A trie of words and word pairs with the number of training tokens and of distinct ones."""
+class NgramModel:
+    """A trie of words and what follows them, with the number of training tokens and of distinct ones."""
 
-    words: Level
-    pairs: Level
+    levels: list[Level]
     n_tokens: int
     n_distinct: int
 
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of words seen ``counts`` times, by themselves; one share is left for unseen words."""
-        return (counts + 1) / (self.n_tokens + self.n_distinct + 1)
+    def walk(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
+        """Follow all texts through the trie.
 
-    def keys(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count, the count of the one before, whether both are known, and the key of the pair; tokens per text."""
+        Returns, per token and for the end before each text: its place among the
+        words, its count, the logarithm of its probability, and the node that the
+        next token continues (-1 if none) with the weight it leaves to shorter
+        contexts; then the tokens per text.
+        """
         hashes, sizes = tokenize(texts)
-        distinct, at = np.unique(np.concatenate([hashes, [END]]), return_inverse=True)
-        place, count = self.words.find(distinct)
-        place, count = place[at], count[at]
-        before = np.arange(-1, len(hashes) - 1)
-        before[np.concatenate([[0], np.cumsum(sizes)[:-1]])] = len(hashes)  # a text begins after an end
-        known = (place[:-1] >= 0) & (place[before] >= 0)
-        pair = place[before].astype(np.uint64) * np.uint64(self.n_distinct) + place[:-1].astype(np.uint64)
-        return count[:-1], count[before], known, pair, sizes
+        distinct, at = np.unique(hashes, return_inverse=True)
+        place, value = self.levels[0].find(*self.levels[0].hash_key(distinct))
+        word, count = place[at], value[at, 0]
+        log = np.log10((count + 1) / (self.n_tokens + self.n_distinct + 1))
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        context, weight = _shifted(word, _weight(count), begins)
+        for level in self.levels[1:]:
+            log = log + weight
+            known = np.flatnonzero((context >= 0) & (word >= 0))
+            place, value = level.find(*level.key(context[known], word[known]))
+            known, place, value = known[place >= 0], place[place >= 0], value[place >= 0]
+            log[known] = -STEP * value[:, 0]
+            node, left = np.full(len(word), -1, np.int64), np.zeros(len(word))
+            node[known], left[known] = place, -STEP * value[:, 1]
+            context, weight = _shifted(node, left, begins)
+        return word, count, log, context, weight, sizes
 
     def score(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-        """Per text: tokens, known tokens, and base-10 logarithms of its probability by single words and by pairs."""
-        count, count_before, known, pair, sizes = self.keys(texts)
-        single = self.single(count)
-        log = np.log10(single * SMOOTHING / (count_before + SMOOTHING))
-        distinct, at = np.unique(pair[known], return_inverse=True)
-        place, value = self.pairs.find(distinct)
-        log[known] = np.where(place[at] >= 0, -STEP * value[at], log[known])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        return sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.add.reduceat(np.log10(single), starts), np.add.reduceat(log, starts)
+        """Per text: tokens, known tokens, and base-10 logarithms of its probability by single words and by the whole trie."""
+        _, count, log, _, _, sizes = self.walk(texts)
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        single = np.log10((count + 1) / (self.n_tokens + self.n_distinct + 1))
+        single[begins] = log[begins] = count[begins] = 0  # the end before a text is no token of it
+        return sizes, np.add.reduceat((count > 0).astype(np.int64), begins), np.add.reduceat(single, begins), np.add.reduceat(log, begins)
+
+
+def _shifted(node: np.ndarray, weight: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the node before it and that node's weight; none where a text begins."""
+    node, weight = np.concatenate([[-1], node[:-1]]), np.concatenate([[0.0], weight[:-1]])
+    node[begins], weight[begins] = -1, 0
+    return node, weight
 
 
 def mounted_folder(docs: DataFrame) -> str:
@@ -190,43 +317,39 @@ def mounted_folder(docs: DataFrame) -> str:
     return uri.path
 
 
-def fit(docs: DataFrame, text: str, folder: str | None = None) -> PairModel:
-    """Count all words and word pairs of ``docs`` and store them as a trie under ``folder``."""
+def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = 3) -> NgramModel:
+    """Count all sequences of up to ``order`` tokens of ``docs`` and store them as a trie under ``folder``."""
     folder = folder or mounted_folder(docs)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
-    small = lambda keys, counts: counts.astype(np.min_scalar_type(int(counts.max())))
-    words = _build(_count(docs, text, even, lambda texts: tokenize(texts)[0]), f"{folder}/words", small)
-    n = int(words.sizes.sum())
-    if n >= 1 << 32:
-        raise ValueError("more distinct words than a pair's key can hold")
-    model = PairModel(words, Level(np.empty(0, np.uint64), [], np.empty(0, np.int64)), words.tokens, n)
-    if not n:
-        return model
-
-    # Segments of pairs stand for equally many tokens; a word with more than that is cut among its successors.
-    offsets = np.concatenate([[0], np.cumsum(words.sizes)])
-    cuts = np.array([(int(o) + int(c)) * n + int(c % 1 * n) for o, own in zip(offsets, words.cuts) for c in own], np.uint64)
-
-    def rounded(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        def count_of(places: np.ndarray) -> np.ndarray:
-            distinct, at = np.unique(places.astype(np.int64), return_inverse=True)
-            return words.values(distinct)[at]
-
-        before, word = count_of(keys // np.uint64(n)), count_of(keys % np.uint64(n))
-        share = (counts + SMOOTHING * model.single(word)) / (before + SMOOTHING)
-        return np.clip(np.rint(-np.log10(share) / STEP), 0, 255).astype(np.uint8)
-
-    model.pairs = _build(_count(docs, text, cuts, lambda texts: model.keys(texts)[3]), f"{folder}/pairs", rounded)
+    words = Level(f"{folder}/1", np.array([(i << 64) // parts for i in range(parts)], np.uint64), np.zeros(parts, np.int64))
+
+    def single(texts: list) -> tuple[np.ndarray, ...]:
+        hashes, sizes = tokenize(texts)
+        hashes = np.delete(hashes, np.cumsum(sizes + 1) - sizes - 1)
+        return *words.hash_key(hashes), np.zeros(len(hashes), np.uint32)
+
+    words.build(docs, text, single)
+    model = NgramModel([words], int(words.tokens.sum()), int(words.starts[-1]))
+    while model.n_tokens and len(model.levels) < order:
+        level = model.levels[-1].next(f"{folder}/{len(model.levels) + 1}", model.n_distinct)
+
+        def following(texts: list) -> tuple[np.ndarray, ...]:
+            word, _, log, context, weight, _ = model.walk(texts)
+            known = context >= 0
+            shorter = _rounded(weight[known], FINE_STEP, np.uint16).astype(np.uint32) << 16 | _rounded(log[known], FINE_STEP, np.uint16)
+            return *level.key(context[known], word[known]), shorter
+
+        level.build(docs, text, following)
+        model = NgramModel([*model.levels, level], model.n_tokens, model.n_distinct)
     return model
 
 
-def score(docs: DataFrame, text: str, keep: dict[str, Column], model: PairModel) -> DataFrame:
+def score(docs: DataFrame, text: str, keep: dict[str, Column], model: NgramModel) -> DataFrame:
     """Return the ``keep`` columns and, for each whole text, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     Scores are base-10 logarithms of the text's probability: ``base_score`` by
-    single words, ``score`` by words after the one before. NULL and empty texts
-    consist of their end alone.
+    single words, ``score`` by each token after those before it. NULL and empty
+    texts consist of their end alone.
     """
     new = T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
     return map_texts(docs, text, keep, new, lambda: model.score)
