@@ -13,7 +13,8 @@ import numpy as np
 
 #: Bits whose ones and zeros are counted together.
 _BLOCK = 512
-_AT_ONCE = 1 << 16
+#: Values handled together, few enough to stay in a processor's cache.
+_AT_ONCE = 1 << 15
 #: Position of the (i+1)-th one bit of each byte, lowest bit first.
 _ONE_AT = np.zeros((256, 8), np.uint8)
 for _byte in range(256):
@@ -44,6 +45,10 @@ class Packed:
 
     def search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Where each ``wanted`` value lies between ``first`` and ``end``, which hold ascending values, or -1."""
+        parts = (slice(i, i + _AT_ONCE) for i in range(0, len(wanted), _AT_ONCE))
+        return np.concatenate([np.empty(0, np.int64), *(self._search(first[p], end[p], wanted[p]) for p in parts)])
+
+    def _search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         low, last = first.copy(), end.copy()
         left = np.flatnonzero(low < last)
         while len(left):  # halve what is left of each range
@@ -82,22 +87,23 @@ class EliasFano:
     def __init__(self, folder: str):
         head = np.load(f"{folder}/head.npy")
         self.base, self.low_bits, self.size = head[0], head[1], int(head[2])
-        self.high = np.load(f"{folder}/high.npy", mmap_mode="r")
-        self.before = np.load(f"{folder}/before.npy", mmap_mode="r")
+        self.high = np.asarray(np.load(f"{folder}/high.npy", mmap_mode="r")).view("<u8").reshape(-1, _BLOCK // 64)
+        self.before = np.asarray(np.load(f"{folder}/before.npy", mmap_mode="r"))
         self.low = Packed(f"{folder}/low.npy", int(self.low_bits))
 
     def _select(self, bit: int, rank: np.ndarray) -> np.ndarray:
         """Position among the high bits of the (rank+1)-th that equals ``bit``."""
         block = np.searchsorted(self.before[bit], rank, "right") - 1
-        rest = rank - self.before[bit][block]
+        rest = (rank - self.before[bit][block]).astype(np.uint16)
         line = np.arange(len(rank))
-        rows = self.high.view("<u8").reshape(-1, _BLOCK // 64)[block]
+        rows = self.high[block]
         rows = rows if bit else ~rows
         position = block * _BLOCK
         for width in (64, 8):  # first the word within the block, then the byte within the word
-            seen = np.cumsum(np.bitwise_count(rows), axis=1, dtype=np.int64)
-            at = (seen <= rest[:, None]).sum(1)
-            rest = rest - np.where(at > 0, seen[line, at - 1], 0)
+            seen = np.zeros((len(rank), 9), np.uint16)
+            np.cumsum(np.bitwise_count(rows), axis=1, out=seen[:, 1:])
+            at = np.count_nonzero(seen[:, 1:] <= rest[:, None], axis=1)
+            rest = rest - seen[line, at]
             position = position + at * width
             rows = rows[line, at]
             rows = rows.view(np.uint8).reshape(-1, 8) if width == 64 else rows

@@ -73,6 +73,12 @@ def _from_bytes(parts: pd.Series, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
 
 
+def _in_order(segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """What sorts keys by segment, then by themselves."""
+    order = np.argsort(keys)
+    return order[np.argsort(segment[order], kind="stable")]
+
+
 class WordSegment:
     """Words in the order of their hashes, with their counts."""
 
@@ -111,12 +117,14 @@ class SuccessorSegment:
         np.save(f"{folder}/values.npy", _rounded(logs, STEP, np.uint8))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each of the ascending ``keys`` within the segment, or -1."""
         found = np.full(len(keys), -1, np.int64)
-        parent, word = np.divmod(keys, self.n_words)
-        inside = np.flatnonzero(parent < self.pointers.size - 1)
-        parent = parent[inside].astype(np.int64)
-        first, end = (self.pointers.at(parent + i).astype(np.int64) for i in (0, 1))
-        found[inside] = self.words.search(first, end, word[inside])
+        inside = np.searchsorted(keys, np.uint64(self.pointers.size - 1) * self.n_words)
+        parent = (keys[:inside] // self.n_words).astype(np.int64)
+        word = keys[:inside] - parent.astype(np.uint64) * self.n_words
+        new = np.flatnonzero(np.diff(parent, prepend=-1))  # every parent's pointers are read once
+        first, end = (np.repeat(self.pointers.at(parent[new] + i).astype(np.int64), np.diff(new, append=inside)) for i in (0, 1))
+        found[:inside] = self.words.search(first, end, word)
         return found
 
 
@@ -146,6 +154,7 @@ class Level:
     def __post_init__(self):
         self.cut, rank = np.unique(self.parents, return_inverse=True)
         self.codes = rank * self.n_words + self.words
+        self.number = np.min_scalar_type(len(self.parents))  # small numbers are sorted fastest
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "opened": OrderedDict()}
@@ -155,11 +164,11 @@ class Level:
         rank = np.searchsorted(self.cut, parent, "right") - 1
         code = rank * self.n_words + np.where(self.cut[rank] == parent, word, self.n_words - 1)
         segment = np.searchsorted(self.codes, code, "right") - 1
-        return segment.astype(np.int32), ((parent - self.parents[segment]) * self.n_words + word).astype(np.uint64)
+        return segment.astype(self.number), ((parent - self.parents[segment]) * self.n_words + word).astype(np.uint64)
 
     def hash_key(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The segment of a word on the first level, and its key there."""
-        return (np.searchsorted(self.parents, hashes, "right") - 1).astype(np.int32), hashes
+        return (np.searchsorted(self.parents, hashes, "right") - 1).astype(self.number), hashes
 
     def _open(self, i: int) -> WordSegment | SuccessorSegment:
         if i not in self.opened:
@@ -173,7 +182,7 @@ class Level:
     def find(self, segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the level (or -1) and values (or 0) of each key."""
         place, values = np.full(len(keys), -1, np.int64), np.zeros((len(keys), 2), np.int64)
-        order = np.argsort(segment, kind="stable")
+        order = _in_order(segment, keys)
         present, cuts = np.unique(segment[order], return_index=True)
         for i, part in zip(present.tolist(), np.split(order, cuts[1:])):
             if self.starts[i] < self.starts[i + 1]:
@@ -239,7 +248,7 @@ def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[list], tuple[np
     def dealt() -> pa.RecordBatch:
         segment, keys, shorter = (np.concatenate(c) for c in zip(*held))
         held.clear()
-        order = np.lexsort((keys, segment))
+        order = _in_order(segment, keys)
         segment, keys = segment[order], keys[order]
         new = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (keys[1:] != keys[:-1])]))
         counts = np.diff(np.append(new, len(keys))).astype(np.uint32)
