@@ -229,6 +229,23 @@ def casualty_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.casualty_incidents(_damage(spark, data_dir))
 
 
+def toll_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead, injured and missing as known at the end of each day."""
+    return I.toll_as_known(_damage(spark, data_dir))
+
+
+def evacuation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people moved between map cells each day."""
+    return N.evacuation_flows(_tweets(spark, data_dir))
+
+
+def place_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one entry per place, with all its spellings, and return the table."""
+    out = new_version(spark, "place_directory")
+    write_table(P.place_directory(_advice(spark, data_dir), _damage(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
 def daily_rising_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases whose share of tweets rose most over the day before."""
     return I.daily_rising_phrases(_tweets(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormlens.functions import day_of, in_labels, known, parse_count, phrases, tokens, trim_space
 from stormlens.functions.time import MICROS_PER_HOUR
-from stormlens.schema import DAMAGE_LABELS, FATAL, STOP_WORDS
+from stormlens.schema import DAMAGE_LABELS, FATAL, INJURED, INJURED_DEAD, MISSING, STOP_WORDS
 
 POINT = ("latitude", "longitude")
 
@@ -90,3 +90,29 @@ def daily_rising_phrases(tweets: DataFrame, top: int = 10, stop_words: Iterable[
     ).where("tweets > 0 AND rise > 0")
     rank = F.rank().over(Window.partitionBy("day").orderBy(F.desc("rise")))
     return rises.withColumn("rank", rank).where(F.col("rank") <= top)
+
+
+def toll_as_known(damage: DataFrame) -> DataFrame:
+    """Dead, injured and missing as known at the end of each day of judging, every unit by its latest judgment so far.
+
+    Judgments of the same instant go to the largest count, then the smallest
+    label. A total is NULL while no unit that counts towards it has a readable
+    count. Each day only adds how its judgments change the totals, so no unit is
+    counted again for every later day.
+    """
+    count, label = parse_count("people").cast("long"), F.col("damage_type")
+    tolls = {"dead": FATAL, "injured": (INJURED, INJURED_DEAD), "missing": (MISSING,)}
+    latest = F.min(F.struct(-F.unix_micros("judged_at"), count.isNull(), -count, label.isNull(), label.alias("label"), count.alias("people")))
+    standing = damage.where("unit_id IS NOT NULL AND judged_at IS NOT NULL").groupBy("unit_id", day_of("judged_at").alias("day")).agg(latest.alias("row"))
+    counted = standing.select("unit_id", "day", *(F.when(in_labels("row.label", v), F.col("row.people")).alias(k) for k, v in tolls.items()))
+    before = Window.partitionBy("unit_id").orderBy("day")
+    change = lambda value: value - F.coalesce(F.lag(value).over(before), F.lit(0))
+    changes = counted.select(
+        "day", change(F.lit(1)).alias("units"),
+        *(change(F.coalesce(k, F.lit(0))).alias(k) for k in tolls),
+        *(change(F.col(k).isNotNull().cast("int")).alias(f"{k}_counts") for k in tolls),
+    )
+    daily = changes.groupBy("day").agg(*(F.sum(c).alias(c) for c in changes.columns[1:]))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    totals = daily.select("day", *(F.sum(c).over(so_far).alias(c) for c in daily.columns[1:]))
+    return totals.select("day", "units", *(F.when(F.col(f"{k}_counts") > 0, F.col(k)).alias(k) for k in tolls))

@@ -1,11 +1,13 @@
-"""What lies near damaged places: open shelters, and people who tweeted."""
+"""Distances on the map: open shelters and people near damage, and how far people moved."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlens.functions import day_of, known, not_in_labels
+from stormlens.functions import day_of, grid_cell, known, not_in_labels
+from stormlens.functions.geo import great_circle_km
+from stormlens.functions.time import hour_of
 from stormlens.operators.nearby import count_people_near, nearest_target
 from stormlens.schema import NOT_DAMAGE, SHELTER, UNSPECIFIED
 
@@ -45,3 +47,25 @@ def local_witnesses(damage: DataFrame, tweets: DataFrame, radius_km: float = 10.
     located = _dated_points(damage.where(_damage_found())).groupBy(*POINT, "day").agg(F.count_distinct("unit_id").alias("reports"))
     near = count_people_near(located, _dated_points(tweets), "day", "user_handle", radius_km)
     return located.join(near, ["day", *POINT], "left").select(*POINT, "day", "reports", F.coalesce("n", F.lit(0)).cast("long").alias("users"))
+
+
+def evacuation_flows(tweets: DataFrame, distance_km: float = 50.0) -> DataFrame:
+    """How many people moved between one-degree map cells each day, told by their successive tweets.
+
+    A tweet is a move if it was posted at least ``distance_km`` away from its
+    user's tweet before, however long ago that was. Tweets are put in order hour
+    by hour, so that a user who never stops posting does not fill one task; the
+    first of an hour follows the last of the user's hour before.
+    """
+    once = _dated_points(tweets.where("user_handle IS NOT NULL")).dropDuplicates(["tweet_id"])
+    seen = once.select("user_handle", "day", hour_of("posted_at").alias("hour"), F.struct("posted_at", "tweet_id", *POINT).alias("tweet"))
+    hours = seen.groupBy("user_handle", "hour").agg(F.max("tweet").alias("last"))
+    earlier = F.lag("last").over(Window.partitionBy("user_handle").orderBy("hour"))
+    hours = hours.select("user_handle", "hour", earlier.alias("earlier"))
+    same_hour = F.lag("tweet").over(Window.partitionBy("user_handle", "hour").orderBy("tweet.posted_at", "tweet.tweet_id"))
+    steps = seen.withColumn("same_hour", same_hour).join(hours, ["user_handle", "hour"]).withColumn("before", F.coalesce("same_hour", "earlier"))
+    moves = steps.where(great_circle_km("before.latitude", "before.longitude", "tweet.latitude", "tweet.longitude") >= distance_km)
+    cells = [grid_cell(f"{tweet}.{c}").alias(f"{end}_{c[:3]}") for end, tweet in (("from", "before"), ("to", "tweet")) for c in POINT]
+    return moves.groupBy("day", *cells).agg(
+        F.count("*").alias("moves"), F.count_distinct("user_handle").alias("users")
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlens.functions import in_labels, known, mentions_any
+from stormlens.functions import in_labels, known, mentions_any, trim_space
 from stormlens.plans.damage import people_count
 from stormlens.schema import FATAL, SHELTER, SIGHTING, TRANSPORT_WORDS, WARNING
 
@@ -189,3 +189,37 @@ def advice_counts_by_state(advice: DataFrame, damage: DataFrame) -> DataFrame:
         .groupBy("state", "category")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def place_directory(advice: DataFrame, damage: DataFrame) -> DataFrame:
+    """One entry per place: its spellings in both report tables, its usual name, point and state, and its reports.
+
+    Names that differ only in case or in white space around them are one place.
+    What most distinct units say is taken as usual; ties go to the smallest
+    value. States come from damage reports alone. Units are first counted per
+    value, so a place with many reports does not fill one task.
+    """
+    columns = ("unit_id", "place", "latitude", "longitude")
+    rows = damage.select(F.lit("damage").alias("kind"), *columns, "state").unionByName(
+        advice.select(F.lit("advice").alias("kind"), *columns, F.lit(None).cast("string").alias("state"))
+    )
+    name = trim_space("place")
+    point = F.struct("latitude", "longitude")
+    nothing = F.struct(F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"))
+    said = lambda what, text=F.lit(None), at=nothing: F.struct(F.lit(what).alias("what"), text.cast("string").alias("text"), at.alias("point"))
+    facts = F.array(
+        said("report"), said("spelling", F.col("place")), said("name", name),
+        F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), said("point", at=point)),
+        F.when(known("state"), said("state", F.col("state"))),
+    )
+    each = rows.where(known("place") & (name != "")).select(F.lower(name).alias("key"), "kind", "unit_id", F.explode(F.array_compact(facts)).alias("fact"))
+    counts = each.groupBy("key", "fact").agg(F.count_distinct("kind", "unit_id").alias("units"))
+    usual = lambda what: F.min(F.when(F.col("fact.what") == what, F.struct(-F.col("units"), F.col("fact").alias("fact"))))["fact"]
+    places = counts.groupBy("key").agg(
+        usual("name").alias("name"), usual("point").alias("at"), usual("state").alias("in"),
+        F.array_sort(F.collect_set(F.when(F.col("fact.what") == "spelling", F.col("fact.text")))).alias("spellings"),
+        F.max(F.when(F.col("fact.what") == "report", F.col("units"))).alias("reports"),
+    )
+    return places.select(
+        F.col("name.text").alias("place"), "spellings", "at.point.latitude", "at.point.longitude", F.col("in.text").alias("state"), "reports"
+    )

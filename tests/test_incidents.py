@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormlens.functions import tokens
 from stormlens.operators import one_per_key
 from stormlens.plans.classify import is_holdout, label_collected_tweets
-from stormlens.plans.incidents import casualty_incidents, clean_damage_reports, daily_rising_phrases
+from stormlens.plans.incidents import casualty_incidents, clean_damage_reports, daily_rising_phrases, toll_as_known
 from stormlens.schema import DAMAGE_LABELS, DAMAGE_SCHEMA, DEAD, INFRA
 from stormlens.sources import read_table
 from stormlens.workspace import new_version
@@ -101,3 +101,15 @@ def test_confidence_is_the_share_of_right_labels(spark, sf001):
         F.avg((F.col("found") == F.col("damage_type")).cast("int")).alias("right"), F.avg("confidence").alias("said")
     ).first()
     assert both.right > 0.7 and abs(both.right - both.said) < 0.05
+
+
+def test_toll_follows_revised_judgments(spark):
+    rows = [
+        report(1, judged=0, damage_type=DEAD, people="5"),
+        report(1, judged=0, damage_type=DEAD, people="3"),  # same instant: the larger count stands
+        report(2, judged=1, damage_type=DEAD, people="many"),
+        report(1, judged=30, damage_type=INFRA, people="5"),  # revised: nobody died
+        report(2, judged=60, damage_type="People injured and dead", people=" 2.9 "),
+    ]
+    got = toll_as_known(spark.createDataFrame([*rows, rows[0]], DAMAGE_SCHEMA)).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in got] == [(2, 5, None, None), (2, None, None, None), (2, 2, 2, None)]

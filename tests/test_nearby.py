@@ -9,6 +9,8 @@ import pytest
 
 from stormlens.operators import nearby
 from stormlens.operators.nearby import count_people_near, nearest_target
+from stormlens.plans.nearby import evacuation_flows
+from tests.rows import tweets_df
 
 
 def km(a: tuple, b: tuple) -> float:
@@ -57,3 +59,19 @@ def test_people_near_match_all_pairs(spark, monkeypatch, radius, crowd):
     )
     near = {p: {w for day, lat, lon, w in people if day == p[0] and km(p[1:], (lat, lon)) <= radius} for p in points}
     assert {tuple(r)[:3]: r.n for r in got.collect()} == {p: len(w) for p, w in near.items() if w}
+
+
+def test_moves_follow_each_users_own_tweets(spark):
+    rows = [
+        (1, 0, 0, "ann", "a", 40.5, -74.2),
+        (2, 0, 0, "ann", "b", 40.5, -74.2),  # same instant: the smaller id comes first
+        (3, 0.1, 0, "ann", "c", None, None),
+        (4, 30, 0, "ann", "d", 41.5, -74.2),  # about 111 km, a day later
+        (4, 30, 0, "ann", "d", 41.5, -74.2),
+        (5, 30.1, 0, "ann", "e", 41.6, -74.2),  # too near
+        (6, 30, 0, "bob", "f", 10.0, 10.0),
+        (7, 31, 0, "bob", "g", 0.0, 179.9),
+        (8, 32, 0, "bob", "h", 0.0, -179.9),  # 22 km across the date line
+    ]
+    got = evacuation_flows(tweets_df(spark, rows)).drop("day").collect()
+    assert sorted(map(tuple, got)) == [(10, 10, 0, 179, 1, 1), (40, -75, 41, -75, 1, 1)]
