@@ -64,7 +64,7 @@ def evacuation_flows(tweets: DataFrame, distance_km: float = 50.0) -> DataFrame:
     hours = hours.select("user_handle", "hour", earlier.alias("earlier"))
     same_hour = F.lag("tweet").over(Window.partitionBy("user_handle", "hour").orderBy("tweet.posted_at", "tweet.tweet_id"))
     steps = seen.withColumn("same_hour", same_hour).join(hours, ["user_handle", "hour"]).withColumn("before", F.coalesce("same_hour", "earlier"))
-    moves = steps.where(great_circle_km("before.latitude", "before.longitude", "tweet.latitude", "tweet.longitude") >= distance_km)
+    moves = steps.where("before IS NOT NULL").where(great_circle_km("before.latitude", "before.longitude", "tweet.latitude", "tweet.longitude") >= distance_km)
     cells = [grid_cell(f"{tweet}.{c}").alias(f"{end}_{c[:3]}") for end, tweet in (("from", "before"), ("to", "tweet")) for c in POINT]
     return moves.groupBy("day", *cells).agg(
         F.count("*").alias("moves"), F.count_distinct("user_handle").alias("users")

@@ -9,6 +9,6 @@ SELECT CAST(posted_at AS DATE) AS day, CAST(floor(lat) AS INT) AS from_lat, CAST
   CAST(floor(latitude) AS INT) AS to_lat, CAST(floor(longitude) AS INT) AS to_lon,
   count(*) AS moves, count(DISTINCT user_handle) AS users
 FROM steps
-WHERE 2 * 6371 * asin(sqrt(least(1, sin(radians(latitude - lat) / 2) ** 2
+WHERE lat IS NOT NULL AND 2 * 6371 * asin(sqrt(least(1, sin(radians(latitude - lat) / 2) ** 2
   + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) >= 50
 GROUP BY ALL
