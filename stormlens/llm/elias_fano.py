@@ -11,8 +11,10 @@ import os
 
 import numpy as np
 
-#: Bits whose ones and zeros are counted together.
-_BLOCK = 512
+#: Bits whose ones and zeros are counted together, one machine word.
+_BLOCK = 64
+#: The lowest and the highest bit of every byte of a word.
+_LOWEST, _HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 #: Values handled together, few enough to stay in a processor's cache.
 _AT_ONCE = 1 << 15
 #: Position of the (i+1)-th one bit of each byte, lowest bit first.
@@ -87,27 +89,20 @@ class EliasFano:
     def __init__(self, folder: str):
         head = np.load(f"{folder}/head.npy")
         self.base, self.low_bits, self.size = head[0], head[1], int(head[2])
-        self.high = np.asarray(np.load(f"{folder}/high.npy", mmap_mode="r")).view("<u8").reshape(-1, _BLOCK // 64)
+        self.high = np.asarray(np.load(f"{folder}/high.npy", mmap_mode="r")).view("<u8")
         self.before = np.asarray(np.load(f"{folder}/before.npy", mmap_mode="r"))
         self.low = Packed(f"{folder}/low.npy", int(self.low_bits))
 
     def _select(self, bit: int, rank: np.ndarray) -> np.ndarray:
         """Position among the high bits of the (rank+1)-th that equals ``bit``."""
         block = np.searchsorted(self.before[bit], rank, "right") - 1
-        rest = (rank - self.before[bit][block]).astype(np.uint16)
-        line = np.arange(len(rank))
-        rows = self.high[block]
-        rows = rows if bit else ~rows
-        position = block * _BLOCK
-        for width in (64, 8):  # first the word within the block, then the byte within the word
-            seen = np.zeros((len(rank), 9), np.uint16)
-            np.cumsum(np.bitwise_count(rows), axis=1, out=seen[:, 1:])
-            at = np.count_nonzero(seen[:, 1:] <= rest[:, None], axis=1)
-            rest = rest - seen[line, at]
-            position = position + at * width
-            rows = rows[line, at]
-            rows = rows.view(np.uint8).reshape(-1, 8) if width == 64 else rows
-        return position + _ONE_AT[rows, rest]
+        rest = (rank - self.before[bit][block]).astype(np.uint64)
+        word = self.high[block] if bit else ~self.high[block]
+        upto = np.bitwise_count(word.view(np.uint8)).view("<u8") * _LOWEST  # in each byte, the ones up to its end
+        at = np.bitwise_count((rest * _LOWEST | _HIGHEST) - upto & _HIGHEST).astype(np.uint64) << np.uint64(3)
+        rest -= upto << np.uint64(8) >> at & np.uint64(255)
+        byte = word >> at & np.uint64(255)
+        return block * _BLOCK + at.astype(np.int64) + _ONE_AT[byte.astype(np.int64), rest.astype(np.int64)]
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""

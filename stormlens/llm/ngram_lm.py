@@ -73,10 +73,15 @@ def _from_bytes(parts: pd.Series, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
 
 
-def _in_order(segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """What sorts keys by segment, then by themselves."""
+def _grouped(segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What sorts keys by segment, then by themselves, where each distinct one begins in that order, and how often it occurs."""
     order = np.argsort(keys)
-    return order[np.argsort(segment[order], kind="stable")]
+    order = order[np.argsort(segment[order], kind="stable")]
+    segment, keys = segment[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (segment[1:] != segment[:-1]) | (keys[1:] != keys[:-1])
+    begins = np.flatnonzero(new)
+    return order, begins, np.diff(begins, append=len(keys))
 
 
 class WordSegment:
@@ -181,17 +186,20 @@ class Level:
 
     def find(self, segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the level (or -1) and values (or 0) of each key."""
+        order, begins, repeats = _grouped(segment, keys)
+        segment, keys = segment[order[begins]], keys[order[begins]]  # every distinct key is searched once
         place, values = np.full(len(keys), -1, np.int64), np.zeros((len(keys), 2), np.int64)
-        order = _in_order(segment, keys)
-        present, cuts = np.unique(segment[order], return_index=True)
-        for i, part in zip(present.tolist(), np.split(order, cuts[1:])):
+        present, cuts = np.unique(segment, return_index=True)
+        for i, start, end in zip(present.tolist(), cuts, np.append(cuts[1:], len(keys))):
             if self.starts[i] < self.starts[i + 1]:
                 stored = self._open(i)
-                at = stored.find(keys[part])
-                part, at = part[at >= 0], at[at >= 0]
-                place[part] = self.starts[i] + at
-                values[part] = stored.values[at]
-        return place, values
+                at = stored.find(keys[start:end])
+                known, at = start + np.flatnonzero(at >= 0), at[at >= 0]
+                place[known] = self.starts[i] + at
+                values[known] = stored.values[at]
+        back = np.empty(len(order), np.int64)
+        back[order] = np.repeat(np.arange(len(keys)), repeats)
+        return place[back], values[back]
 
     def build(self, docs: DataFrame, text: str, keys_of: Callable[[list], tuple[np.ndarray, ...]]) -> Level:
         """Count the keys of all texts and write every segment in a task of its own."""
@@ -248,11 +256,9 @@ def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[list], tuple[np
     def dealt() -> pa.RecordBatch:
         segment, keys, shorter = (np.concatenate(c) for c in zip(*held))
         held.clear()
-        order = _in_order(segment, keys)
-        segment, keys = segment[order], keys[order]
-        new = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (keys[1:] != keys[:-1])]))
-        counts = np.diff(np.append(new, len(keys))).astype(np.uint32)
-        segment, keys, shorter = segment[new], keys[new], shorter[order[new]]
+        order, begins, counts = _grouped(segment, keys)
+        first, counts = order[begins], counts.astype(np.uint32)
+        segment, keys, shorter = segment[first], keys[first], shorter[first]
         present, cuts = np.unique(segment, return_index=True)
         packed = ([_to_bytes(part) for part in np.split(column, cuts[1:])] for column in (keys, counts, shorter))
         return pa.RecordBatch.from_arrays(
