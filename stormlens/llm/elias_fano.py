@@ -8,6 +8,7 @@ Files are memory-mapped: a search reads only the pages that it touches.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 import numpy as np
 
@@ -17,6 +18,8 @@ _BLOCK = 64
 _LOWEST, _HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 #: Values handled together, few enough to stay in a processor's cache.
 _AT_ONCE = 1 << 15
+#: Steps of a search that guess a value's place, before it goes on by halving.
+_GUESSES = 8
 #: Position of the (i+1)-th one bit of each byte, lowest bit first.
 _ONE_AT = np.zeros((256, 8), np.uint8)
 for _byte in range(256):
@@ -34,11 +37,12 @@ def pack(path: str, values: np.ndarray, bits: int) -> None:
 
 
 class Packed:
-    """Values that ``pack`` stored."""
+    """Values that ``pack`` stored, all below ``limit``."""
 
-    def __init__(self, path: str, bits: int):
+    def __init__(self, path: str, bits: int, limit: int | None = None):
         stored = np.load(path, mmap_mode="r")
         self.bits, self.mask = np.uint64(bits), np.uint64((1 << bits) - 1)
+        self.limit = np.uint64(limit or 1 << bits)
         self.words = np.ndarray((len(stored) - 7,), "<u8", stored, strides=(1,))  # eight bytes from any byte on
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
@@ -46,18 +50,30 @@ class Packed:
         return self.words[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)) & self.mask
 
     def search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Where each ``wanted`` value lies between ``first`` and ``end``, which hold ascending values, or -1."""
+        """Where each ``wanted`` value lies between ``first`` and ``end``, which hold ascending values, or -1.
+
+        Stored values are spread evenly, so the first steps look where a value should lie; later ones halve what is left.
+        """
         parts = (slice(i, i + _AT_ONCE) for i in range(0, len(wanted), _AT_ONCE))
         return np.concatenate([np.empty(0, np.int64), *(self._search(first[p], end[p], wanted[p]) for p in parts)])
 
     def _search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         low, last = first.copy(), end.copy()
+        below, above = np.zeros(len(low), np.uint64), np.full(len(low), self.limit)
         left = np.flatnonzero(low < last)
-        while len(left):  # halve what is left of each range
-            middle = (low[left] + last[left]) >> 1
-            less = self[middle] < wanted[left]
-            low[left[less]] = middle[less] + 1
-            last[left[~less]] = middle[~less]
+        for step in count():
+            if not len(left):
+                break
+            start, size, value, under = low[left], last[left] - low[left], wanted[left], below[left]
+            share = (value - under) / (above[left] - under) if step < _GUESSES else 0.5
+            middle = start + np.minimum((share * size).astype(np.int64), size - 1)
+            met = self[middle]
+            less = met < value
+            up, down = left[less], left[~less]
+            low[up], below[up] = middle[less] + 1, met[less]
+            last[down], above[down] = middle[~less], met[~less]
+            same = met == value
+            low[left[same]] = middle[same]
             left = left[low[left] < last[left]]
         inside = np.flatnonzero(low < end)
         inside = inside[self[low[inside]] == wanted[inside]]

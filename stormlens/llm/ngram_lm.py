@@ -109,7 +109,7 @@ class SuccessorSegment:
     def __init__(self, folder: str, n_words: int):
         self.n_words = np.uint64(n_words)
         self.pointers = elias_fano.EliasFano(f"{folder}/pointers")
-        self.words = elias_fano.Packed(f"{folder}/words.npy", n_words.bit_length())
+        self.words = elias_fano.Packed(f"{folder}/words.npy", n_words.bit_length(), n_words)
         self.values = np.load(f"{folder}/values.npy", mmap_mode="r")
 
     @staticmethod
