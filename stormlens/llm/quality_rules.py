@@ -24,6 +24,7 @@ from stormlens.llm.texts import whole_row
 from stormlens.workspace import new_version, shared_dir
 
 KEEP, REJECT, ABSTAIN = 1, -1, 0
+#: Words in a row that count as repeated, a power of two.
 REPEAT_WINDOW = 8
 
 #: Lower-case letters, and letters and marks of scripts that have no case.
@@ -77,28 +78,33 @@ def measure(docs: DataFrame, text: str, keep: dict[str, Column]) -> DataFrame:
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
 
-    def count(characters: str) -> Column:
-        return F.length(F.regexp_replace(content, f"[^{characters}]+", ""))
+    def count(characters: str, among: Column) -> Column:
+        return F.length(F.regexp_replace(among, f"[^{characters}]+", ""))
 
     kept = [c.alias(f"keep{i}") for i, c in enumerate(keep.values())]
     split = docs.select(
         *kept,
         F.filter(F.split(content, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
         F.filter(F.split(content, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        count("#*$%&|<>").alias("n_symbols"), count(PLAIN).alias("n_plain"), count("!").alias("n_shouts"),
-        F.when(F.octet_length(content) > F.length(content), count(UNSPACED)).otherwise(0).alias("n_unspaced"),
+        # What is neither plain nor white space is little, and holds all symbols.
+        F.regexp_replace(content, rf"[\x20\x09-\x0Da-z{PLAIN}]+", "").alias("others"),
+        # No unspaced script lies below U+0E00, and looking up a character's script takes long.
+        count(UNSPACED, F.regexp_replace(content, r"[^\x{0E00}-\x{10FFFF}]+", "")).alias("n_unspaced"),
     )
     kept = [F.col(f"keep{i}") for i in range(len(kept))]
-    letters = F.length(F.array_join("words", ""))
-    last = F.size("words") - REPEAT_WINDOW + 1
-    runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice("words", i, REPEAT_WINDOW)))
+    others = F.col("others")
     counted = split.select(
-        *kept, "n_symbols", "n_shouts",
+        *kept, count("#*$%&|<>", others).alias("n_symbols"), count("!", others).alias("n_shouts"),
         F.size("words").alias("n_words"), (F.size("words") + F.floor(F.col("n_unspaced") / 2)).alias("n_terms"),
-        letters.alias("word_chars"), (letters - F.col("n_plain")).alias("n_not_plain"),
+        F.length(F.array_join("words", "")).alias("word_chars"), F.length(others).alias("n_not_plain"),
         F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.when(last > 1, runs).alias("runs"),
+        F.transform("words", lambda w: F.xxhash64(w)).alias("runs"),
     )
+    length = 1
+    while length < REPEAT_WINDOW:  # the hash of a run comes from those of its halves
+        counted = counted.withColumn("runs", F.transform("runs", lambda h, i: F.xxhash64(h, F.get("runs", i + length))))
+        length *= 2
+    counted = counted.withColumn("runs", F.slice("runs", 1, F.greatest(F.col("n_words") - REPEAT_WINDOW + 1, F.lit(0))))
     placed = F.sort_array(F.transform("runs", lambda h, i: F.struct(h.alias("run"), i.alias("at"))))
     repeated = counted.withColumn(
         "placed", F.when(F.size("runs") > F.size(F.array_distinct("runs")), placed)
