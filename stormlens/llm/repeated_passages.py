@@ -306,6 +306,8 @@ def cut_repeats(docs: DataFrame, key: str, text: str, length: int = 200) -> Data
     shared_dir(docs.sparkSession)
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     identity = F.unhex(F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\0"), content).cast("binary")))
+    # Never NULL, and said so: a join that first dropped NULL ids could not share its shuffle of the texts with the others.
+    identity = F.coalesce(identity, F.lit(b""))
     texts = docs.select(identity.alias("id"), content.alias("text"), F.col(key).alias("key"))
     spans = _spans(texts, length).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
     rows = texts.join(spans, "id", "left").select("key", "text", "found")

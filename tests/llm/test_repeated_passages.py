@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import tempfile
 from collections import Counter
 
 import pytest
@@ -88,3 +90,18 @@ def test_a_very_long_text(spark):
 def test_no_texts(spark):
     check(spark, [], 12)
     check(spark, [None, ""], 12)
+
+
+def test_texts_are_shuffled_once(spark):
+    folder = tempfile.mkdtemp(prefix="texts-") + "/docs"
+    spark.createDataFrame([(i, "ab" * i) for i in range(9)], "n long, body string").write.parquet(folder)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = repeated_passages.cut_repeats(spark.read.parquet(folder), "n", "body", 5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(r"FileScan parquet \[n#\d+L?,body#", plan)) == 1
