@@ -18,8 +18,8 @@ _BLOCK = 64
 _LOWEST, _HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 #: Values handled together, few enough to stay in a processor's cache.
 _AT_ONCE = 1 << 15
-#: Steps of a search that guess a value's place, before it goes on by halving.
-_GUESSES = 8
+#: Steps of a search that guess a value's place, before every other one halves what is left.
+_GUESSES = 4
 #: Position of the (i+1)-th one bit of each byte, lowest bit first.
 _ONE_AT = np.zeros((256, 8), np.uint8)
 for _byte in range(256):
@@ -33,53 +33,51 @@ def pack(path: str, values: np.ndarray, bits: int) -> None:
         np.packbits(np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")[:, :bits], bitorder="little")
         for part in (values[i : i + _AT_ONCE] for i in range(0, len(values), _AT_ONCE))
     ]
-    np.save(path, np.concatenate([*parts, np.zeros(8, np.uint8)]))
+    size = sum(map(len, parts))
+    np.save(path, np.concatenate([*parts, np.zeros(16 - size % 8, np.uint8)]))  # whole words, and one to read on into
 
 
 class Packed:
     """Values that ``pack`` stored, all below ``limit``."""
 
     def __init__(self, path: str, bits: int, limit: int | None = None):
-        stored = np.load(path, mmap_mode="r")
-        self.bits, self.mask = np.uint64(bits), np.uint64((1 << bits) - 1)
-        self.limit = np.uint64(limit or 1 << bits)
-        self.words = np.ndarray((len(stored) - 7,), "<u8", stored, strides=(1,))  # eight bytes from any byte on
+        self.bits, self.mask, self.limit = bits, np.int64((1 << bits) - 1), int(limit or 1 << bits)
+        self.words = np.asarray(np.load(path, mmap_mode="r")).view("<u8")
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        bit = at.astype(np.uint64) * self.bits
-        return self.words[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)) & self.mask
+        bit = at * self.bits
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        both = self.words[word] >> shift | self.words[word + 1] << (np.uint64(64) - shift)  # a shift by 64 leaves nothing
+        return both.view(np.int64) & self.mask
 
     def search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Where each ``wanted`` value lies between ``first`` and ``end``, which hold ascending values, or -1.
 
-        Stored values are spread evenly, so the first steps look where a value should lie; later ones halve what is left.
+        Stored values are spread evenly, so the first steps look where a value should lie; later on, every other one halves what is left.
         """
         parts = (slice(i, i + _AT_ONCE) for i in range(0, len(wanted), _AT_ONCE))
         return np.concatenate([np.empty(0, np.int64), *(self._search(first[p], end[p], wanted[p]) for p in parts)])
 
-    def _search(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        low, last = first.copy(), end.copy()
-        below, above = np.zeros(len(low), np.uint64), np.full(len(low), self.limit)
-        left = np.flatnonzero(low < last)
+    def _search(self, low: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        found = np.full(len(wanted), -1, np.int64)
+        number = np.flatnonzero(low < end)
+        low, end, wanted = low[number], end[number], wanted[number]
+        below, above = np.zeros(len(low)), np.full(len(low), float(self.limit))
         for step in count():
-            if not len(left):
-                break
-            start, size, value, under = low[left], last[left] - low[left], wanted[left], below[left]
-            share = (value - under) / (above[left] - under) if step < _GUESSES else 0.5
-            middle = start + np.minimum((share * size).astype(np.int64), size - 1)
+            if not len(number):
+                return found
+            size = end - low
+            if step < _GUESSES or step % 2:
+                middle = low + np.minimum(((wanted - below) / (above - below) * size).astype(np.int64), size - 1)
+            else:
+                middle = low + (size >> 1)
             met = self[middle]
-            less = met < value
-            up, down = left[less], left[~less]
-            low[up], below[up] = middle[less] + 1, met[less]
-            last[down], above[down] = middle[~less], met[~less]
-            same = met == value
-            low[left[same]] = middle[same]
-            left = left[low[left] < last[left]]
-        inside = np.flatnonzero(low < end)
-        inside = inside[self[low[inside]] == wanted[inside]]
-        found = np.full(len(wanted), -1, np.int64)
-        found[inside] = low[inside]
-        return found
+            less, same = met < wanted, met == wanted
+            found[number[same]] = middle[same]
+            low, below = np.where(less, middle + 1, low), np.where(less, met, below)
+            end, above = np.where(less, end, middle), np.where(less, above, met)
+            left = np.flatnonzero((low < end) & ~same)
+            number, low, end, wanted, below, above = (a[left] for a in (number, low, end, wanted, below, above))
 
 
 def write(folder: str, values: np.ndarray) -> None:
@@ -126,7 +124,7 @@ class EliasFano:
 
     def _at(self, places: np.ndarray) -> np.ndarray:
         high = (self._select(1, places) - places).astype(np.uint64)
-        return (high << self.low_bits | self.low[places]) + self.base
+        return (high << self.low_bits | self.low[places].view(np.uint64)) + self.base
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """A place of each of the unsigned 64-bit ``values``, or -1."""
@@ -139,5 +137,5 @@ class EliasFano:
         open_ = np.flatnonzero((values >= self.base) & (high < np.uint64(self.before[0, -1]))) if self.size else found[:0]
         high = high[open_].astype(np.int64)
         first = np.where(high > 0, self._select(0, np.maximum(high - 1, 0)) + 1, 0) - high
-        found[open_] = self.low.search(first, self._select(0, high) - high, relative[open_] & self.low.mask)
+        found[open_] = self.low.search(first, self._select(0, high) - high, relative[open_].view(np.int64) & self.low.mask)
         return found

@@ -25,16 +25,17 @@ from urllib.parse import urlparse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormlens.llm import elias_fano
-from stormlens.llm.texts import LOWER, map_texts, slices
+from stormlens.llm.texts import map_texts, slices
 from stormlens.workspace import new_version
 
-#: Tokens that a task counts before it passes the counts on, and that one segment stands for (up to twice as many).
+#: Counts that a task gathers before it passes them on, and tokens that one segment stands for (up to twice as many).
 SEGMENT_TOKENS = 4_000_000
 #: Segments of a level that a task keeps mapped.
 OPEN_SEGMENTS = 512
@@ -42,21 +43,27 @@ OPEN_SEGMENTS = 512
 SMOOTHING = 10.0
 #: Step of the rounded negative base-10 logarithms in the trie, and of those that travel to the tasks which build it.
 STEP, FINE_STEP = 0.05, 0.001
-#: Stands for the end of a text, and so also for what precedes its first word; no word contains a space.
-END = np.uint64(xxhash.xxh64_intdigest(b" "))
 
 _COUNTS = "segment int, keys binary, counts binary, shorter binary"
 
 
-def tokenize(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens of the texts, each text between two ``END``, and the number of tokens of each without the first.
+def tokenize(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes of the distinct tokens, which of them each token is, and the number of tokens per text.
 
-    Words end at ASCII white space; A-Z count as lower case.
+    Words end at ASCII white space; A-Z count as lower case. An empty word
+    stands for the end of a text; one more precedes each text and is not in its number.
     """
-    words = [(t or b"").translate(LOWER).split() for t in texts]
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    flat = [w for own in words for w in (b" ", *own, b" ")]
-    return np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat)), sizes
+    whole = pc.ascii_lower(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    empty, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+    spaced = pc.binary_join_element_wise(empty, whole, empty, space, null_handling="replace")  # splits into "", the words, ""
+    words = pc.ascii_split_whitespace(spaced)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return hashes[order], rank[coded.indices.to_numpy()], pc.list_value_length(words).to_numpy().astype(np.int64) - 1
 
 
 def _rounded(logs: np.ndarray, step: float, kind: type) -> np.ndarray:
@@ -73,22 +80,18 @@ def _from_bytes(parts: pd.Series, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(rows)).view(kind).ravel()
 
 
-def _grouped(segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What sorts keys by segment, then by themselves, where each distinct one begins in that order, and how often it occurs."""
-    order = np.argsort(keys)
-    order = order[np.argsort(segment[order], kind="stable")]
-    segment, keys = segment[order], keys[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (segment[1:] != segment[:-1]) | (keys[1:] != keys[:-1])
-    begins = np.flatnonzero(new)
-    return order, begins, np.diff(begins, append=len(keys))
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
 
 
 class WordSegment:
     """Words in the order of their hashes, with their counts."""
 
     def __init__(self, folder: str):
-        self.hashes, self.values = elias_fano.EliasFano(f"{folder}/hashes"), np.load(f"{folder}/values.npy", mmap_mode="r")
+        self.hashes, self.values = elias_fano.EliasFano(f"{folder}/hashes"), np.asarray(np.load(f"{folder}/values.npy", mmap_mode="r"))
 
     @staticmethod
     def write(folder: str, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> None:
@@ -110,7 +113,7 @@ class SuccessorSegment:
         self.n_words = np.uint64(n_words)
         self.pointers = elias_fano.EliasFano(f"{folder}/pointers")
         self.words = elias_fano.Packed(f"{folder}/words.npy", n_words.bit_length(), n_words)
-        self.values = np.load(f"{folder}/values.npy", mmap_mode="r")
+        self.values = np.asarray(np.load(f"{folder}/values.npy", mmap_mode="r"))
 
     @staticmethod
     def write(folder: str, n_words: int, keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> None:
@@ -126,7 +129,7 @@ class SuccessorSegment:
         found = np.full(len(keys), -1, np.int64)
         inside = np.searchsorted(keys, np.uint64(self.pointers.size - 1) * self.n_words)
         parent = (keys[:inside] // self.n_words).astype(np.int64)
-        word = keys[:inside] - parent.astype(np.uint64) * self.n_words
+        word = keys[:inside].view(np.int64) - parent * int(self.n_words)
         new = np.flatnonzero(np.diff(parent, prepend=-1))  # every parent's pointers are read once
         first, end = (np.repeat(self.pointers.at(parent[new] + i).astype(np.int64), np.diff(new, append=inside)) for i in (0, 1))
         found[:inside] = self.words.search(first, end, word)
@@ -185,9 +188,7 @@ class Level:
         return self.opened[i]
 
     def find(self, segment: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in the level (or -1) and values (or 0) of each key."""
-        order, begins, repeats = _grouped(segment, keys)
-        segment, keys = segment[order[begins]], keys[order[begins]]  # every distinct key is searched once
+        """Place in the level (or -1) and values (or 0) of each key; they ascend, segment by segment."""
         place, values = np.full(len(keys), -1, np.int64), np.zeros((len(keys), 2), np.int64)
         present, cuts = np.unique(segment, return_index=True)
         for i, start, end in zip(present.tolist(), cuts, np.append(cuts[1:], len(keys))):
@@ -197,12 +198,10 @@ class Level:
                 known, at = start + np.flatnonzero(at >= 0), at[at >= 0]
                 place[known] = self.starts[i] + at
                 values[known] = stored.values[at]
-        back = np.empty(len(order), np.int64)
-        back[order] = np.repeat(np.arange(len(keys)), repeats)
-        return place[back], values[back]
+        return place, values
 
     def build(self, docs: DataFrame, text: str, keys_of: Callable[[list], tuple[np.ndarray, ...]]) -> Level:
-        """Count the keys of all texts and write every segment in a task of its own."""
+        """Add up the counts that ``keys_of`` finds in all texts and write every segment in a task of its own."""
         folder, n_words = self.folder, self.n_words
         os.makedirs(folder)
 
@@ -250,14 +249,19 @@ class Level:
 
 
 def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[list], tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """Counts of the keys of all texts, combined for many texts and packed by segment."""
+    """Counts of the keys of all texts, combined for many texts and packed by segment.
+
+    ``keys_of`` returns segments, keys, counts and what is known of shorter contexts.
+    """
     held: list[tuple[np.ndarray, ...]] = []
 
     def dealt() -> pa.RecordBatch:
-        segment, keys, shorter = (np.concatenate(c) for c in zip(*held))
+        segment, keys, counts, shorter = (np.concatenate(c) for c in zip(*held))
         held.clear()
-        order, begins, counts = _grouped(segment, keys)
-        first, counts = order[begins], counts.astype(np.uint32)
+        order = np.argsort(keys)
+        order = order[np.argsort(segment[order], kind="stable")]
+        begins = _begins(segment[order], keys[order])
+        counts, first = np.add.reduceat(counts[order], begins, dtype=np.uint32), order[begins]
         segment, keys, shorter = segment[first], keys[first], shorter[first]
         present, cuts = np.unique(segment, return_index=True)
         packed = ([_to_bytes(part) for part in np.split(column, cuts[1:])] for column in (keys, counts, shorter))
@@ -268,7 +272,7 @@ def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[list], tuple[np
     for batch in batches:
         for part in slices(batch, 0):
             held.append(keys_of(part.column(0).cast(pa.binary()).to_pylist()))
-            if sum(len(h[0]) for h in held) >= SEGMENT_TOKENS:
+            if sum(len(h[0]) for h in held) >= SEGMENT_TOKENS or sum(int(h[2].sum()) for h in held) >= 1 << 31:  # sums fit 32 bits
                 yield dealt()
     if any(len(h[0]) for h in held):
         yield dealt()
@@ -282,46 +286,71 @@ class NgramModel:
     n_tokens: int
     n_distinct: int
 
-    def walk(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-        """Follow all texts through the trie.
-
-        Returns, per token and for the end before each text: its place among the
-        words, its count, the logarithm of its probability, and the node that the
-        next token continues (-1 if none) with the weight it leaves to shorter
-        contexts; then the tokens per text.
-        """
-        hashes, sizes = tokenize(texts)
-        distinct, at = np.unique(hashes, return_inverse=True)
-        place, value = self.levels[0].find(*self.levels[0].hash_key(distinct))
-        word, count = place[at], value[at, 0]
-        log = np.log10((count + 1) / (self.n_tokens + self.n_distinct + 1))
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        context, weight = _shifted(word, _weight(count), begins)
+    def walk(self, texts: list[bytes | None]) -> Walk:
+        """Follow all texts through the trie."""
+        hashes, word, sizes = tokenize(texts)
+        places, value = self.levels[0].find(*self.levels[0].hash_key(hashes))
+        single = np.log10((value[:, 0] + 1) / (self.n_tokens + self.n_distinct + 1))[word]
+        word = np.where(places >= 0, np.arange(len(places)), -1)[word]
+        at = Walk(sizes, np.cumsum(sizes + 1) - sizes - 1, places, word, single, single)
+        at.follow(places, _weight(value[:, 0]), word)
         for level in self.levels[1:]:
-            log = log + weight
-            known = np.flatnonzero((context >= 0) & (word >= 0))
-            place, value = level.find(*level.key(context[known], word[known]))
-            known, place, value = known[place >= 0], place[place >= 0], value[place >= 0]
-            log[known] = -STEP * value[:, 0]
-            node, left = np.full(len(word), -1, np.int64), np.zeros(len(word))
-            node[known], left[known] = place, -STEP * value[:, 1]
-            context, weight = _shifted(node, left, begins)
-        return word, count, log, context, weight, sizes
+            at.log = at.log + np.append(at.weight, 0.0)[at.context]
+            context, following, tokens, begins = at.pairs()
+            place, value = level.find(*level.key(at.nodes[context], places[following]))
+            repeats, known = np.diff(begins, append=len(tokens)), place >= 0
+            at.log[tokens] = np.repeat(np.where(known, -STEP * value[:, 0], at.log[tokens[begins]]), repeats)
+            node = np.full(len(word), -1, np.int64)
+            node[tokens] = np.repeat(np.where(known, np.arange(len(place)), -1), repeats)
+            at.follow(place, -STEP * value[:, 1], node)
+        return at
 
     def score(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and base-10 logarithms of its probability by single words and by the whole trie."""
-        _, count, log, _, _, sizes = self.walk(texts)
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        single = np.log10((count + 1) / (self.n_tokens + self.n_distinct + 1))
-        single[begins] = log[begins] = count[begins] = 0  # the end before a text is no token of it
-        return sizes, np.add.reduceat((count > 0).astype(np.int64), begins), np.add.reduceat(single, begins), np.add.reduceat(log, begins)
+        at = self.walk(texts)
+        columns = (at.word >= 0).astype(np.int64), at.single, at.log
+        for c in columns:
+            c[at.begins] = 0  # the end before a text is no token of it
+        return at.sizes, *(np.add.reduceat(c, at.begins) for c in columns)
 
 
-def _shifted(node: np.ndarray, weight: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the node before it and that node's weight; none where a text begins."""
-    node, weight = np.concatenate([[-1], node[:-1]]), np.concatenate([[0.0], weight[:-1]])
-    node[begins], weight[begins] = -1, 0
-    return node, weight
+@dataclass
+class Walk:
+    """Where the tokens of some texts stand in the trie.
+
+    Each text begins with the end before it. ``places`` are those of the
+    distinct words and ``nodes`` those of the distinct contexts, both ascending
+    where they are known; tokens refer to them by number, or by -1.
+    """
+
+    sizes: np.ndarray  # tokens per text, without the end before it
+    begins: np.ndarray
+    places: np.ndarray
+    word: np.ndarray
+    single: np.ndarray  # logarithm of each token's probability by itself
+    log: np.ndarray  # the same after the longest context so far
+    nodes: np.ndarray | None = None
+    weight: np.ndarray | None = None
+    context: np.ndarray | None = None
+
+    def follow(self, nodes: np.ndarray, weight: np.ndarray, node: np.ndarray) -> None:
+        """Make the node that each token has reached the context of the next token."""
+        self.nodes, self.weight = nodes, weight
+        self.context = np.concatenate([[-1], node[:-1]])
+        self.context[self.begins] = -1
+
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """Known contexts with the known words that follow them.
+
+        Returns context and word of each distinct pair, ascending; then the
+        tokens in the order of their pairs, and where each pair begins there.
+        """
+        tokens = np.flatnonzero((self.context >= 0) & (self.word >= 0))
+        pair = self.context[tokens] * len(self.places) + self.word[tokens]
+        order = np.argsort(pair)
+        pair = pair[order]
+        begins = _begins(pair)
+        return *np.divmod(pair[begins], max(len(self.places), 1)), tokens[order], begins
 
 
 def mounted_folder(docs: DataFrame) -> str:
@@ -339,9 +368,9 @@ def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = 3) -
     words = Level(f"{folder}/1", np.array([(i << 64) // parts for i in range(parts)], np.uint64), np.zeros(parts, np.int64))
 
     def single(texts: list) -> tuple[np.ndarray, ...]:
-        hashes, sizes = tokenize(texts)
-        hashes = np.delete(hashes, np.cumsum(sizes + 1) - sizes - 1)
-        return *words.hash_key(hashes), np.zeros(len(hashes), np.uint32)
+        hashes, word, sizes = tokenize(texts)
+        counts = np.bincount(np.delete(word, np.cumsum(sizes + 1) - sizes - 1), minlength=len(hashes))
+        return *words.hash_key(hashes), counts.astype(np.uint32), np.zeros(len(hashes), np.uint32)
 
     words.build(docs, text, single)
     model = NgramModel([words], int(words.tokens.sum()), int(words.starts[-1]))
@@ -349,10 +378,11 @@ def fit(docs: DataFrame, text: str, folder: str | None = None, order: int = 3) -
         level = model.levels[-1].next(f"{folder}/{len(model.levels) + 1}", model.n_distinct)
 
         def following(texts: list) -> tuple[np.ndarray, ...]:
-            word, _, log, context, weight, _ = model.walk(texts)
-            known = context >= 0
-            shorter = _rounded(weight[known], FINE_STEP, np.uint16).astype(np.uint32) << 16 | _rounded(log[known], FINE_STEP, np.uint16)
-            return *level.key(context[known], word[known]), shorter
+            at = model.walk(texts)
+            context, word, tokens, begins = at.pairs()
+            counts, weight = np.diff(begins, append=len(tokens)).astype(np.uint32), at.weight[context]
+            shorter = _rounded(at.log[tokens[begins]], FINE_STEP, np.uint16) | _rounded(weight, FINE_STEP, np.uint16).astype(np.uint32) << 16
+            return *level.key(at.nodes[context], at.places[word]), counts, shorter
 
         level.build(docs, text, following)
         model = NgramModel([*model.levels, level], model.n_tokens, model.n_distinct)

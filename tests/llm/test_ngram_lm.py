@@ -35,6 +35,16 @@ def test_coded_numbers_are_read_by_place(n, top):
     assert elias_fano.EliasFano(folder).at(places).tolist() == values[places].tolist()
 
 
+def test_each_distinct_word_is_hashed_once(monkeypatch):
+    hashed, digest = [], ngram_lm.xxhash.xxh64_intdigest
+    monkeypatch.setattr(ngram_lm.xxhash, "xxh64_intdigest", lambda word: hashed.append(word) or digest(word))
+    hashes, word, sizes = ngram_lm.tokenize([b" the rain\x0b and THE \n", None, b"", b"\t ", "the\rÉté\x1c".encode()])
+    assert sorted(hashed) == sorted([b"", b"and", b"rain", b"the", "Été\x1c".encode()])
+    name = {digest(w): w.decode() for w in set(hashed)}
+    assert [name[h] for h in hashes[word].tolist()] == ["", "the", "rain", "and", "the", "", *[""] * 6, "", "the", "Été\x1c", ""]
+    assert sizes.tolist() == [5, 1, 1, 1, 3] and (np.diff(hashes.astype(object)) > 0).all()
+
+
 def check(spark, train: list, texts: list, order: int) -> None:
     schema = "doc_id long, text string, score string"
     table = lambda rows: spark.createDataFrame([(i, t, "clash") for i, t in enumerate(rows)], schema)
