@@ -75,6 +75,11 @@ def test_phrases_are_compared_with_the_calendar_day_before(spark):
     ])
 
 
+def test_each_text_is_split_into_words_once(spark):
+    text = daily_rising_phrases(tweets_df(spark, [(1, 0, 0, "u", "high water", 0.0, 0.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert {line.count("regexp_extract_all") for line in text.splitlines()} == {0, 1}
+
+
 def test_a_word_is_not_cut_at_a_dotted_capital(spark):
     words = spark.range(1).select(tokens(F.lit("Near İstanbul"))).first()[0]
     assert words == ["near", "İstanbul".lower()]
