daily_rising_phrases: count phrases once and compare days by a window

Symptom: the tweets' phrases were built and counted four times in one run.
Evidence: the plan had four copies of the phrase explode, two for the day totals and two for today's and yesterday's shares; Spark does not reuse a shuffle that follows an explode.
Fix: day totals now come from the deduplicated tweets, whose shuffle is reused, and yesterday's share is looked up by a window over each phrase instead of stacking all shares twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1265 -> 298 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 6219 -> 770 s, shuffle 1.13 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 104 -> 34 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 1246 -> 286 s, shuffle 0.23 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -79,17 +79,13 @@ def daily_rising_phrases(tweets: DataFrame, top: int = 10, stop_words: Iterable[
     once = tweets.where("text IS NOT NULL").select("tweet_id", day_of("posted_at").alias("day"), "text").dropDuplicates(["tweet_id"])
     # Phrases name their words many times, so these are a column: written out in place, every pair would split the text anew.
     words = once.select("day", tokens("text", stop_words).alias("words"))
-    said = words.select("day", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), phrases("words")))).alias("phrase"))
-    counts = said.groupBy("day", "phrase").agg(F.count("*").alias("tweets"))
-    # Every tweet also counts for the empty phrase, which makes the day's total.
-    totals = counts.where("phrase = ''").select("day", F.col("tweets").alias("total"))
-    shares = counts.where("phrase != ''").join(totals, "day").withColumn("share", F.col("tweets") / F.col("total"))
-    moved = shares.select("day", "phrase", "tweets", "share").unionByName(
-        shares.select(F.date_add("day", 1).alias("day"), "phrase", F.lit(0).cast("long").alias("tweets"), (-F.col("share")).alias("share"))
-    )
-    rises = moved.groupBy("day", "phrase").agg(
-        F.sum("tweets").alias("tweets"), F.round(F.max("share") + F.least(F.min("share"), F.lit(0.0)), 9).alias("rise")
-    ).where("tweets > 0 AND rise > 0")
+    counts = words.select("day", F.explode(F.array_distinct(phrases("words"))).alias("phrase")).groupBy("day", "phrase").agg(F.count("*").alias("tweets"))
+    # Counting the texts, not the rows, lets the totals read the shuffle that the words come from.
+    totals = once.groupBy("day").agg(F.count("text").alias("total"))
+    shares = counts.join(F.broadcast(totals), "day").withColumn("share", F.col("tweets") / F.col("total"))
+    day_before = Window.partitionBy("phrase").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
+    rise = F.col("share") - F.coalesce(F.sum("share").over(day_before), F.lit(0.0))
+    rises = shares.select("day", "phrase", "tweets", F.round(rise, 9).alias("rise")).where("rise > 0")
     rank = F.rank().over(Window.partitionBy("day").orderBy(F.desc("rise")))
     return rises.withColumn("rank", rank).where(F.col("rank") <= top)
 

@@ -80,6 +80,21 @@ def test_each_text_is_split_into_words_once(spark):
     assert {line.count("regexp_extract_all") for line in text.splitlines()} == {0, 1}
 
 
+def test_phrases_are_counted_in_one_pass(spark):
+    rises = daily_rising_phrases(tweets_df(spark, [(1, 0, 0, "u", "high water", 0.0, 0.0)]))
+    assert len(rises.collect()) == 3
+    ran = rises._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("Generate explode") == 1 and ran.count("ReusedExchange") == 1
+
+
+def test_tweets_without_phrases_count_for_the_day(spark):
+    rows = [(1, 0, 0, "u", "flood", 0.0, 0.0), (2, 0, 0, "u", "", 0.0, 0.0), (3, 0, 0, "u", "the 911!", 0.0, 0.0),
+            (4, 0, 0, "u", "calm", 0.0, 0.0), (5, 0, 0, "u", None, 0.0, 0.0)]
+    undated = tweets_df(spark, [(6, 0, 0, "u", "flood", 0.0, 0.0)]).withColumn("posted_at", F.lit(None).cast("timestamp"))
+    got = daily_rising_phrases(tweets_df(spark, rows).unionByName(undated)).select("phrase", "tweets", "rise", "rank").collect()
+    assert sorted(map(tuple, got)) == [("calm", 1, 0.25, 1), ("flood", 1, 0.25, 1)]
+
+
 def test_a_word_is_not_cut_at_a_dotted_capital(spark):
     words = spark.range(1).select(tokens(F.lit("Near İstanbul"))).first()[0]
     assert words == ["near", "İstanbul".lower()]
