refresh_dashboard_results: keep the report tables before publishing

Symptom: a run over 1,266,900 report rows read 2,016,160 rows.
Evidence: many of the publishing job's stages asked for the kept columns at once, before any executor held them, so the same parts of the input were read and parsed on several executors.
Fix: both tables are counted first, which reads and keeps each part once; the analyses then start from the kept columns.
Effect: at 1 GB of input CPU 448 -> 413 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 3.63 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1061 -> 989 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 35.05 -> 21.77 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 435 -> 390 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -507,9 +507,9 @@ def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both report tables once, publish the fifteen analyses as JSON records.
 
     Each delivery is scanned once: the few columns that the analyses need are
-    kept in memory, or on disk where that is short, while one partitioned job
-    writes all analyses into a new version under ``dashboard/results``. What a
-    lost executor held is read again. A version becomes current once
+    first kept in memory, or on disk where that is short. Then one partitioned
+    job writes all analyses into a new version under ``dashboard/results``. What
+    a lost executor held is read again. A version becomes current once
     committed; :func:`current_dashboard_results` reads the newest.
     """
     results = f"{job_dir(spark, DASHBOARD_JOB)}/results/{version_name()}"
@@ -518,6 +518,8 @@ def refresh_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in U.dashboard_inputs(_delivered(spark, data_dir, "advice"), typed_damage(_delivered(spark, data_dir, "damage")))
     )
     try:
+        for table in (advice, damage):
+            table.count()  # else executors that want a part before it is kept all read it themselves
         publish_records(U.dashboard_frames(advice, damage), results)
     finally:
         advice.unpersist()

@@ -107,6 +107,17 @@ def test_refresh_job_publishes_fifteen_analyses(spark, odd):
         assert same(published.get(name, [])) == same(want), name
 
 
+def test_deliveries_are_kept_whole_before_publishing(spark, sf0001, monkeypatch):
+    from stormlens import jobs
+
+    kept = lambda: {r.id(): (r.numCachedPartitions(), r.numPartitions()) for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    before, seen = kept(), {}
+    monkeypatch.setattr(jobs, "publish_records", lambda frames, out: (seen.update(kept()), publish_records(frames, out)))
+    refresh_dashboard_results(spark, sf0001)
+    new = [parts for key, parts in seen.items() if key not in before]
+    assert len(new) == 2 and all(cached == parts for cached, parts in new)
+
+
 def test_conform_matches_names_ignoring_case(spark):
     from stormlens.schema import ADVICE_SCHEMA, ADVICE_SOURCE_NAMES
     from stormlens.sources import conform
