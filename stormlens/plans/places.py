place_directory: gather what a unit says of a place before shuffling

Symptom: the job shuffled 236 MB for 0.06 GB of reports.
Evidence: every report was taken apart into up to five facts first, and all of them, 5.3 million rows from 1.3 million reports, were shuffled with their unit to count distinct units.
Fix: reports are grouped by place and unit first, so one row for each pair is shuffled; the facts are taken apart after that and need only a plain count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 493 -> 386 s, shuffle 2.34 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 671 -> 35 MB; at 6 GB of input CPU 2342 -> 1560 s, shuffle 8.57 -> 2.58 GB, spill 1.72 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 57 -> 26 s, peak JVM execution memory of a task 805 -> 35 MB; with hot keys, at 1 GB of input CPU 412 -> 421 s, shuffle 2.31 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 671 -> 36 MB.

@@ -196,24 +196,31 @@ def place_directory(advice: DataFrame, damage: DataFrame) -> DataFrame:
 
     Names that differ only in case or in white space around them are one place.
     What most distinct units say is taken as usual; ties go to the smallest
-    value. States come from damage reports alone. Units are first counted per
-    value, so a place with many reports does not fill one task.
+    value. States come from damage reports alone. What a unit says of a place is
+    gathered first, so that only one row for each of them is shuffled. Units are
+    then counted per value, so a place with many reports does not fill one task.
     """
     columns = ("unit_id", "place", "latitude", "longitude")
     rows = damage.select(F.lit("damage").alias("kind"), *columns, "state").unionByName(
         advice.select(F.lit("advice").alias("kind"), *columns, F.lit(None).cast("string").alias("state"))
     )
     name = trim_space("place")
-    point = F.struct("latitude", "longitude")
+    has_point = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    units = rows.where(known("place") & (name != "")).groupBy(F.lower(name).alias("key"), "kind", "unit_id").agg(
+        F.collect_set("place").alias("spellings"),
+        F.collect_set(F.when(has_point, F.struct("latitude", "longitude"))).alias("points"),
+        F.collect_set(F.when(known("state"), F.col("state"))).alias("states"),
+    )
     nothing = F.struct(F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"))
     said = lambda what, text=F.lit(None), at=nothing: F.struct(F.lit(what).alias("what"), text.cast("string").alias("text"), at.alias("point"))
-    facts = F.array(
-        said("report"), said("spelling", F.col("place")), said("name", name),
-        F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), said("point", at=point)),
-        F.when(known("state"), said("state", F.col("state"))),
-    )
-    each = rows.where(known("place") & (name != "")).select(F.lower(name).alias("key"), "kind", "unit_id", F.explode(F.array_compact(facts)).alias("fact"))
-    counts = each.groupBy("key", "fact").agg(F.count_distinct("kind", "unit_id").alias("units"))
+    facts = F.concat(
+        F.array(said("report")),
+        F.transform("spellings", lambda text: said("spelling", text)),
+        F.transform(F.array_distinct(F.transform("spellings", trim_space)), lambda text: said("name", text)),
+        F.transform(F.array_distinct("points"), lambda at: said("point", at=at)),  # 0.0 and -0.0 are one place
+        F.transform("states", lambda text: said("state", text)),
+    )
+    counts = units.select("key", "unit_id", F.explode(facts).alias("fact")).groupBy("key", "fact").agg(F.count("unit_id").alias("units"))
     usual = lambda what: F.min(F.when(F.col("fact.what") == what, F.struct(-F.col("units"), F.col("fact").alias("fact"))))["fact"]
     places = counts.groupBy("key").agg(
         usual("name").alias("name"), usual("point").alias("at"), usual("state").alias("in"),

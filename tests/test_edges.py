@@ -229,6 +229,18 @@ def test_place_advice_profile_combines_tables(spark):
     assert got["Elm"] == (0, 0, 0, 0, None)
 
 
+def test_place_directory_counts_each_unit_once_per_value(spark):
+    said = [(1, "Port Ash", 0.0, 5.0, "X"), (1, " Port Ash", -0.0, 5.0, "X"), (2, "port ash", -3.0, 5.0, "Y"), (2, "port ash", -3.0, 5.0, "Y"),
+            (3, "port ash", 3.0, None, "Nan"), (None, "PORT ASH", 9.0, 9.0, "A"), (None, "Lone", None, None, None), (4, " ", 1.0, 1.0, "X")]
+    damage = damage_df(spark, [(unit, None, None, None, *where) for unit, *where in said])
+    advice = advice_df(spark, [(None, None, 1.0, 1.0, None), (None, "port ash", None, 5.0, None)])
+    got = P.place_directory(advice, damage).select("place", "spellings", "latitude", "longitude", "state", "reports")
+    assert rows(got) == [
+        ("Lone", ["Lone"], None, None, None, 0),
+        ("port ash", [" Port Ash", "PORT ASH", "Port Ash", "port ash"], -3.0, 5.0, "X", 4),
+    ]
+
+
 def test_recode_with_a_dict(spark):
     from stormlens.operators import recode
 

@@ -44,6 +44,15 @@ def test_point_per_place_is_combined_map_side(spark, sf0001):
     assert "partial_min" in text
 
 
+def test_place_directory_shuffles_reports_before_it_takes_them_apart(spark, sf0001):
+    from stormlens.plans.places import place_directory
+    from stormlens.sources import read_table
+
+    text = plan(place_directory(read_table(spark, sf0001, "advice_reports"), read_table(spark, sf0001, "damage_reports")))
+    above, below = text.rsplit("Exchange hashpartitioning", 1)
+    assert "Generate explode" in above and "Generate explode" not in below
+
+
 @contextmanager
 def settings(spark, values):
     old = {k: spark.conf.get(k, None) for k in values}
